@@ -52,8 +52,9 @@ def compare(df, sql: str, table_dir: str) -> list[str]:
     wanted = normalise(expected)
     if len(actual) != len(wanted):
         problems.append(f"row count: spark {len(actual)} sql {len(wanted)}")
-    missing = [r for r in wanted if r not in set(actual)][:3]
-    extra = [r for r in actual if r not in set(wanted)][:3]
+    have, want = set(actual), set(wanted)
+    missing = [r for r in wanted if r not in have][:3]
+    extra = [r for r in actual if r not in want][:3]
     if missing or extra:
         problems.append(f"sql-only rows {missing}; spark-only rows {extra}")
     return problems
