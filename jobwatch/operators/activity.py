@@ -21,9 +21,13 @@ def current_session(sessions: DataFrame) -> DataFrame:
             .select("session_id", "agent_start_date").dropDuplicates(["session_id"]))
 
 
+def current_session_id(sessions: DataFrame) -> DataFrame:
+    """One row holding the highest ``session_id``: a single scalar, safe to broadcast."""
+    return sessions.agg(F.max("session_id").alias("session_id"))
+
+
 def _in_current_session(activity: DataFrame, sessions: DataFrame) -> DataFrame:
-    top = sessions.agg(F.max("session_id").alias("session_id"))
-    return activity.join(F.broadcast(top), "session_id")
+    return activity.join(F.broadcast(current_session_id(sessions)), "session_id")
 
 
 def is_running(df: DataFrame) -> F.Column:

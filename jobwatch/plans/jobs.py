@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.functions import add_seconds, norm_id, ts_lit
-from jobwatch.operators import activity, dimension, forecast, history
+from jobwatch.operators import activity, dimension, forecast, history, reliability, runs
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
 from jobwatch.sources.tables import SchedulerTables
 
@@ -267,3 +267,78 @@ def upcoming_runs(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
     rows = due.join(names, "job_id", "left").join(base, "job_id", "left")
     return rows.select("job_id", "name", "next_scheduled_run_date", "average_duration",
                        add_seconds("next_scheduled_run_date", "average_duration").alias("expected_end"))
+
+
+# History analytics ----------------------------------------------------------------
+
+def job_run_reconstruction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per finished run with the counts and outcome of its step rows."""
+    return runs.reconstruct_runs(SchedulerTables(spark, source_dir).history)
+
+
+def historical_overrun_runs(spark: SparkSession, source_dir: str, factor: float = 2.0,
+                            min_prior: int = 5) -> DataFrame:
+    """Succeeded runs far longer than the mean of the job's earlier succeeded runs."""
+    return runs.historical_overruns(SchedulerTables(spark, source_dir).history, factor, min_prior)
+
+
+def job_concurrency_by_minute(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                              first_minute: str | None = None) -> DataFrame:
+    """Distinct jobs running at each minute from midnight of the day before ``as_of`` up to it."""
+    t = SchedulerTables(spark, source_dir)
+    now = ts_lit(as_of)
+    if first_minute is None:
+        first = F.timestamp_add("DAY", F.lit(-1), F.date_trunc("DAY", now).cast("timestamp_ntz"))
+    else:
+        first = ts_lit(first_minute)
+    last = F.timestamp_add("MINUTE", F.lit(-1), now)
+    finished = runs.outcome_runs(t.history).select(
+        "job_id", F.col("run_start").alias("start"), F.col("run_end").alias("end"))
+    running = activity.running_jobs(t.activity, t.sessions).select(
+        "job_id", F.col("start_execution_date").alias("start"), now.alias("end"))
+    return runs.concurrency_by_minute(finished.unionByName(running), first, last)
+
+
+def job_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job: runs, successes, failures, cancellations, failure rate and last failure."""
+    return reliability.job_failure_summary(SchedulerTables(spark, source_dir).history)
+
+
+def daily_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job and day: count, mean and longest succeeded run."""
+    return reliability.daily_duration_trend(SchedulerTables(spark, source_dir).history)
+
+
+def baseline_trailing_window(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                             days: int = 30) -> DataFrame:
+    """Per running, monitored job: the recent run baseline beside the all-history one."""
+    t = SchedulerTables(spark, source_dir)
+    monitored = activity.monitored_jobs(t.activity, t.sessions, t.excluded)
+    return reliability.trailing_baseline(t.history, monitored, as_of, days)
+
+
+def step_rename_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Step names in history that differ from the current step definitions."""
+    t = SchedulerTables(spark, source_dir)
+    return reliability.step_rename_audit(t.history, t.steps)
+
+
+def uncatalogued_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs in history or activity that the catalog lacks."""
+    t = SchedulerTables(spark, source_dir)
+    return reliability.uncatalogued_jobs(t.history, t.activity, t.sessions, t.catalog)
+
+
+def step_failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job step: attempts, failures, retries and the latest failure with its error."""
+    return reliability.step_failure_hotspots(SchedulerTables(spark, source_dir).history)
+
+
+def job_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job: approximate median and tail succeeded run durations."""
+    return reliability.job_duration_percentiles(SchedulerTables(spark, source_dir).history)
+
+
+def step_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job step: approximate median and tail succeeded step durations."""
+    return reliability.step_duration_percentiles(SchedulerTables(spark, source_dir).history)

@@ -292,3 +292,109 @@ SELECT d.job_id, c.name, d.next_scheduled_run_date, b.average_duration,
        d.next_scheduled_run_date + to_seconds(b.average_duration) AS expected_end
 FROM due d LEFT JOIN job_catalog c ON lower(c.job_id) = d.job_id LEFT JOIN base b ON b.job_id = d.job_id
 """)
+
+
+# History analytics. ``hist`` is the conformed history of COMMON_CTES.
+
+JOB_RUN_RECONSTRUCTION_SQL = _with("""
+, runs AS (SELECT instance_id, job_id, start_date, end_date, dur_s, run_status FROM hist WHERE step_id = 0)
+, steps AS (SELECT * FROM hist WHERE step_id > 0)
+SELECT r.instance_id AS run_instance_id, r.job_id, r.start_date AS run_start, r.end_date AS run_end,
+       r.dur_s AS duration, r.run_status,
+       count(s.instance_id)::BIGINT AS step_rows,
+       count(s.instance_id) FILTER (WHERE s.run_status = 0)::BIGINT AS failed_steps,
+       count(s.instance_id) FILTER (WHERE s.run_status = 2)::BIGINT AS retried_steps,
+       max(s.step_id) AS last_step_id
+FROM runs r LEFT JOIN steps s
+  ON s.job_id = r.job_id AND s.start_date >= r.start_date AND s.end_date <= r.end_date
+GROUP BY ALL
+""")
+
+HISTORICAL_OVERRUN_RUNS_SQL = _with("""
+, runs AS (SELECT instance_id, job_id, start_date, dur_s FROM hist WHERE step_id = 0 AND run_status = 1)
+, prior AS (
+  SELECT r.instance_id, r.job_id, r.start_date, r.dur_s,
+         (SELECT count(*) FROM runs p WHERE p.job_id = r.job_id AND p.start_date < r.start_date)::BIGINT AS n,
+         (SELECT sum(p.dur_s) FROM runs p WHERE p.job_id = r.job_id AND p.start_date < r.start_date)::BIGINT AS t
+  FROM runs r
+)
+SELECT instance_id AS run_instance_id, job_id, start_date AS run_start, dur_s AS duration,
+       n AS prior_runs, t // n AS prior_mean, dur_s - t // n AS overrun_seconds
+FROM prior WHERE n >= 5 AND dur_s > 2 * (t // n)
+""")
+
+JOB_CONCURRENCY_BY_MINUTE_SQL = _with(f"""
+, spans AS (
+  SELECT job_id, start_date AS s, end_date AS e FROM hist WHERE step_id = 0
+  UNION ALL
+  SELECT job_id, start_execution_date, {AS_OF} FROM running
+)
+, minutes AS (
+  SELECT unnest(generate_series(TIMESTAMP '2026-11-29 00:00:00', TIMESTAMP '2026-11-30 02:39:00',
+                                INTERVAL 1 MINUTE)) AS minute
+)
+SELECT m.minute, count(DISTINCT s.job_id)::BIGINT AS running_jobs
+FROM minutes m LEFT JOIN spans s ON s.s <= m.minute AND m.minute < s.e
+GROUP BY m.minute
+""")
+
+JOB_FAILURE_SUMMARY_SQL = _with("""
+SELECT job_id, count(*)::BIGINT AS runs,
+       count(*) FILTER (WHERE run_status = 1)::BIGINT AS succeeded,
+       count(*) FILTER (WHERE run_status = 0)::BIGINT AS failed,
+       count(*) FILTER (WHERE run_status = 3)::BIGINT AS canceled,
+       (count(*) FILTER (WHERE run_status = 0))::DOUBLE / count(*) AS failure_rate,
+       max(start_date) FILTER (WHERE run_status = 0) AS last_failure_start
+FROM hist WHERE step_id = 0 GROUP BY job_id
+""")
+
+DAILY_DURATION_TREND_SQL = _with("""
+SELECT job_id, start_date::DATE AS run_day, count(*)::BIGINT AS runs, sum(dur_s)::BIGINT AS total_duration,
+       (sum(dur_s) // count(*))::BIGINT AS average_duration, max(dur_s)::BIGINT AS max_duration
+FROM hist WHERE step_id = 0 AND run_status = 1 GROUP BY ALL
+""")
+
+BASELINE_TRAILING_WINDOW_SQL = _with(f"""
+, r AS (SELECT * FROM hist WHERE step_id = 0 AND run_status = 1 AND job_id IN (SELECT job_id FROM mon))
+SELECT job_id, count(*)::BIGINT AS all_count, (sum(dur_s) // count(*))::BIGINT AS all_average,
+       count(*) FILTER (WHERE start_date >= {AS_OF} - INTERVAL 30 DAY)::BIGINT AS recent_count,
+       (sum(dur_s) FILTER (WHERE start_date >= {AS_OF} - INTERVAL 30 DAY)
+        // count(*) FILTER (WHERE start_date >= {AS_OF} - INTERVAL 30 DAY))::BIGINT AS recent_average
+FROM r GROUP BY job_id
+""")
+
+STEP_RENAME_AUDIT_SQL = _with("""
+, defs AS (SELECT DISTINCT ON (lower(job_id), step_id) lower(job_id) AS job_id, step_id, step_name FROM job_steps)
+, seen AS (
+  SELECT job_id, step_id, step_name AS history_name, count(*)::BIGINT AS history_rows, max(start_date) AS last_seen
+  FROM hist WHERE step_id > 0 GROUP BY ALL
+)
+SELECT s.job_id, s.step_id, s.history_name, d.step_name AS current_name, s.history_rows, s.last_seen
+FROM seen s LEFT JOIN defs d ON d.job_id = s.job_id AND d.step_id = s.step_id
+WHERE d.step_name IS NULL OR s.history_name IS DISTINCT FROM d.step_name
+""")
+
+UNCATALOGUED_JOBS_SQL = _with("""
+, ids AS (SELECT job_id FROM hist UNION SELECT lower(job_id) FROM job_activity)
+, h AS (SELECT job_id, count(*)::BIGINT AS n, max(start_date) AS last FROM hist GROUP BY job_id)
+, c AS (
+  SELECT lower(a.job_id) AS job_id,
+         bool_or(a.start_execution_date IS NOT NULL AND a.stop_execution_date IS NULL) AS running_now
+  FROM job_activity a JOIN cur ON a.session_id = cur.session_id GROUP BY 1
+)
+SELECT i.job_id, coalesce(h.n, 0)::BIGINT AS history_rows, h.last AS last_history_start,
+       c.job_id IS NOT NULL AS in_current_session, coalesce(c.running_now, false) AS running_now
+FROM ids i LEFT JOIN h ON h.job_id = i.job_id LEFT JOIN c ON c.job_id = i.job_id
+WHERE i.job_id NOT IN (SELECT lower(job_id) FROM job_catalog)
+""")
+
+STEP_FAILURE_HOTSPOTS_SQL = _with("""
+, s AS (SELECT * FROM hist WHERE step_id > 0)
+SELECT job_id, step_id, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE run_status = 0)::BIGINT AS failed,
+       count(*) FILTER (WHERE run_status = 2)::BIGINT AS retried,
+       max(start_date) FILTER (WHERE run_status = 0) AS last_failure_start,
+       arg_max(sql_message_id, (start_date, instance_id)) FILTER (WHERE run_status = 0) AS last_error
+FROM s GROUP BY job_id, step_id
+HAVING count(*) FILTER (WHERE run_status IN (0, 2)) > 0
+""")
