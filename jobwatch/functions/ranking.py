@@ -19,16 +19,23 @@ def number_rows(df: DataFrame, order: list[Column], name: str, offset: Column |
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = offset + 1, 2, ... following ``order``, which must be a total order.
 
-    The range partitioner samples its bounds with fixed seeds, so a recomputed
-    partition, for example after an executor is lost, gets the same numbers.
+    The range partitioner samples its bounds from its input, whose order
+    after a shuffle is not fixed, so two evaluations could cut the ranges
+    differently. The partitioned rows are therefore checkpointed to the shared
+    folder once and both the per-partition counts and the numbering read that
+    copy; a lost executor then recomputes nothing that could change the numbers.
     """
+    from jobwatch.session import shared_dir
+
     spark = df.sparkSession
+    shared_dir(spark)
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(count, *order)
               .sortWithinPartitions(*order)
               .withColumn("_nr_part", F.spark_partition_id())
               .withColumn("_nr_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_nr_part").cast("long"), _POSITION_BITS)))
+                          - F.shiftleft(F.col("_nr_part").cast("long"), _POSITION_BITS))
+              .checkpoint(eager=True))
     before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (ranged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_rows"))
               .withColumn("_nr_start", F.coalesce(F.sum("_nr_rows").over(before), F.lit(0)))
