@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.functions import add_seconds, norm_id, ts_lit
+from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
 from jobwatch.operators import activity, dimension, forecast, history, reliability, runs
+from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
+from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables
 
 
@@ -342,3 +344,51 @@ def job_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def step_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job step: approximate median and tail succeeded step durations."""
     return reliability.step_duration_percentiles(SchedulerTables(spark, source_dir).history)
+
+
+# Snapshot series ------------------------------------------------------------------
+
+def _fresh_mart(spark: SparkSession, mart_root: str | None, label: str) -> Mart:
+    from jobwatch.session import fresh_location
+
+    return Mart(spark, mart_root or fresh_location(spark, label))
+
+
+def snapshot_stream_capture(spark: SparkSession, source_dir: str, mart_root: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Capture every accepted poll of the feed into a mart and return the stored running jobs.
+
+    Runs the poll stream until the polls present now are processed. Without
+    ``mart_root`` a new mart is made under the shared folder.
+    """
+    mart = _fresh_mart(spark, mart_root, "poll-mart")
+    query = plans_series.start_snapshot_stream(SchedulerTables(spark, source_dir), mart, source_dir,
+                                               checkpoint or f"{mart.root}/_stream_checkpoint",
+                                               available_now=True)
+    query.awaitTermination()
+    return plans_series.stored_series(mart)
+
+
+def snapshot_backfill_series(spark: SparkSession, source_dir: str, first: str = "2026-11-30 01:41:00",
+                             count: int = 60, every_seconds: int = 60,
+                             mart_root: str | None = None) -> DataFrame:
+    """Rebuild and store the snapshots of a once-a-minute capture over a past hour."""
+    mart = _fresh_mart(spark, mart_root, "backfill-mart")
+    ticks = plans_series.backfill_series(SchedulerTables(spark, source_dir), mart, first, count, every_seconds)
+    keys = [k for k, _ in ticks]
+    heads = mart.read("snapshots", keys[0], keys[-1]).select("snapshot_key", F.col("created_date").alias("as_of"))
+    return mart.read("active_jobs", keys[0], keys[-1]).join(heads, "snapshot_key").select(
+        "snapshot_key", "as_of", "job_id", "job_key", "start_execution_date", "last_executed_step_id",
+        "job_duration", "steps_completed_duration", "last_step_completed", "average_remaining_duration",
+        "estimated_completion_date")
+
+
+def estimate_backtest(spark: SparkSession, source_dir: str, first: str = "2026-11-30 01:41:00",
+                      count: int = 60, every_seconds: int = 60) -> DataFrame:
+    """Backfilled estimates scored against the actual end of each run that has finished."""
+    rows = snapshot_backfill_series(spark, source_dir, first, count, every_seconds)
+    finished = runs.outcome_runs(SchedulerTables(spark, source_dir).history).select(
+        "job_id", F.col("run_start").alias("start_execution_date"), F.col("run_end").alias("actual_end"))
+    scored = rows.join(finished, ["job_id", "start_execution_date"])
+    return scored.select("snapshot_key", "job_id", "estimated_completion_date", "actual_end",
+                         seconds_between("actual_end", "estimated_completion_date").alias("error_seconds"))

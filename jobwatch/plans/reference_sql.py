@@ -398,3 +398,115 @@ SELECT job_id, step_id, count(*)::BIGINT AS attempts,
 FROM s GROUP BY job_id, step_id
 HAVING count(*) FILTER (WHERE run_status IN (0, 2)) > 0
 """)
+
+
+# Snapshot series. ``prow`` holds one row per (snapshot_key, job_id) with as_of,
+# start_execution_date and last_executed_step_id; every statistic is recomputed
+# per snapshot from the history visible at its instant.
+
+def _series(prow_ctes: str, time_name: str) -> str:
+    return _with(f"""
+{prow_ctes}
+, firstseen AS (SELECT job_id, min(snapshot_key) AS fk FROM prow GROUP BY job_id)
+, addj AS (
+  SELECT lower(c.job_id) AS job_id, f.fk FROM job_catalog c JOIN firstseen f ON lower(c.job_id) = f.job_id
+  WHERE lower(c.job_id) NOT IN (SELECT job_id FROM dim)
+)
+, dim2 AS (
+  SELECT job_id, job_key FROM dim
+  UNION ALL
+  SELECT job_id, (SELECT coalesce(max(job_key), 0) FROM dim) + row_number() OVER (ORDER BY fk, job_id) FROM addj
+)
+, vis AS (
+  SELECT p.snapshot_key, h.* FROM prow p JOIN hist h ON h.job_id = p.job_id AND h.end_date <= p.as_of
+)
+, sb2 AS (
+  SELECT snapshot_key, job_id, step_id, count(*) AS c, sum(dur_s) AS ts FROM vis
+  WHERE step_id > 0 AND run_status = 1 GROUP BY ALL
+)
+, cs2 AS (
+  SELECT p.snapshot_key, p.job_id, sum(v.dur_s)::BIGINT AS cs, max(v.step_id) AS ls
+  FROM prow p JOIN vis v ON v.snapshot_key = p.snapshot_key AND v.job_id = p.job_id AND v.step_id > 0
+   AND v.run_status = 1 AND v.start_date >= p.start_execution_date
+  GROUP BY ALL
+)
+, rd2 AS (
+  SELECT p.snapshot_key, p.job_id, sum(b.ts // b.c)::BIGINT AS rs
+  FROM prow p JOIN sb2 b ON b.snapshot_key = p.snapshot_key AND b.job_id = p.job_id
+   AND b.step_id > coalesce(p.last_executed_step_id, 0)
+  GROUP BY ALL
+)
+, out AS (
+  SELECT p.snapshot_key, p.as_of, p.job_id, d.job_key::BIGINT AS job_key, p.start_execution_date,
+         p.last_executed_step_id,
+         epoch_us(p.as_of) // 1000000 - epoch_us(p.start_execution_date) // 1000000 AS job_duration,
+         cs2.cs AS steps_completed_duration, cs2.ls AS last_step_completed, rd2.rs AS average_remaining_duration
+  FROM prow p LEFT JOIN dim2 d ON d.job_id = p.job_id
+  LEFT JOIN cs2 ON cs2.snapshot_key = p.snapshot_key AND cs2.job_id = p.job_id
+  LEFT JOIN rd2 ON rd2.snapshot_key = p.snapshot_key AND rd2.job_id = p.job_id
+)
+SELECT snapshot_key, as_of AS {time_name}, job_id, job_key, start_execution_date, last_executed_step_id,
+       job_duration, steps_completed_duration, last_step_completed, average_remaining_duration,
+       start_execution_date + to_seconds(coalesce(steps_completed_duration, job_duration))
+         + to_seconds(average_remaining_duration) AS estimated_completion_date
+FROM out
+""")
+
+
+POLL_SNAPSHOT_ROWS = """
+, deliv AS (SELECT DISTINCT captured_at, received_at FROM activity_polls)
+, ordered AS (
+  SELECT *, max(captured_at) OVER (ORDER BY received_at, captured_at
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM deliv
+)
+, acc AS (
+  SELECT captured_at, received_at, row_number() OVER (ORDER BY received_at, captured_at) AS snapshot_key
+  FROM ordered WHERE prev_max IS NULL OR captured_at > prev_max
+)
+, prow AS (
+  SELECT DISTINCT ON (a.snapshot_key, lower(p.job_id)) a.snapshot_key, p.captured_at AS as_of,
+         lower(p.job_id) AS job_id, p.start_execution_date, p.last_executed_step_id
+  FROM activity_polls p JOIN acc a ON a.captured_at = p.captured_at AND a.received_at = p.received_at
+  WHERE p.start_execution_date IS NOT NULL AND p.stop_execution_date IS NULL
+    AND lower(p.job_id) NOT IN (SELECT job_id FROM excl)
+)
+"""
+
+SNAPSHOT_STREAM_CAPTURE_SQL = _series(POLL_SNAPSHOT_ROWS, "captured_at")
+
+BACKFILL_SNAPSHOT_ROWS = """
+, ticks AS (
+  SELECT k + 1 AS snapshot_key, TIMESTAMP '2026-11-30 01:41:00' + to_minutes(k) AS as_of FROM range(60) t(k)
+)
+, bruns AS (
+  SELECT job_id, start_date AS s, end_date AS e FROM hist WHERE step_id = 0
+  UNION ALL
+  SELECT job_id, start_execution_date, NULL FROM running
+)
+, brow AS (
+  SELECT t.snapshot_key, t.as_of, r.job_id, r.s AS start_execution_date
+  FROM ticks t JOIN bruns r ON r.s <= t.as_of AND (r.e IS NULL OR t.as_of < r.e)
+  WHERE r.job_id NOT IN (SELECT job_id FROM excl)
+)
+, lastst AS (
+  SELECT b.snapshot_key, b.job_id, arg_max(h.step_id, (h.end_date, h.instance_id)) AS last_executed_step_id
+  FROM brow b JOIN hist h ON h.job_id = b.job_id AND h.step_id > 0
+   AND h.start_date >= b.start_execution_date AND h.end_date <= b.as_of
+  GROUP BY ALL
+)
+, prow AS (
+  SELECT b.*, l.last_executed_step_id FROM brow b
+  LEFT JOIN lastst l ON l.snapshot_key = b.snapshot_key AND l.job_id = b.job_id
+)
+"""
+
+SNAPSHOT_BACKFILL_SERIES_SQL = _series(BACKFILL_SNAPSHOT_ROWS, "as_of")
+
+ESTIMATE_BACKTEST_SQL = f"""
+WITH series AS ({SNAPSHOT_BACKFILL_SERIES_SQL}),
+{COMMON_CTES}
+SELECT s.snapshot_key, s.job_id, s.estimated_completion_date, h.end_date AS actual_end,
+       epoch_us(s.estimated_completion_date) // 1000000 - epoch_us(h.end_date) // 1000000 AS error_seconds
+FROM series s JOIN hist h ON h.job_id = s.job_id AND h.step_id = 0 AND h.start_date = s.start_execution_date
+"""
