@@ -145,21 +145,35 @@ def capture_snapshot(tables: SchedulerTables, mart: Mart, as_of=EXTRACT_AS_OF,
     Order of writes: new dimension rows, the fact tables, and the header last,
     so readers never see a half-written snapshot. A retry after a failure
     takes the same key, because the key only advances when a header is
-    written, and overwrites that key's partitions. ``copy_history=False``
-    stores baselines and running jobs only, which keeps the mart from growing
-    by a copy of the history on every capture.
+    written, and overwrites that key's partitions. A header is written even
+    when nothing is running. ``copy_history=False`` stores baselines and
+    running jobs only, which keeps the mart from growing by a copy of the
+    history on every capture.
     """
     spark = mart.spark
     mart.seed_dimension(seed_dim if seed_dim is not None else tables.job_dim)
     key = mart.highest_key() + 1
+    write_capture_facts(tables, mart, as_of, key, copy_history)
+    header = spark.range(1).select(F.lit(key).cast("long").alias("snapshot_key"),
+                                   ts_lit(as_of).alias("created_date"))
+    mart.write_headers(header)
+    return key
+
+
+def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
+                        copy_history: bool = True) -> None:
+    """Load new jobs into the dimension and store the five fact tables of one capture under ``key``.
+
+    Each table's ``snapshot_key=key`` partition is replaced, so calling this
+    again for the same key leaves the same rows.
+    """
+    from jobwatch.session import shared_dir
+
     frames = CaptureFrames(tables, as_of, dim=mart.dimension(), snapshot_key=key)
     mart.append_dimension(frames.dim_additions)
     stored_dim = dimension.conform_dim(mart.dimension())
     frames = CaptureFrames(tables, as_of, dim=stored_dim, snapshot_key=key)
-
-    from jobwatch.session import shared_dir
-
-    shared_dir(spark)
+    shared_dir(mart.spark)
     succeeded = (history.history_of(frames.history, frames.monitored)
                  .filter(F.col("run_status") == 1).checkpoint(eager=True))
     steps = frames._stamp(history.active_step_history(succeeded, frames.monitored))
@@ -182,10 +196,6 @@ def capture_snapshot(tables: SchedulerTables, mart: Mart, as_of=EXTRACT_AS_OF,
         F.col("remaining_second").alias("average_remaining_duration"),
         F.col("estimate_second").alias("estimated_completion_date"))
     mart.write_facts("active_jobs", active_rows)
-    header = spark.range(1).select(F.lit(key).cast("long").alias("snapshot_key"),
-                                   ts_lit(as_of).alias("created_date"))
-    mart.write_headers(header)
-    return key
 
 
 def capture_snapshot_basic(tables: SchedulerTables, mart: Mart, as_of=EXTRACT_AS_OF) -> int:

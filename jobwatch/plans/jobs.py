@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
-from jobwatch.operators import activity, dimension, forecast, history, reliability, runs
+from jobwatch import schemas
+from jobwatch.operators import activity, audit, dimension, forecast, history, reliability, runs
+from jobwatch.plans import capture
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
 from jobwatch.sources.mart import Mart
@@ -392,3 +394,47 @@ def estimate_backtest(spark: SparkSession, source_dir: str, first: str = "2026-1
     scored = rows.join(finished, ["job_id", "start_execution_date"])
     return scored.select("snapshot_key", "job_id", "estimated_completion_date", "actual_end",
                          seconds_between("actual_end", "estimated_completion_date").alias("error_seconds"))
+
+
+# Stored captures --------------------------------------------------------------------
+
+def capture_snapshot(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                     mart_root: str | None = None) -> DataFrame:
+    """Run one full capture into a mart (new under the shared folder by default); return its running jobs."""
+    mart = _fresh_mart(spark, mart_root, "capture-mart")
+    key = capture.capture_snapshot(SchedulerTables(spark, source_dir), mart, as_of)
+    return mart.read("active_jobs", key, key).select(*schemas.ACTIVE_JOBS.fieldNames())
+
+
+def capture_snapshot_basic(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                           mart_root: str | None = None) -> DataFrame:
+    """Run the simple capture; return its running rows with their current catalog name and version."""
+    mart = _fresh_mart(spark, mart_root, "basic-mart")
+    key = capture.capture_snapshot_basic(SchedulerTables(spark, source_dir), mart, as_of)
+    names = mart.read("basic_job_catalog", key, key).select("snapshot_key", "job_id", "job_name",
+                                                            "version_number")
+    return (mart.read("basic_active_jobs", key, key).join(names, ["snapshot_key", "job_id"], "left")
+            .select("snapshot_key", "job_id", "start_execution_date", "last_executed_step_id",
+                    "stop_execution_date", "job_name", "version_number"))
+
+
+def snapshot_append(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                    mart_root: str | None = None) -> DataFrame:
+    """Store one capture's facts under key 1, store them again as a retry would, and count what is stored."""
+    mart = _fresh_mart(spark, mart_root, "append-mart")
+    tables = SchedulerTables(spark, source_dir)
+    mart.seed_dimension(tables.job_dim)
+    key = mart.highest_key() + 1
+    capture.write_capture_facts(tables, mart, as_of, key)
+    capture.write_capture_facts(tables, mart, as_of, key)
+    return mart.row_counts(schemas.FACT_TABLES, key)
+
+
+def constraint_audit(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                     mart_root: str | None = None) -> DataFrame:
+    """Capture once, then count violations of the mart's keys and of the source keys."""
+    mart = _fresh_mart(spark, mart_root, "audit-mart")
+    tables = SchedulerTables(spark, source_dir)
+    key = capture.capture_snapshot(tables, mart, as_of)
+    return audit.constraint_audit(mart.read("active_jobs", key, key), mart.dimension(), tables.excluded,
+                                  tables.raw_history)

@@ -510,3 +510,43 @@ SELECT s.snapshot_key, s.job_id, s.estimated_completion_date, h.end_date AS actu
        epoch_us(s.estimated_completion_date) // 1000000 - epoch_us(h.end_date) // 1000000 AS error_seconds
 FROM series s JOIN hist h ON h.job_id = s.job_id AND h.step_id = 0 AND h.start_date = s.start_execution_date
 """
+
+
+# Stored captures.
+
+CAPTURE_SNAPSHOT_SQL = _with("""
+SELECT 1::BIGINT AS snapshot_key, job_id, session_id, run_requested_date, run_requested_source, queued_date,
+       start_execution_date, last_executed_step_id, last_executed_step_date, stop_execution_date,
+       job_history_id, next_scheduled_run_date, job_key::BIGINT AS job_key, job_duration,
+       NULL::BIGINT AS job_average_duration, es AS estimated_completion_date, cs AS steps_completed_duration,
+       ls AS last_step_completed, rs AS average_remaining_duration
+FROM est
+""")
+
+CAPTURE_SNAPSHOT_BASIC_SQL = _with("""
+SELECT 1::BIGINT AS snapshot_key, r.job_id, r.start_execution_date, r.last_executed_step_id,
+       r.stop_execution_date, c.name AS job_name, c.version_number
+FROM running r LEFT JOIN job_catalog c ON lower(c.job_id) = r.job_id
+""")
+
+SNAPSHOT_APPEND_SQL = _with("""
+SELECT 'active_jobs' AS table_name, 1::BIGINT AS snapshot_key, count(*)::BIGINT AS row_count FROM act
+UNION ALL SELECT 'active_step_history', 1, count(*) FROM sh WHERE job_id IN (SELECT job_id FROM dimall)
+UNION ALL SELECT 'active_job_history', 1, count(*) FROM jh WHERE job_id IN (SELECT job_id FROM dimall)
+UNION ALL SELECT 'job_baseline', 1, count(*) FROM jb WHERE job_id IN (SELECT job_id FROM dimall)
+UNION ALL SELECT 'step_baseline', 1, count(*) FROM sb WHERE job_id IN (SELECT job_id FROM dimall)
+""")
+
+CONSTRAINT_AUDIT_SQL = _with("""
+SELECT 'active_jobs' AS table_name, 'missing_job_key' AS rule,
+       count(*) FILTER (WHERE job_key IS NULL)::BIGINT AS violations FROM act
+UNION ALL SELECT 'active_jobs', 'duplicate_key', (count(*) - count(DISTINCT job_id))::BIGINT FROM act
+UNION ALL SELECT 'jobs', 'duplicate_job_id', (count(*) - count(DISTINCT job_id))::BIGINT FROM dimall
+UNION ALL SELECT 'jobs', 'duplicate_job_key', (count(*) - count(DISTINCT job_key))::BIGINT FROM dimall
+UNION ALL SELECT 'excluded_jobs', 'duplicate_job_id',
+                 (count(*) - count(DISTINCT lower(job_id)))::BIGINT FROM excluded_jobs
+UNION ALL SELECT 'job_history', 'duplicate_instance_id',
+                 (count(*) - count(DISTINCT instance_id))::BIGINT FROM job_history
+UNION ALL SELECT 'job_history', 'invalid_start', count(DISTINCT instance_id)::BIGINT
+          FROM typed_hist WHERE start_date IS NULL
+""")
