@@ -44,3 +44,30 @@ def number_rows(df: DataFrame, order: list[Column], name: str, offset: Column |
     return (ranged.join(F.broadcast(starts), "_nr_part")
             .withColumn(name, (base + F.col("_nr_start") + F.col("_nr_pos") + 1).cast("long"))
             .drop("_nr_part", "_nr_pos", "_nr_start"))
+
+
+def number_rows_by_prefix(df: DataFrame, leading: list[Column], id_column: str, name: str,
+                          offset: Column | int = 0, prefix_chars: int = 2) -> DataFrame:
+    """Add ``name`` = offset + 1, 2, ... in (``leading``..., ``id_column``) order, for unique string ids.
+
+    Rows are grouped by the leading columns and the first ``prefix_chars``
+    characters of the id, which follow the same order. Each group is numbered
+    by its own window, and groups are shifted by the row counts of the groups
+    before them, taken from a table with one row per group. For GUID ids that
+    table has at most 256 rows per leading value, so its broadcast is bounded;
+    numbering needs no sampling pass and gives the same numbers on any rerun.
+    """
+    prefix = F.substring(F.col(id_column), 1, prefix_chars)
+    keyed = df.withColumn("_nb_prefix", prefix)
+    group = [*leading, F.col("_nb_prefix")]
+    group_names = [f"_nb_g{i}" for i in range(len(group))]
+    keyed = keyed.select("*", *[g.alias(n) for g, n in zip(group, group_names)])
+    inside = Window.partitionBy(*group_names).orderBy(F.col(id_column))
+    counts = keyed.groupBy(*group_names).agg(F.count(F.lit(1)).alias("_nb_rows"))
+    before = Window.orderBy(*group_names).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*group_names, F.coalesce(F.sum("_nb_rows").over(before), F.lit(0)).alias("_nb_start"))
+    base = F.lit(offset) if isinstance(offset, int) else offset
+    numbered = (keyed.withColumn("_nb_pos", F.row_number().over(inside))
+                .join(F.broadcast(starts), group_names)
+                .withColumn(name, (base + F.col("_nb_start") + F.col("_nb_pos")).cast("long")))
+    return numbered.drop("_nb_prefix", "_nb_pos", "_nb_start", *group_names)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.functions import norm_id, number_rows
+from jobwatch.functions import norm_id
+from jobwatch.functions.ranking import number_rows_by_prefix
 
 DIM_COLUMNS = ["job_key", "job_id", "job_name", "created_date", "modified_date", "version_number"]
 
@@ -51,7 +52,7 @@ def _as_dim_rows(new: DataFrame) -> DataFrame:
 def job_dim_additions(dim: DataFrame, new: DataFrame, start_key: int | None = None) -> DataFrame:
     """Dimension rows for ``new`` jobs, keyed after the current highest key in ``job_id`` order."""
     offset = max_key(dim) if start_key is None else start_key
-    keyed = number_rows(new, [F.col("job_id")], "job_key", offset=F.lit(offset).cast("long"))
+    keyed = number_rows_by_prefix(new, [], "job_id", "job_key", offset=F.lit(offset).cast("long"))
     return _as_dim_rows(keyed)
 
 
@@ -69,8 +70,8 @@ def job_dim_additions_first_seen(dim: DataFrame, catalog: DataFrame, seen: DataF
     """
     first = seen.groupBy("job_id").agg(F.min("snapshot_key").alias("_first"))
     new = new_jobs(catalog, first, dim).join(first, "job_id")
-    keyed = number_rows(new, [F.col("_first"), F.col("job_id")], "job_key",
-                        offset=F.lit(max_key(dim)).cast("long"))
+    keyed = number_rows_by_prefix(new, [F.col("_first")], "job_id", "job_key",
+                                  offset=F.lit(max_key(dim)).cast("long"))
     return keyed.select("job_key", "job_id", F.col("name").alias("job_name"),
                         F.col("date_created").alias("created_date"),
                         F.col("date_modified").alias("modified_date"), "version_number",
@@ -123,7 +124,7 @@ def job_dim_rebuild(mart_active: DataFrame, catalog: DataFrame, old_dim: DataFra
     """
     seen = mart_active.select(norm_id("job_id").alias("job_id")).distinct()
     rows = catalog_ids(catalog).join(seen, "job_id", "left_semi")
-    keyed = number_rows(rows, [F.col("job_id")], "job_key")
+    keyed = number_rows_by_prefix(rows, [], "job_id", "job_key")
     old = conform_dim(old_dim).select("job_id", F.col("job_key").alias("old_job_key"))
     return (keyed.join(old, "job_id", "left")
             .select("job_key", "job_id", F.col("name").alias("job_name"),

@@ -52,15 +52,21 @@ def _running_totals(rows: DataFrame, keys: list[str], value: str, last_key: int)
 
 
 class SeriesHistory:
-    """The history of the jobs active anywhere in a series, stamped with first visibility."""
+    """The history of the jobs active anywhere in a series, stamped with first visibility.
+
+    ``history`` may still hold repeated copies of an instance: it is narrowed
+    to the series' jobs first and only that subset is deduplicated.
+    """
 
     def __init__(self, history: DataFrame, active: DataFrame, ticks: list[tuple[int, object]],
                  materialize: bool = False):
         self.active = active
         self.ticks = ticks
         self.last_key = int(ticks[-1][0])
+        from jobwatch.sources.tables import distinct_instances
+
         jobs = active.select("job_id").distinct()
-        self.rows = (hist_ops.history_of(history, jobs)
+        self.rows = (distinct_instances(history.join(jobs, "job_id", "left_semi"))
                      .withColumn("_k", first_visible_key(F.col("end_date"), ticks))
                      .filter(F.col("_k").isNotNull()))
         if materialize:

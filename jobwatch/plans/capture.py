@@ -37,7 +37,20 @@ class CaptureFrames:
 
     @cached_property
     def history(self) -> DataFrame:
-        return self.tables.history
+        """History of the running jobs only, read once and stored in the shared folder.
+
+        The full history is narrowed to the running jobs before repeated rows
+        are removed, so only that subset is shuffled; the adaptive planner
+        broadcasts the running-job ids once their size is known to be small.
+        Every frame of the capture then reads this one copy.
+        """
+        from jobwatch.session import shared_dir
+        from jobwatch.sources.tables import distinct_instances
+
+        shared_dir(self.tables.spark)
+        ids = self.running.select("job_id").distinct()
+        narrowed = self.tables.typed_history.join(ids, "job_id", "left_semi")
+        return distinct_instances(narrowed).checkpoint(eager=True)
 
     @cached_property
     def dim(self) -> DataFrame:
@@ -49,8 +62,12 @@ class CaptureFrames:
 
     @cached_property
     def running(self) -> DataFrame:
-        """Running rows of the current session, exclusions not applied."""
-        return activity.running_jobs(self.tables.activity, self.tables.sessions, keep_stop=True)
+        """Running rows of the current session, exclusions not applied (stored once: every frame reads it)."""
+        from jobwatch.session import shared_dir
+
+        shared_dir(self.tables.spark)
+        return activity.running_jobs(self.tables.activity, self.tables.sessions,
+                                     keep_stop=True).checkpoint(eager=True)
 
     @cached_property
     def monitored(self) -> DataFrame:
@@ -75,7 +92,7 @@ class CaptureFrames:
             F.lit(self.snapshot_key).cast("long").alias("snapshot_key"), "*",
             ts_lit(self.as_of).alias("as_of"))
         rows = rows.withColumn("job_duration", seconds_between("start_execution_date", "as_of"))
-        return dimension.job_key_lookup(rows, self.dim_loaded)
+        return dimension.job_key_lookup(rows, self.dim_loaded).checkpoint(eager=True)
 
     def _stamp(self, df: DataFrame) -> DataFrame:
         return df.withColumn("snapshot_key", F.lit(self.snapshot_key).cast("long"))
@@ -174,8 +191,7 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
     stored_dim = dimension.conform_dim(mart.dimension())
     frames = CaptureFrames(tables, as_of, dim=stored_dim, snapshot_key=key)
     shared_dir(mart.spark)
-    succeeded = (history.history_of(frames.history, frames.monitored)
-                 .filter(F.col("run_status") == 1).checkpoint(eager=True))
+    succeeded = history.history_of(frames.history, frames.monitored).filter(F.col("run_status") == 1)
     steps = frames._stamp(history.active_step_history(succeeded, frames.monitored))
     runs = frames._stamp(history.active_job_history(succeeded, frames.monitored))
     if copy_history:

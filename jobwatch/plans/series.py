@@ -32,7 +32,7 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
     snapshots one after the other would key them.
     """
     spark = mart.spark
-    history = tables.history if history is None else history
+    history = tables.typed_history if history is None else history
     mart.seed_dimension(tables.job_dim)
     stored = dimension.conform_dim(mart.dimension())
     additions = dimension.job_dim_additions_first_seen(stored, tables.catalog, active.select("snapshot_key", "job_id"))
@@ -157,10 +157,12 @@ def backfill_active(tables: SchedulerTables, ticks: list[tuple[int, object]], ev
     executed step is the run's latest-ending step row visible at the tick.
     """
     spark = tables.spark
-    history = tables.history if history is None else history
+    from jobwatch.sources.tables import distinct_instances
+
+    history = tables.typed_history if history is None else history
     first_key, first = ticks[0][0], ts_lit(ticks[0][1])
     last_index = len(ticks) - 1
-    finished = outcome_runs(history).select("job_id", F.col("run_start").alias("start"),
+    finished = outcome_runs(distinct_instances(history.filter(F.col("step_id") == 0))).select("job_id", F.col("run_start").alias("start"),
                                             F.col("run_end").alias("end"))
     open_runs = activity.running_jobs(tables.activity, tables.sessions).select(
         "job_id", F.col("start_execution_date").alias("start"), F.lit(None).cast("timestamp_ntz").alias("end"))
@@ -196,7 +198,7 @@ def backfill_series(tables: SchedulerTables, mart: Mart, first, count: int = 60,
     Keys continue after the mart's highest key. Returns the ticks written.
     """
     ticks = regular_ticks(first, count, every_seconds, mart.highest_key() + 1)
-    history = tables.history
+    history = tables.typed_history
     active = backfill_active(tables, ticks, every_seconds, history)
     store_series(tables, mart, active, ticks, history)
     return ticks

@@ -81,6 +81,11 @@ class SchedulerTables:
     def history(self) -> DataFrame:
         return clean_history(self.raw_history)
 
+    @property
+    def typed_history(self) -> DataFrame:
+        """Valid rows, typed, repeats not yet removed: narrow it first, then ``distinct_instances``."""
+        return valid_history(self.raw_history)
+
     @property
     def polls(self) -> DataFrame:
         return self.read("activity_polls")
@@ -111,6 +116,16 @@ def conform_history(raw: DataFrame) -> DataFrame:
     ).withColumn("end_date", add_seconds("start_date", "run_duration"))
 
 
+def valid_history(raw: DataFrame) -> DataFrame:
+    """Typed rows with a valid start, still holding repeated copies of an instance."""
+    return conform_history(raw).filter(F.col("start_date").isNotNull()).select(*schemas.CLEAN_HISTORY.fieldNames())
+
+
+def distinct_instances(rows: DataFrame) -> DataFrame:
+    """One row per instance: repeated rows are exact copies, so any copy stands for it."""
+    return rows.dropDuplicates(["instance_id"])
+
+
 def clean_history(raw: DataFrame) -> DataFrame:
     """One row per distinct instance with a valid start, in ``schemas.CLEAN_HISTORY`` order.
 
