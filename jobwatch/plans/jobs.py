@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
 from jobwatch import schemas
 from jobwatch.operators import activity, audit, dimension, forecast, history, reliability, runs
-from jobwatch.plans import capture
+from jobwatch.plans import capture, ingest
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
 from jobwatch.sources.mart import Mart
@@ -438,3 +438,26 @@ def constraint_audit(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
     key = capture.capture_snapshot(tables, mart, as_of)
     return audit.constraint_audit(mart.read("active_jobs", key, key), mart.dimension(), tables.excluded,
                                   tables.raw_history)
+
+
+# Ingest ---------------------------------------------------------------------------------
+
+def _target(spark: SparkSession, target: str | None, label: str) -> str:
+    from jobwatch.session import fresh_location
+
+    return target or fresh_location(spark, label)
+
+
+def history_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load raw history into a clean table and a quarantine; return the clean table."""
+    return ingest.history_ingest(spark, source_dir, _target(spark, target, "history-ingest"))
+
+
+def activity_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load activity with each row's run state; return the stored table."""
+    return ingest.activity_ingest(spark, source_dir, _target(spark, target, "activity-ingest"))
+
+
+def catalog_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load catalog and step definitions; return the catalog with step counts."""
+    return ingest.catalog_ingest(spark, source_dir, _target(spark, target, "catalog-ingest"))

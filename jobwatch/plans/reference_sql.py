@@ -550,3 +550,28 @@ UNION ALL SELECT 'job_history', 'duplicate_instance_id',
 UNION ALL SELECT 'job_history', 'invalid_start', count(DISTINCT instance_id)::BIGINT
           FROM typed_hist WHERE start_date IS NULL
 """)
+
+
+# Ingest.
+
+HISTORY_INGEST_SQL = _with("""
+SELECT instance_id, job_id, step_id, step_name, run_status, start_date, dur_s AS run_duration, end_date, message
+FROM hist
+""")
+
+ACTIVITY_INGEST_SQL = _with("""
+SELECT a.session_id, lower(a.job_id) AS job_id, a.session_id = cur.session_id AS is_current,
+       a.start_execution_date, a.stop_execution_date,
+       CASE WHEN a.start_execution_date IS NULL THEN 'not_started'
+            WHEN a.stop_execution_date IS NOT NULL THEN 'finished'
+            WHEN a.session_id = cur.session_id THEN 'running' ELSE 'left_over' END AS state
+FROM job_activity a, cur
+""")
+
+CATALOG_INGEST_SQL = """
+WITH s AS (SELECT DISTINCT ON (lower(job_id), step_id) lower(job_id) AS job_id, step_id FROM job_steps),
+n AS (SELECT job_id, count(*)::BIGINT AS step_count, max(step_id) AS max_step_id FROM s GROUP BY job_id)
+SELECT lower(c.job_id) AS job_id, c.name, c.enabled, c.category_name, c.date_created, c.date_modified,
+       c.version_number, coalesce(n.step_count, 0)::BIGINT AS step_count, n.max_step_id
+FROM job_catalog c LEFT JOIN n ON n.job_id = lower(c.job_id)
+"""
