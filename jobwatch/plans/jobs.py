@@ -17,6 +17,8 @@ from jobwatch.plans import capture, ingest
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
 from jobwatch.sources.mart import Mart
+from jobwatch.streaming import history as stream_history
+from jobwatch.streaming import polls
 from jobwatch.sources.tables import SchedulerTables
 
 
@@ -461,3 +463,44 @@ def activity_ingest(spark: SparkSession, source_dir: str, target: str | None = N
 def catalog_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load catalog and step definitions; return the catalog with step counts."""
     return ingest.catalog_ingest(spark, source_dir, _target(spark, target, "catalog-ingest"))
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def _stream_until_caught_up(query) -> None:
+    query.awaitTermination()
+
+
+def poll_running_counts_stream(spark: SparkSession, source_dir: str, sink: str | None = None) -> DataFrame:
+    """Per accepted poll: monitored running jobs and the longest elapsed time."""
+    sink = _target(spark, sink, "poll-counts")
+    tables = SchedulerTables(spark, source_dir)
+    _stream_until_caught_up(polls.start_running_counts(spark, source_dir, tables.excluded, sink,
+                                                       f"{sink}/_checkpoint", available_now=True))
+    return polls.read_output(spark, f"{sink}/counts",
+                             "captured_at timestamp_ntz, running_jobs bigint, longest_duration bigint")
+
+
+def long_running_alert_stream(spark: SparkSession, source_dir: str, sink: str | None = None) -> DataFrame:
+    """One alert per run, when a polled running job first runs longer than its mean succeeded run."""
+    sink = _target(spark, sink, "overrun-alerts")
+    tables = SchedulerTables(spark, source_dir)
+    _stream_until_caught_up(polls.start_long_running_alerts(spark, source_dir, tables, sink,
+                                                            f"{sink}/_checkpoint", available_now=True))
+    return polls.read_output(spark, f"{sink}/alerts", polls.ALERT_SCHEMA)
+
+
+def job_state_change_stream(spark: SparkSession, source_dir: str, sink: str | None = None) -> DataFrame:
+    """Run started, step advanced and run stopped events from the poll feed."""
+    sink = _target(spark, sink, "state-changes")
+    _stream_until_caught_up(polls.start_state_changes(spark, source_dir, sink, f"{sink}/_checkpoint",
+                                                      available_now=True))
+    return polls.read_output(spark, f"{sink}/events", polls.EVENT_SCHEMA)
+
+
+def history_stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest history files as a stream into a clean table and a quarantine; return the clean table."""
+    target = _target(spark, target, "history-stream")
+    _stream_until_caught_up(stream_history.start_history_stream(spark, source_dir, target,
+                                                                f"{target}/_checkpoint", available_now=True))
+    return spark.read.parquet(f"{target}/history")

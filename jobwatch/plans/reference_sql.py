@@ -575,3 +575,73 @@ SELECT lower(c.job_id) AS job_id, c.name, c.enabled, c.category_name, c.date_cre
        c.version_number, coalesce(n.step_count, 0)::BIGINT AS step_count, n.max_step_id
 FROM job_catalog c LEFT JOIN n ON n.job_id = lower(c.job_id)
 """
+
+
+# Poll streams. ``acc`` numbers the accepted deliveries in arrival order.
+
+ACCEPTED_DELIVERIES = """
+, deliv AS (SELECT DISTINCT captured_at, received_at FROM activity_polls)
+, ordered AS (
+  SELECT *, max(captured_at) OVER (ORDER BY received_at, captured_at
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM deliv
+)
+, acc AS (
+  SELECT captured_at, received_at, row_number() OVER (ORDER BY received_at, captured_at) AS seq
+  FROM ordered WHERE prev_max IS NULL OR captured_at > prev_max
+)
+, prows AS (
+  SELECT DISTINCT ON (a.seq, lower(p.job_id)) a.seq, p.captured_at, lower(p.job_id) AS job_id,
+         p.start_execution_date, p.last_executed_step_id, p.stop_execution_date
+  FROM activity_polls p JOIN acc a ON a.captured_at = p.captured_at AND a.received_at = p.received_at
+)
+, prun AS (
+  SELECT * FROM prows WHERE start_execution_date IS NOT NULL AND stop_execution_date IS NULL
+    AND job_id NOT IN (SELECT job_id FROM excl)
+)
+"""
+
+POLL_RUNNING_COUNTS_STREAM_SQL = _with(f"""
+{ACCEPTED_DELIVERIES}
+SELECT a.captured_at, count(r.job_id)::BIGINT AS running_jobs,
+       max(epoch_us(a.captured_at) // 1000000 - epoch_us(r.start_execution_date) // 1000000) AS longest_duration
+FROM acc a LEFT JOIN prun r ON r.seq = a.seq GROUP BY a.seq, a.captured_at
+""")
+
+LONG_RUNNING_ALERT_STREAM_SQL = _with(f"""
+{ACCEPTED_DELIVERIES}
+, scored AS (
+  SELECT r.seq, r.job_id, r.start_execution_date, r.captured_at,
+         epoch_us(r.captured_at) // 1000000 - epoch_us(r.start_execution_date) // 1000000 AS job_duration,
+         (SELECT sum(h.dur_s) // count(*) FROM hist h WHERE h.job_id = r.job_id AND h.step_id = 0
+            AND h.run_status = 1 AND h.end_date <= r.captured_at) AS mean
+  FROM prun r
+)
+SELECT job_id, start_execution_date, arg_min(captured_at, seq) AS alert_at,
+       arg_min(job_duration, seq) AS job_duration, arg_min(mean, seq)::BIGINT AS average_duration,
+       arg_min(job_duration - mean, seq)::BIGINT AS overrun_seconds
+FROM scored WHERE mean IS NOT NULL AND job_duration > mean
+GROUP BY job_id, start_execution_date
+""")
+
+JOB_STATE_CHANGE_STREAM_SQL = _with(f"""
+{ACCEPTED_DELIVERIES}
+, pairs AS (
+  SELECT n.*, o.start_execution_date AS os, o.last_executed_step_id AS ol, o.stop_execution_date AS ot
+  FROM prows n LEFT JOIN prows o ON o.job_id = n.job_id AND o.seq = n.seq - 1
+  WHERE n.seq > 1
+)
+SELECT job_id, captured_at, 'started' AS event, start_execution_date, last_executed_step_id FROM pairs
+WHERE start_execution_date IS NOT NULL AND start_execution_date IS DISTINCT FROM os
+UNION ALL
+SELECT job_id, captured_at, 'step', start_execution_date, last_executed_step_id FROM pairs
+WHERE start_execution_date IS NOT NULL AND start_execution_date IS NOT DISTINCT FROM os
+  AND last_executed_step_id IS NOT NULL AND last_executed_step_id IS DISTINCT FROM ol
+UNION ALL
+SELECT job_id, captured_at, 'stopped', start_execution_date, last_executed_step_id FROM pairs
+WHERE stop_execution_date IS NOT NULL AND stop_execution_date IS DISTINCT FROM ot
+""")
+
+HISTORY_STREAM_INGEST_SQL = _with("""
+SELECT instance_id, job_id, step_id, step_name, run_status, start_date, dur_s AS run_duration, end_date FROM hist
+""")
