@@ -22,11 +22,36 @@ from jobwatch.functions import add_seconds, seconds_between, ts_lit
 from jobwatch.operators import history as hist_ops
 
 
+def _regular_step(ticks: list[tuple[int, object]]) -> int | None:
+    """The spacing in whole seconds when the ticks are evenly spaced on whole seconds, else None."""
+    import datetime as _dt
+
+    times = [t if isinstance(t, _dt.datetime) else _dt.datetime.fromisoformat(str(t)) for _, t in ticks]
+    if len(times) < 2 or any(t.microsecond for t in times):
+        return None
+    steps = {int((b - a).total_seconds()) for a, b in zip(times, times[1:])}
+    return steps.pop() if len(steps) == 1 and min((b - a).total_seconds() for a, b in zip(times, times[1:])) > 0 \
+        else None
+
+
 def first_visible_key(end: Column, ticks: list[tuple[int, object]]) -> Column:
-    """Key of the first snapshot whose instant is at or after ``end``; NULL when none is."""
+    """Key of the first snapshot whose instant is at or after ``end``; NULL when none is.
+
+    Evenly spaced ticks use arithmetic on the end instant; others count the
+    ticks before it.
+    """
+    first_key = F.lit(int(ticks[0][0])).cast("long")
+    step = _regular_step(ticks)
+    if step is not None:
+        from jobwatch.functions import whole_seconds
+
+        first = ts_lit(ticks[0][1])
+        has_fraction = (F.date_part(F.lit("SECOND"), end) - F.second(end)) > 0
+        offset = whole_seconds(end) - whole_seconds(first) + F.when(has_fraction, 1).otherwise(0)
+        before = F.greatest(F.lit(0).cast("long"), F.ceil(offset / step).cast("long"))
+        return F.when(before < len(ticks), first_key + before)
     instants = F.array(*[ts_lit(t) for _, t in ticks])
     before = F.size(F.filter(instants, lambda t: t < end))
-    first_key = F.lit(int(ticks[0][0])).cast("long")
     return F.when(before < len(ticks), first_key + before)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
 from jobwatch import schemas
-from jobwatch.operators import activity, audit, dimension, forecast, history, reliability, runs
+from jobwatch.operators import activity, audit, dimension, forecast, history, models, reliability, runs
+from jobwatch.operators import series as series_ops
 from jobwatch.plans import capture, ingest
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
@@ -504,3 +505,46 @@ def history_stream_ingest(spark: SparkSession, source_dir: str, target: str | No
     _stream_until_caught_up(stream_history.start_history_stream(spark, source_dir, target,
                                                                 f"{target}/_checkpoint", available_now=True))
     return spark.read.parquet(f"{target}/history")
+
+
+# Learned predictors ------------------------------------------------------------------------
+
+def _succeeded_runs(tables: SchedulerTables) -> DataFrame:
+    return (runs.outcome_runs(tables.history).filter(F.col("run_status") == 1)
+            .select("run_instance_id", "job_id", "run_start", "duration"))
+
+
+def run_duration_model(spark: SparkSession, source_dir: str, split: str = "2026-11-16 00:00:00") -> DataFrame:
+    """Learn per-job run lengths from runs before ``split``; predict each succeeded run from then on."""
+    all_runs = _succeeded_runs(SchedulerTables(spark, source_dir))
+    train = all_runs.filter(F.col("run_start") < ts_lit(split))
+    test = all_runs.filter(F.col("run_start") >= ts_lit(split))
+    return models.predict_run_duration(models.fit_run_duration(train), test, train)
+
+
+def _finished_series(tables: SchedulerTables, history: DataFrame, ticks, every_seconds: int) -> DataFrame:
+    """Backfilled series rows at ``ticks`` for runs that have an outcome row, with their actual end."""
+    active = plans_series.backfill_active(tables, ticks, every_seconds, history)
+    seen = series_ops.SeriesHistory(history, active, ticks, materialize=True)
+    rows = series_ops.series_estimates(active, history, ticks, seen)
+    finished = runs.outcome_runs(tables.history).select(
+        "job_id", F.col("run_start").alias("start_execution_date"), F.col("run_end").alias("actual_end"))
+    return rows.join(finished, ["job_id", "start_execution_date"])
+
+
+def completion_time_model(spark: SparkSession, source_dir: str, train_first: str = "2026-11-01 00:00:00",
+                          train_last: str = "2026-11-29 23:30:00", train_every: int = 1800,
+                          test_first: str = "2026-11-30 01:41:00", test_count: int = 60,
+                          test_every: int = 60) -> DataFrame:
+    """Learn completion times from a half-hourly backfill and predict the ends of the test series' finished runs."""
+    import datetime as _dt
+
+    tables = SchedulerTables(spark, source_dir)
+    history = tables.typed_history
+    span = _dt.datetime.fromisoformat(train_last) - _dt.datetime.fromisoformat(train_first)
+    train_ticks = plans_series.regular_ticks(train_first, int(span.total_seconds()) // train_every + 1,
+                                             train_every, 1)
+    model = models.fit_completion(_finished_series(tables, history, train_ticks, train_every))
+    test_ticks = plans_series.regular_ticks(test_first, test_count, test_every, 1)
+    test = _finished_series(tables, history, test_ticks, test_every)
+    return models.predict_completion(model, test).select("snapshot_key", "job_id", "predicted_end")
