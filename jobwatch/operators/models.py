@@ -1,8 +1,7 @@
 """Learned duration and completion-time predictors, fitted and applied as grouped aggregates.
 
-Both learn one number per job from training examples with
-``percentile_approx``: the median, which minimises mean absolute error among
-constant predictions. Fitting is a ``groupBy`` with partial aggregation, so a
+Both learn per-job medians from training examples with ``percentile_approx``:
+the median minimises mean absolute error among constant predictions. Fitting is a ``groupBy`` with partial aggregation, so a
 job with a third of all examples still sends one sketch per task, and
 applying is a join with one row per job.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.functions import add_seconds, seconds_between, ts_lit
+from jobwatch.functions import add_seconds, seconds_between
 
 MEDIAN_ACCURACY = 10000
 
@@ -36,38 +35,35 @@ def predict_run_duration(model: DataFrame, runs: DataFrame, train_runs: DataFram
                        F.coalesce("median_duration", "_overall").alias("predicted_duration"))
 
 
-def fit_completion(examples: DataFrame) -> DataFrame:
-    """Per job, two corrections learned from finished training examples, and which one fits better.
+# Fewest training examples a job needs before its learned shift is applied.
+MIN_SHIFT_EXAMPLES = 3
 
-    ``shift``: median of (actual end - rule estimate). ``typical``: median
-    run length, for a prediction of start + typical (never before the tick).
-    ``use_shift`` picks, per job, the one with the lower training error.
-    """
-    rows = examples.withColumn("_residual", seconds_between("estimated_completion_date", "actual_end")) \
-        .withColumn("_length", seconds_between("start_execution_date", "actual_end"))
-    fitted = rows.groupBy("job_id").agg(_median("_residual").alias("shift"), _median("_length").alias("typical"))
-    scored = (rows.join(fitted, "job_id")
-              .withColumn("_a", F.abs(seconds_between(
-                  add_seconds("estimated_completion_date", "shift"), "actual_end")))
-              .withColumn("_b", F.abs(seconds_between(_typical_end(), "actual_end"))))
-    choice = scored.groupBy("job_id").agg(
-        F.avg(F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), F.col("_a"))).alias("_err_a"),
-        F.avg(F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), F.col("_b"))).alias("_err_b"))
-    return fitted.join(choice, "job_id", "left").select(
-        "job_id", F.col("shift").cast("long").alias("shift"), F.col("typical").cast("long").alias("typical"),
-        F.coalesce(F.col("_err_a") <= F.col("_err_b"), F.lit(True)).alias("use_shift"))
 
+def fit_completion(examples: DataFrame) -> DataFrame:
+    """Per job: the median error of the rule estimate on finished training examples, and the typical run length.
 
-def _typical_end():
-    return F.greatest(F.col("as_of"), add_seconds("start_execution_date", "typical"))
+    ``shift`` is the median of (actual end - rule estimate), the constant
+    correction with the least absolute error on the training examples;
+    ``typical`` is the median run length, used only when the rule gives no
+    estimate. Jobs with fewer than ``MIN_SHIFT_EXAMPLES`` scored examples get
+    no shift.
+    """
+    rows = (examples.withColumn("_residual", seconds_between("estimated_completion_date", "actual_end"))
+            .withColumn("_length", seconds_between("start_execution_date", "actual_end")))
+    return rows.groupBy("job_id").agg(
+        F.when(F.count("_residual") >= MIN_SHIFT_EXAMPLES, _median("_residual")).cast("long").alias("shift"),
+        _median("_length").cast("long").alias("typical"))
 
 
 def predict_completion(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """``predicted_end`` for series rows: the chosen correction, falling back to the rule estimate."""
+    """``predicted_end`` for series rows: the rule estimate plus the job's shift, never before the tick.
+
+    A row is only in the series while its run is active, so the run ends after
+    the tick; raising a prediction to the tick can only bring it closer.
+    Without a rule estimate the run start plus the typical length is used.
+    """
     joined = rows.join(model, "job_id", "left")
     shifted = add_seconds("estimated_completion_date", F.coalesce("shift", F.lit(0).cast("long")))
-    typical = F.when(F.col("typical").isNotNull(), _typical_end())
-    chosen = F.when(F.col("use_shift") | F.col("use_shift").isNull(), F.coalesce(shifted, typical)) \
-        .otherwise(F.coalesce(typical, shifted))
-    return joined.select("snapshot_key", "job_id", "as_of",
-                         F.coalesce(chosen, ts_lit(F.col("as_of"))).alias("predicted_end"))
+    typical = add_seconds("start_execution_date", "typical")
+    end = F.coalesce(shifted, typical, F.col("as_of"))
+    return joined.select("snapshot_key", "job_id", "as_of", F.greatest(F.col("as_of"), end).alias("predicted_end"))

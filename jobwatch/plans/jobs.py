@@ -524,7 +524,10 @@ def run_duration_model(spark: SparkSession, source_dir: str, split: str = "2026-
 
 def _finished_series(tables: SchedulerTables, history: DataFrame, ticks, every_seconds: int) -> DataFrame:
     """Backfilled series rows at ``ticks`` for runs that have an outcome row, with their actual end."""
-    active = plans_series.backfill_active(tables, ticks, every_seconds, history)
+    from jobwatch.session import shared_dir
+
+    shared_dir(tables.spark)
+    active = plans_series.backfill_active(tables, ticks, every_seconds, history).checkpoint(eager=True)
     seen = series_ops.SeriesHistory(history, active, ticks, materialize=True)
     rows = series_ops.series_estimates(active, history, ticks, seen)
     finished = runs.outcome_runs(tables.history).select(

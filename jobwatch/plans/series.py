@@ -31,8 +31,13 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
     join the dimension keyed in (first snapshot, job id) order, as loading the
     snapshots one after the other would key them.
     """
+    from jobwatch.session import shared_dir
+
     spark = mart.spark
     history = tables.typed_history if history is None else history
+    shared_dir(spark)
+    # One row per (snapshot, running job): small, and read by every table written below.
+    active = active.checkpoint(eager=True)
     mart.seed_dimension(tables.job_dim)
     stored = dimension.conform_dim(mart.dimension())
     additions = dimension.job_dim_additions_first_seen(stored, tables.catalog, active.select("snapshot_key", "job_id"))
