@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.functions import seconds_between, ts_lit
+from jobwatch.functions import number_rows, seconds_between, ts_lit
 
 PRECISIONS = ("second", "minute")
 
@@ -100,8 +100,6 @@ def history_today(history_all: DataFrame, as_of) -> DataFrame:
 
 def step_duration_audit(step_history: DataFrame) -> DataFrame:
     """Step rows with the stored (minute) duration beside seconds recomputed from start and end."""
-    from jobwatch.functions import number_rows
-
     rows = step_history.select(
         "job_instance_id", "job_id", "job_step_id", "start_date", "end_date",
         F.col("run_duration_minute").alias("stored_duration"),

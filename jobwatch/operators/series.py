@@ -15,17 +15,19 @@ with time; it is metadata of the series (one entry per snapshot), not data.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.functions import add_seconds, seconds_between, ts_lit
+from jobwatch.functions import add_seconds, seconds_between, ts_lit, whole_seconds
 from jobwatch.operators import history as hist_ops
+from jobwatch.session import shared_dir
+from jobwatch.sources.tables import distinct_instances
 
 
 def _regular_step(ticks: list[tuple[int, object]]) -> int | None:
     """The spacing in whole seconds when the ticks are evenly spaced on whole seconds, else None."""
-    import datetime as _dt
-
     times = [t if isinstance(t, _dt.datetime) else _dt.datetime.fromisoformat(str(t)) for _, t in ticks]
     if len(times) < 2 or any(t.microsecond for t in times):
         return None
@@ -43,8 +45,6 @@ def first_visible_key(end: Column, ticks: list[tuple[int, object]]) -> Column:
     first_key = F.lit(int(ticks[0][0])).cast("long")
     step = _regular_step(ticks)
     if step is not None:
-        from jobwatch.functions import whole_seconds
-
         first = ts_lit(ticks[0][1])
         has_fraction = (F.date_part(F.lit("SECOND"), end) - F.second(end)) > 0
         offset = whole_seconds(end) - whole_seconds(first) + F.when(has_fraction, 1).otherwise(0)
@@ -88,15 +88,12 @@ class SeriesHistory:
         self.active = active
         self.ticks = ticks
         self.last_key = int(ticks[-1][0])
-        from jobwatch.sources.tables import distinct_instances
 
         jobs = active.select("job_id").distinct()
         self.rows = (distinct_instances(history.join(jobs, "job_id", "left_semi"))
                      .withColumn("_k", first_visible_key(F.col("end_date"), ticks))
                      .filter(F.col("_k").isNotNull()))
         if materialize:
-            from jobwatch.session import shared_dir
-
             shared_dir(active.sparkSession)
             self.rows = self.rows.checkpoint(eager=True)
 

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from jobwatch import schemas
 from jobwatch.functions import seconds_between, ts_lit
 from jobwatch.operators import activity, dimension, forecast, history
+from jobwatch.session import shared_dir
 from jobwatch.sources.mart import Mart
-from jobwatch.sources.tables import SchedulerTables
+from jobwatch.sources.tables import SchedulerTables, distinct_instances
 
-# Instant at which the scheduler extract this package ships jobs for was taken;
-# every job that reads a capture-time extract defaults to it.
+# Default snapshot instant of the capture-time jobs: the moment the scheduler
+# extract they are usually run on was taken. Pass ``as_of`` for any other extract.
 EXTRACT_AS_OF = "2026-11-30 02:40:00"
 
 
@@ -44,9 +45,6 @@ class CaptureFrames:
         broadcasts the running-job ids once their size is known to be small.
         Every frame of the capture then reads this one copy.
         """
-        from jobwatch.session import shared_dir
-        from jobwatch.sources.tables import distinct_instances
-
         shared_dir(self.tables.spark)
         ids = self.running.select("job_id").distinct()
         narrowed = self.tables.typed_history.join(ids, "job_id", "left_semi")
@@ -63,8 +61,6 @@ class CaptureFrames:
     @cached_property
     def running(self) -> DataFrame:
         """Running rows of the current session, exclusions not applied (stored once: every frame reads it)."""
-        from jobwatch.session import shared_dir
-
         shared_dir(self.tables.spark)
         return activity.running_jobs(self.tables.activity, self.tables.sessions,
                                      keep_stop=True).checkpoint(eager=True)
@@ -184,8 +180,6 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
     Each table's ``snapshot_key=key`` partition is replaced, so calling this
     again for the same key leaves the same rows.
     """
-    from jobwatch.session import shared_dir
-
     frames = CaptureFrames(tables, as_of, dim=mart.dimension(), snapshot_key=key)
     mart.append_dimension(frames.dim_additions)
     stored_dim = dimension.conform_dim(mart.dimension())

@@ -7,20 +7,23 @@ per scheduler table (``job_history.parquet`` and so on).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
 from jobwatch import schemas
+from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
 from jobwatch.operators import activity, audit, dimension, forecast, history, models, reliability, runs
 from jobwatch.operators import series as series_ops
 from jobwatch.plans import capture, ingest
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
+from jobwatch.session import fresh_location, shared_dir
 from jobwatch.sources.mart import Mart
+from jobwatch.sources.tables import SchedulerTables
 from jobwatch.streaming import history as stream_history
 from jobwatch.streaming import polls
-from jobwatch.sources.tables import SchedulerTables
 
 
 def _frames(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> CaptureFrames:
@@ -354,8 +357,6 @@ def step_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
 # Snapshot series ------------------------------------------------------------------
 
 def _fresh_mart(spark: SparkSession, mart_root: str | None, label: str) -> Mart:
-    from jobwatch.session import fresh_location
-
     return Mart(spark, mart_root or fresh_location(spark, label))
 
 
@@ -446,8 +447,6 @@ def constraint_audit(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
 # Ingest ---------------------------------------------------------------------------------
 
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
-    from jobwatch.session import fresh_location
-
     return target or fresh_location(spark, label)
 
 
@@ -524,8 +523,6 @@ def run_duration_model(spark: SparkSession, source_dir: str, split: str = "2026-
 
 def _finished_series(tables: SchedulerTables, history: DataFrame, ticks, every_seconds: int) -> DataFrame:
     """Backfilled series rows at ``ticks`` for runs that have an outcome row, with their actual end."""
-    from jobwatch.session import shared_dir
-
     shared_dir(tables.spark)
     active = plans_series.backfill_active(tables, ticks, every_seconds, history).checkpoint(eager=True)
     seen = series_ops.SeriesHistory(history, active, ticks, materialize=True)
@@ -540,8 +537,6 @@ def completion_time_model(spark: SparkSession, source_dir: str, train_first: str
                           test_first: str = "2026-11-30 01:41:00", test_count: int = 60,
                           test_every: int = 60) -> DataFrame:
     """Learn completion times from a half-hourly backfill and predict the ends of the test series' finished runs."""
-    import datetime as _dt
-
     tables = SchedulerTables(spark, source_dir)
     history = tables.typed_history
     span = _dt.datetime.fromisoformat(train_last) - _dt.datetime.fromisoformat(train_first)

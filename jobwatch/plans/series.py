@@ -16,8 +16,9 @@ from jobwatch import schemas
 from jobwatch.functions import norm_id, ts_lit, whole_seconds
 from jobwatch.operators import activity, dimension, series
 from jobwatch.operators.runs import outcome_runs
+from jobwatch.session import shared_dir
 from jobwatch.sources.mart import Mart
-from jobwatch.sources.tables import SchedulerTables
+from jobwatch.sources.tables import SchedulerTables, distinct_instances
 
 ACTIVITY_COLUMNS = [f.name for f in schemas.JOB_ACTIVITY.fields]
 
@@ -31,8 +32,6 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
     join the dimension keyed in (first snapshot, job id) order, as loading the
     snapshots one after the other would key them.
     """
-    from jobwatch.session import shared_dir
-
     spark = mart.spark
     history = tables.typed_history if history is None else history
     shared_dir(spark)
@@ -162,7 +161,6 @@ def backfill_active(tables: SchedulerTables, ticks: list[tuple[int, object]], ev
     executed step is the run's latest-ending step row visible at the tick.
     """
     spark = tables.spark
-    from jobwatch.sources.tables import distinct_instances
 
     history = tables.typed_history if history is None else history
     first_key, first = ticks[0][0], ts_lit(ticks[0][1])

@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
-from jobwatch.session import exists
+from jobwatch.functions import norm_id, ts_lit
+from jobwatch.operators.dimension import conform_dim
+from jobwatch.session import exists, shared_dir
 
 
 class Mart:
+    """A snapshot mart rooted at one folder; reads use the current schemas, writes follow the commit order."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -88,8 +92,6 @@ class Mart:
 
     def register(self, created_date) -> int:
         """Append one header with the next key and return that key."""
-        from jobwatch.functions import ts_lit
-
         key = self.highest_key() + 1
         header = self.spark.range(1).select(F.lit(key).cast("long").alias("snapshot_key"),
                                             ts_lit(created_date).alias("created_date"))
@@ -102,8 +104,6 @@ class Mart:
     def seed_dimension(self, dim: DataFrame) -> None:
         """Start the mart's dimension from one loaded elsewhere, if it has none yet."""
         if not self.has("jobs"):
-            from jobwatch.operators.dimension import conform_dim
-
             conform_dim(dim).write.mode("errorifexists").parquet(self.path("jobs"))
 
     def append_dimension(self, additions: DataFrame) -> int:
@@ -112,9 +112,6 @@ class Mart:
         The additions are checkpointed before the append, because their plan
         reads the table being appended to.
         """
-        from jobwatch.functions import norm_id
-        from jobwatch.session import shared_dir
-
         shared_dir(self.spark)
         stored = self.dimension().select(norm_id("job_id").alias("job_id"))
         fresh = (additions.join(stored, "job_id", "left_anti")
@@ -125,15 +122,11 @@ class Mart:
         return count
 
     def overwrite_dimension(self, dim: DataFrame) -> None:
-        from jobwatch.session import shared_dir
-
         shared_dir(self.spark)
         staged = dim.select(*schemas.JOBS.fieldNames()).checkpoint(eager=True)
         staged.write.mode("overwrite").parquet(self.path("jobs"))
 
     def store_exclusions(self, excluded: DataFrame) -> None:
-        from jobwatch.session import shared_dir
-
         shared_dir(self.spark)
         staged = excluded.select("job_id").checkpoint(eager=True)
         staged.write.mode("overwrite").parquet(self.path("excluded_jobs"))

@@ -17,7 +17,7 @@ from jobwatch import schemas
 from jobwatch.functions import norm_id, seconds_between
 from jobwatch.operators import activity, series
 from jobwatch.plans.series import accept_deliveries
-from jobwatch.session import exists
+from jobwatch.session import exists, shared_dir
 from jobwatch.sources.tables import SchedulerTables
 
 DELIVERY_SCHEMA = "captured_at timestamp_ntz, received_at timestamp_ntz, seq bigint, accepted boolean"
@@ -123,6 +123,7 @@ def start_long_running_alerts(spark: SparkSession, polls_dir: str, tables: Sched
     only those of the runs open in the batch are read back, so nothing is
     kept for runs that stopped.
     """
+
     def process(batch: DataFrame, batch_id: int) -> None:
         rows, accepted, commit = accepted_rows(batch, sink)
         if not accepted:
@@ -200,9 +201,8 @@ def start_state_changes(spark: SparkSession, polls_dir: str, sink: str, checkpoi
     the next one (``<sink>/last_rows``, one ``seq`` partition per batch, of
     which only the one before the batch is read).
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        from jobwatch.session import shared_dir
 
+    def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         rows, accepted, commit = accepted_rows(batch, sink)
         if not accepted:
