@@ -298,7 +298,7 @@ def job_concurrency_by_minute(spark: SparkSession, source_dir: str, as_of=EXTRAC
     t = SchedulerTables(spark, source_dir)
     now = ts_lit(as_of)
     if first_minute is None:
-        first = F.timestamp_add("DAY", F.lit(-1), F.date_trunc("DAY", now).cast("timestamp_ntz"))
+        first = F.timestamp_add("DAY", F.lit(-1), now.cast("date").cast("timestamp_ntz"))
     else:
         first = ts_lit(first_minute)
     last = F.timestamp_add("MINUTE", F.lit(-1), now)

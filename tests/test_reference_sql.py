@@ -59,3 +59,15 @@ def test_step_duration_percentiles_within_rank_tolerance(spark, data_root):
     rows = {(r["job_id"], r["step_id"]): r for r in jobs.step_duration_percentiles(spark, table_dir).collect()}
     sql = reference_sql._with("SELECT job_id, step_id, dur_s FROM hist WHERE step_id > 0 AND run_status = 1")
     _check_ranks(rows, sql, table_dir, {"p50": 0.5, "p95": 0.95})
+
+
+@pytest.mark.parametrize("name", ["historical_overrun_runs", "job_concurrency_by_minute", "job_run_reconstruction",
+                                  "daily_duration_trend", "completion_estimate"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    table_dir = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, table_dir)
+        assert compare(df, getattr(reference_sql, name.upper() + "_SQL"), table_dir) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
