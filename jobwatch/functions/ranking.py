@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.session import shared_dir
+from jobwatch.session import checkpointed
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -28,14 +28,12 @@ def number_rows(df: DataFrame, order: list[Column], name: str, offset: Column |
     copy; a lost executor then recomputes nothing that could change the numbers.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (df.repartitionByRange(count, *order)
+    ranged = checkpointed(df.repartitionByRange(count, *order)
               .sortWithinPartitions(*order)
               .withColumn("_nr_part", F.spark_partition_id())
               .withColumn("_nr_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_nr_part").cast("long"), _POSITION_BITS))
-              .checkpoint(eager=True))
+                          - F.shiftleft(F.col("_nr_part").cast("long"), _POSITION_BITS)))
     before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (ranged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_rows"))
               .withColumn("_nr_start", F.coalesce(F.sum("_nr_rows").over(before), F.lit(0)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.functions import add_seconds, seconds_between, ts_lit, whole_seconds
 from jobwatch.operators import history as hist_ops
-from jobwatch.session import shared_dir
+from jobwatch.session import checkpointed
 from jobwatch.sources.tables import distinct_instances
 
 
@@ -94,8 +94,7 @@ class SeriesHistory:
                      .withColumn("_k", first_visible_key(F.col("end_date"), ticks))
                      .filter(F.col("_k").isNotNull()))
         if materialize:
-            shared_dir(active.sparkSession)
-            self.rows = self.rows.checkpoint(eager=True)
+            self.rows = checkpointed(self.rows)
 
     def step_baseline(self) -> DataFrame:
         steps = self.rows.filter((F.col("step_id") > 0) & (F.col("run_status") == 1)).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobwatch import schemas
 from jobwatch.functions import seconds_between, ts_lit
 from jobwatch.operators import activity, dimension, forecast, history
-from jobwatch.session import shared_dir
+from jobwatch.session import checkpointed
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables, distinct_instances
 
@@ -45,10 +45,9 @@ class CaptureFrames:
         broadcasts the running-job ids once their size is known to be small.
         Every frame of the capture then reads this one copy.
         """
-        shared_dir(self.tables.spark)
         ids = self.running.select("job_id").distinct()
         narrowed = self.tables.typed_history.join(ids, "job_id", "left_semi")
-        return distinct_instances(narrowed).checkpoint(eager=True)
+        return checkpointed(distinct_instances(narrowed))
 
     @cached_property
     def dim(self) -> DataFrame:
@@ -61,9 +60,7 @@ class CaptureFrames:
     @cached_property
     def running(self) -> DataFrame:
         """Running rows of the current session, exclusions not applied (stored once: every frame reads it)."""
-        shared_dir(self.tables.spark)
-        return activity.running_jobs(self.tables.activity, self.tables.sessions,
-                                     keep_stop=True).checkpoint(eager=True)
+        return checkpointed(activity.running_jobs(self.tables.activity, self.tables.sessions, keep_stop=True))
 
     @cached_property
     def monitored(self) -> DataFrame:
@@ -88,7 +85,7 @@ class CaptureFrames:
             F.lit(self.snapshot_key).cast("long").alias("snapshot_key"), "*",
             ts_lit(self.as_of).alias("as_of"))
         rows = rows.withColumn("job_duration", seconds_between("start_execution_date", "as_of"))
-        return dimension.job_key_lookup(rows, self.dim_loaded).checkpoint(eager=True)
+        return checkpointed(dimension.job_key_lookup(rows, self.dim_loaded))
 
     def _stamp(self, df: DataFrame) -> DataFrame:
         return df.withColumn("snapshot_key", F.lit(self.snapshot_key).cast("long"))
@@ -184,7 +181,6 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
     mart.append_dimension(frames.dim_additions)
     stored_dim = dimension.conform_dim(mart.dimension())
     frames = CaptureFrames(tables, as_of, dim=stored_dim, snapshot_key=key)
-    shared_dir(mart.spark)
     succeeded = history.history_of(frames.history, frames.monitored).filter(F.col("run_status") == 1)
     steps = frames._stamp(history.active_step_history(succeeded, frames.monitored))
     runs = frames._stamp(history.active_job_history(succeeded, frames.monitored))

@@ -19,7 +19,7 @@ from jobwatch.operators import series as series_ops
 from jobwatch.plans import capture, ingest
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
-from jobwatch.session import fresh_location, shared_dir
+from jobwatch.session import checkpointed, fresh_location
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables
 from jobwatch.streaming import history as stream_history
@@ -523,8 +523,7 @@ def run_duration_model(spark: SparkSession, source_dir: str, split: str = "2026-
 
 def _finished_series(tables: SchedulerTables, history: DataFrame, ticks, every_seconds: int) -> DataFrame:
     """Backfilled series rows at ``ticks`` for runs that have an outcome row, with their actual end."""
-    shared_dir(tables.spark)
-    active = plans_series.backfill_active(tables, ticks, every_seconds, history).checkpoint(eager=True)
+    active = checkpointed(plans_series.backfill_active(tables, ticks, every_seconds, history))
     seen = series_ops.SeriesHistory(history, active, ticks, materialize=True)
     rows = series_ops.series_estimates(active, history, ticks, seen)
     finished = runs.outcome_runs(tables.history).select(

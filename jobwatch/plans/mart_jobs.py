@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobwatch import schemas
 from jobwatch.operators import activity, dimension, reports
 from jobwatch.plans.capture import EXTRACT_AS_OF
-from jobwatch.session import shared_dir
+from jobwatch.session import checkpointed
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables
 
@@ -88,20 +88,18 @@ def job_dim_rebuild(spark: SparkSession, mart_root: str, source_dir: str) -> Dat
     with a NULL key). Every rewritten table is checkpointed first, because its
     plan reads the files being replaced.
     """
-    shared_dir(spark)
     mart = Mart(spark, mart_root)
     catalog = SchedulerTables(spark, source_dir).catalog
-    rebuilt = dimension.job_dim_rebuild(mart.read("active_jobs"), catalog, mart.dimension()).checkpoint(eager=True)
+    rebuilt = checkpointed(dimension.job_dim_rebuild(mart.read("active_jobs"), catalog, mart.dimension()))
     key_map = rebuilt.filter(F.col("old_job_key").isNotNull()).select("old_job_key", "job_key")
     key_map.write.mode("overwrite").parquet(mart.path("job_key_map"))
     for table in KEYED_FACTS:
         if not mart.has(table):
             continue
         stored = mart.raw(table)
-        rekeyed = (stored.withColumnRenamed("job_key", "old_job_key")
-                   .join(key_map, "old_job_key", "left")
-                   .select(*schemas.MART_SCHEMAS[table].fieldNames())
-                   .checkpoint(eager=True))
+        rekeyed = checkpointed(stored.withColumnRenamed("job_key", "old_job_key")
+                               .join(key_map, "old_job_key", "left")
+                               .select(*schemas.MART_SCHEMAS[table].fieldNames()))
         mart.write_facts(table, rekeyed)
     mart.overwrite_dimension(rebuilt.select(*schemas.JOBS.fieldNames()))
     return rebuilt.select("job_key", "job_id", "job_name", "created_date", "modified_date", "version_number",

@@ -16,7 +16,7 @@ from jobwatch import schemas
 from jobwatch.functions import norm_id, ts_lit, whole_seconds
 from jobwatch.operators import activity, dimension, series
 from jobwatch.operators.runs import outcome_runs
-from jobwatch.session import shared_dir
+from jobwatch.session import checkpointed
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables, distinct_instances
 
@@ -34,9 +34,8 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
     """
     spark = mart.spark
     history = tables.typed_history if history is None else history
-    shared_dir(spark)
     # One row per (snapshot, running job): small, and read by every table written below.
-    active = active.checkpoint(eager=True)
+    active = checkpointed(active)
     mart.seed_dimension(tables.job_dim)
     stored = dimension.conform_dim(mart.dimension())
     additions = dimension.job_dim_additions_first_seen(stored, tables.catalog, active.select("snapshot_key", "job_id"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "jobwatch",
@@ -77,3 +78,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, its lineage cut.
+
+    A reliable checkpoint writes its files in a second pass over the data, so
+    the rows are cached for the duration of the checkpoint and released
+    afterwards; the plan is then computed once, not twice.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

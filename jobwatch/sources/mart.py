@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobwatch import schemas
 from jobwatch.functions import norm_id, ts_lit
 from jobwatch.operators.dimension import conform_dim
-from jobwatch.session import exists, shared_dir
+from jobwatch.session import checkpointed, exists
 
 
 class Mart:
@@ -112,23 +112,19 @@ class Mart:
         The additions are checkpointed before the append, because their plan
         reads the table being appended to.
         """
-        shared_dir(self.spark)
         stored = self.dimension().select(norm_id("job_id").alias("job_id"))
-        fresh = (additions.join(stored, "job_id", "left_anti")
-                 .select(*schemas.JOBS.fieldNames()).checkpoint(eager=True))
+        fresh = checkpointed(additions.join(stored, "job_id", "left_anti").select(*schemas.JOBS.fieldNames()))
         count = fresh.count()
         if count:
             fresh.write.mode("append").parquet(self.path("jobs"))
         return count
 
     def overwrite_dimension(self, dim: DataFrame) -> None:
-        shared_dir(self.spark)
-        staged = dim.select(*schemas.JOBS.fieldNames()).checkpoint(eager=True)
+        staged = checkpointed(dim.select(*schemas.JOBS.fieldNames()))
         staged.write.mode("overwrite").parquet(self.path("jobs"))
 
     def store_exclusions(self, excluded: DataFrame) -> None:
-        shared_dir(self.spark)
-        staged = excluded.select("job_id").checkpoint(eager=True)
+        staged = checkpointed(excluded.select("job_id"))
         staged.write.mode("overwrite").parquet(self.path("excluded_jobs"))
 
     def row_counts(self, tables: tuple[str, ...], snapshot_key: int) -> DataFrame:
