@@ -149,8 +149,9 @@ def series_estimates(active: DataFrame, history: DataFrame, ticks: list[tuple[in
         add_seconds(add_seconds("start_execution_date", spent), "average_remaining_duration"))
 
 
-def last_visible_step(active: DataFrame, history: DataFrame, ticks: list[tuple[int, object]]) -> DataFrame:
+def last_visible_step(active: DataFrame, history: DataFrame, ticks: list[tuple[int, object]],
+                      seen: SeriesHistory | None = None) -> DataFrame:
     """Per active row: the step of its run's latest-ending step row visible at its instant, any status."""
-    run_steps = SeriesHistory(history, active, ticks).current_run_steps()
+    run_steps = (seen or SeriesHistory(history, active, ticks)).current_run_steps()
     latest = F.max_by("step_id", F.struct("end_date", "instance_id"))
     return run_steps.groupBy("snapshot_key", "job_id").agg(latest.alias("last_executed_step_id"))

@@ -523,8 +523,8 @@ def run_duration_model(spark: SparkSession, source_dir: str, split: str = "2026-
 
 def _finished_series(tables: SchedulerTables, history: DataFrame, ticks, every_seconds: int) -> DataFrame:
     """Backfilled series rows at ``ticks`` for runs that have an outcome row, with their actual end."""
-    active = checkpointed(plans_series.backfill_active(tables, ticks, every_seconds, history))
-    seen = series_ops.SeriesHistory(history, active, ticks, materialize=True)
+    active, seen = plans_series.backfill_frames(tables, ticks, every_seconds, history)
+    active = checkpointed(active)
     rows = series_ops.series_estimates(active, history, ticks, seen)
     finished = runs.outcome_runs(tables.history).select(
         "job_id", F.col("run_start").alias("start_execution_date"), F.col("run_end").alias("actual_end"))

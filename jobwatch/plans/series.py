@@ -24,7 +24,7 @@ ACTIVITY_COLUMNS = [f.name for f in schemas.JOB_ACTIVITY.fields]
 
 
 def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks: list[tuple[int, object]],
-                 history: DataFrame | None = None) -> None:
+                 history: DataFrame | None = None, seen: series.SeriesHistory | None = None) -> None:
     """Compute and commit the snapshots of ``ticks`` from their ``active`` rows.
 
     ``active`` has ``snapshot_key``, ``as_of`` and the activity columns, one
@@ -42,7 +42,7 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
     mart.append_dimension(additions.drop("first_snapshot_key"))
     dim = dimension.conform_dim(mart.dimension())
     if ticks:
-        seen = series.SeriesHistory(history, active, ticks, materialize=True)
+        seen = seen or series.SeriesHistory(history, active, ticks, materialize=True)
         estimates = series.series_estimates(active, history, ticks, seen)
         keyed = estimates.join(dim.select("job_id", "job_key"), "job_id", "left")
         rows = keyed.withColumn("job_average_duration", F.lit(None).cast("long"))
@@ -152,6 +152,12 @@ def regular_ticks(first, count: int, every_seconds: int, first_key: int) -> list
 
 def backfill_active(tables: SchedulerTables, ticks: list[tuple[int, object]], every_seconds: int,
                     history: DataFrame | None = None) -> DataFrame:
+    """The active rows a capture at each tick would have seen (see ``backfill_frames``)."""
+    return backfill_frames(tables, ticks, every_seconds, history)[0]
+
+
+def backfill_frames(tables: SchedulerTables, ticks: list[tuple[int, object]], every_seconds: int,
+                    history: DataFrame | None = None) -> tuple[DataFrame, series.SeriesHistory]:
     """The active rows a capture at each tick would have seen, rebuilt from history and activity.
 
     A run is active at tick ``t`` when ``start <= t < end``: finished runs come
@@ -180,17 +186,20 @@ def backfill_active(tables: SchedulerTables, ticks: list[tuple[int, object]], ev
                .filter(F.col("_lo") <= F.col("_hi"))
                .select("job_id", F.col("start").alias("start_execution_date"),
                        F.explode(F.sequence("_lo", "_hi")).alias("_i")))
-    active = covered.select(
+    runs_at_ticks = checkpointed(covered.select(
         (F.col("_i") + first_key).cast("long").alias("snapshot_key"),
         F.timestamp_add("SECOND", F.col("_i") * every_seconds, first).alias("as_of"),
-        "job_id", "start_execution_date")
-    last = series.last_visible_step(active.withColumn("last_executed_step_id", F.lit(None).cast("int")),
-                                    history, ticks)
-    rows = active.join(last, ["snapshot_key", "job_id"], "left")
+        "job_id", "start_execution_date"))
+    # The history of these jobs, stamped and stored once, serves the last-step
+    # lookup here and every estimate and baseline built on the result.
+    seen = series.SeriesHistory(history, runs_at_ticks, ticks, materialize=True)
+    last = series.last_visible_step(runs_at_ticks, history, ticks, seen)
+    rows = runs_at_ticks.join(last, ["snapshot_key", "job_id"], "left")
     others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.JOB_ACTIVITY.fields
               if f.name not in ("job_id", "start_execution_date", "last_executed_step_id")]
-    return rows.select("snapshot_key", "as_of", "job_id", "start_execution_date", "last_executed_step_id",
-                       *others)
+    active = rows.select("snapshot_key", "as_of", "job_id", "start_execution_date", "last_executed_step_id",
+                         *others)
+    return active, seen
 
 
 def backfill_series(tables: SchedulerTables, mart: Mart, first, count: int = 60,
@@ -201,6 +210,6 @@ def backfill_series(tables: SchedulerTables, mart: Mart, first, count: int = 60,
     """
     ticks = regular_ticks(first, count, every_seconds, mart.highest_key() + 1)
     history = tables.typed_history
-    active = backfill_active(tables, ticks, every_seconds, history)
-    store_series(tables, mart, active, ticks, history)
+    active, seen = backfill_frames(tables, ticks, every_seconds, history)
+    store_series(tables, mart, active, ticks, history, seen)
     return ticks
