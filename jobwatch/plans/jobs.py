@@ -289,7 +289,8 @@ def job_run_reconstruction(spark: SparkSession, source_dir: str) -> DataFrame:
 def historical_overrun_runs(spark: SparkSession, source_dir: str, factor: float = 2.0,
                             min_prior: int = 5) -> DataFrame:
     """Succeeded runs far longer than the mean of the job's earlier succeeded runs."""
-    return runs.historical_overruns(SchedulerTables(spark, source_dir).history, factor, min_prior)
+    history = SchedulerTables(spark, source_dir).history_where((F.col("step_id") == 0) & (F.col("run_status") == 1))
+    return runs.historical_overruns(history, factor, min_prior)
 
 
 def job_concurrency_by_minute(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
@@ -311,12 +312,12 @@ def job_concurrency_by_minute(spark: SparkSession, source_dir: str, as_of=EXTRAC
 
 def job_failure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job: runs, successes, failures, cancellations, failure rate and last failure."""
-    return reliability.job_failure_summary(SchedulerTables(spark, source_dir).history)
+    return reliability.job_failure_summary(SchedulerTables(spark, source_dir).history_where(F.col("step_id") == 0))
 
 
 def daily_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job and day: count, mean and longest succeeded run."""
-    return reliability.daily_duration_trend(SchedulerTables(spark, source_dir).history)
+    return reliability.daily_duration_trend(SchedulerTables(spark, source_dir).history_where((F.col("step_id") == 0) & (F.col("run_status") == 1)))
 
 
 def baseline_trailing_window(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
@@ -324,13 +325,13 @@ def baseline_trailing_window(spark: SparkSession, source_dir: str, as_of=EXTRACT
     """Per running, monitored job: the recent run baseline beside the all-history one."""
     t = SchedulerTables(spark, source_dir)
     monitored = activity.monitored_jobs(t.activity, t.sessions, t.excluded)
-    return reliability.trailing_baseline(t.history, monitored, as_of, days)
+    return reliability.trailing_baseline(t.history_where((F.col("step_id") == 0) & (F.col("run_status") == 1)), monitored, as_of, days)
 
 
 def step_rename_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Step names in history that differ from the current step definitions."""
     t = SchedulerTables(spark, source_dir)
-    return reliability.step_rename_audit(t.history, t.steps)
+    return reliability.step_rename_audit(t.history_where(F.col("step_id") > 0), t.steps)
 
 
 def uncatalogued_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,17 +342,18 @@ def uncatalogued_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def step_failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job step: attempts, failures, retries and the latest failure with its error."""
-    return reliability.step_failure_hotspots(SchedulerTables(spark, source_dir).history)
+    return reliability.step_failure_hotspots(SchedulerTables(spark, source_dir).history_where(F.col("step_id") > 0))
 
 
 def job_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job: approximate median and tail succeeded run durations."""
-    return reliability.job_duration_percentiles(SchedulerTables(spark, source_dir).history)
+    return reliability.job_duration_percentiles(SchedulerTables(spark, source_dir).history_where((F.col("step_id") == 0) & (F.col("run_status") == 1)))
 
 
 def step_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job step: approximate median and tail succeeded step durations."""
-    return reliability.step_duration_percentiles(SchedulerTables(spark, source_dir).history)
+    return reliability.step_duration_percentiles(
+        SchedulerTables(spark, source_dir).history_where((F.col("step_id") > 0) & (F.col("run_status") == 1)))
 
 
 # Snapshot series ------------------------------------------------------------------
@@ -509,7 +511,7 @@ def history_stream_ingest(spark: SparkSession, source_dir: str, target: str | No
 # Learned predictors ------------------------------------------------------------------------
 
 def _succeeded_runs(tables: SchedulerTables) -> DataFrame:
-    return (runs.outcome_runs(tables.history).filter(F.col("run_status") == 1)
+    return (runs.outcome_runs(tables.history_where((F.col("step_id") == 0) & (F.col("run_status") == 1)))
             .select("run_instance_id", "job_id", "run_start", "duration"))
 
 

@@ -81,6 +81,15 @@ class SchedulerTables:
     def history(self) -> DataFrame:
         return clean_history(self.raw_history)
 
+    def history_where(self, condition) -> DataFrame:
+        """Clean history restricted by a condition on raw columns (``step_id``, ``run_status``, ...).
+
+        Repeated rows are exact copies, so the condition is applied before
+        they are removed: it reaches the Parquet scan, and only the selected
+        rows are shuffled to drop copies.
+        """
+        return distinct_instances(valid_history(self.raw_history.filter(condition)))
+
     @property
     def typed_history(self) -> DataFrame:
         """Valid rows, typed, repeats not yet removed: narrow it first, then ``distinct_instances``."""
