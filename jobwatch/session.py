@@ -44,13 +44,16 @@ def build_session(master: str | None = None, app_name: str = "jobwatch",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when that is unset (a local
-    run or a test) is a private folder created and registered.
+    It is read from ``spark.checkpoint.dir``. Only when that is unset in a
+    local session (a local run or a test) is a private folder created and
+    registered; a cluster session without the setting is refused.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="jobwatch-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
