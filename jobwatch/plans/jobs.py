@@ -271,7 +271,7 @@ def upcoming_runs(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
            .filter((F.col("next_scheduled_run_date") > now)
                    & (F.col("next_scheduled_run_date") <= add_seconds(now, horizon_seconds)))
            .withColumn("job_id", norm_id("job_id")))
-    runs = history.active_job_history(t.history, due)
+    runs = history.active_job_history(t.history_where((F.col("step_id") == 0) & (F.col("run_status") == 1)), due)
     base = history.job_baseline(runs).select("job_id", F.col("average_second").alias("average_duration"))
     names = dimension.catalog_ids(t.catalog).select("job_id", "name")
     rows = due.join(names, "job_id", "left").join(base, "job_id", "left")
