@@ -27,7 +27,7 @@ TOKENS_PER_BLOCK = 1 << 18
 TEXT_BYTES_PER_PARTITION = 48 << 20
 
 _SCHEMA = "part int, number int, first_doc long, frequencies binary, doc_ids array<long>, lengths array<int>, block binary"
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 700_000
 _workers: dict[str, WordEncoder] = {}
 
 

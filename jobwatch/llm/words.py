@@ -105,3 +105,34 @@ def batch_words(column: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_
         yield Words(row, text, starts, ends, sequence_hashes(values[text], starts, ends),
                     np.searchsorted(starts, local))
         row = stop
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A string column of the stretches ``data[start:end]``, which may overlap."""
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)).cast(pa.string())
+
+
+def single_spaced(column: pa.Array) -> pa.Array:
+    """Each text's words joined by one space; null texts become empty."""
+    parts = [pa.array([], pa.string())]
+    for words in batch_words(column):
+        data = np.append(words.data, np.uint8(32))
+        last = np.zeros(len(words.starts), bool)
+        last[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
+        keep = np.zeros(len(data) + 1, np.int8)
+        keep[words.starts] += 1
+        keep[words.ends] -= 1
+        keep = np.cumsum(keep[:-1]).astype(bool)
+        # A word's last byte is followed by a space in its place, or by the next text's word.
+        lengths = words.ends - words.starts + ~last
+        offsets = np.concatenate(([0], np.cumsum(lengths)))
+        out = np.full(offsets[-1], 32, np.uint8)
+        solid = np.ones(offsets[-1], bool)
+        solid[offsets[1:][~last] - 1] = False
+        out[solid] = data[keep]
+        parts.append(pa.LargeStringArray.from_buffers(
+            len(words.bounds) - 1, pa.py_buffer(offsets[words.bounds].astype(np.int64)), pa.py_buffer(out)).cast(pa.string()))
+    return pa.concat_arrays(parts)
