@@ -21,7 +21,7 @@ from jobwatch.llm.storage import extended
 DIMENSIONS = 1024
 ROWS_PER_LANGUAGE = 4000
 UNKNOWN = "und"
-REJECT_BELOW = 0.1
+REJECT_BELOW = 0.05
 
 _LETTERS = 40  # 0 for a gap, 1-26 for a-z, 27-39 shared by all other letters
 _GROUP = 64  # texts whose trigram counts are held together
