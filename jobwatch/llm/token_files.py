@@ -9,8 +9,10 @@ each of which serves all blocks of one stretch of documents.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +29,63 @@ TOKENS_PER_BLOCK = 1 << 18
 TEXT_BYTES_PER_PARTITION = 48 << 20
 
 _SCHEMA = "part int, number int, first_doc long, frequencies binary, doc_ids array<long>, lengths array<int>, block binary"
-_CACHED_WORDS = 700_000
+_CACHED_PIECES, _CACHED_STEMS = 300_000, 600_000
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 _workers: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
     """Token ids of whole texts, remembering the ids of each word.
 
-    The vocabulary never joins characters across white space, so a text's ids
-    are those of its space-separated pieces in a row. New pieces of a batch are
-    encoded together by the tokenizers library.
+    The vocabulary never joins characters across white space, nor a letter with
+    a punctuation mark, so a text's ids are those of its parts in a row. A new
+    piece of Latin letters with marks behind it needs only its lower-case
+    letters looked up or encoded, without the steps that conform a text; any
+    other new piece goes through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.whole, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.letters.normalizer = Sequence([])
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self.whole.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)  # pieces that end a word
+        self.closing[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of pieces not seen before."""
+        split = [(piece, m[1].lower(), m[2]) if (m := _LETTERS_AND_MARKS(piece)) else (piece, "", piece) for piece in new]
+        stems = list({stem for _, stem, _ in split if stem not in self.stems})
+        if stems:
+            coded = self.letters.encode_batch_fast([stems], is_pretokenized=True, add_special_tokens=False)[0]
+            ids = np.array(coded.ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            for stem, start, end in zip(stems, [0, *ends[:-1]], ends, strict=True):
+                self.stems[stem] = ids[start:end].tobytes()
+        rest = list({marks for _, _, marks in split if marks and marks not in self.known})
+        for marks, coded in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[marks] = array("I", coded.ids).tobytes()
+        for piece, stem, marks in split:
+            if stem:
+                self.known[piece] = self.stems[stem] + (self.known[marks] if marks else b"")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as native unsigned 32-bit integers; a null text has none."""
         pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = list({p for text in pieces for p in text if p not in self.known})
-        for piece, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", ids.ids).tobytes()
+        for cache, most in ((self.known, _CACHED_PIECES), (self.stems, _CACHED_STEMS)):
+            if len(cache) > most:
+                cache.clear()
+        self.known[""] = self.stems[""] = b""
+        new = set().union(*pieces).difference(self.known)
+        if new:
+            self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
 
 
@@ -123,12 +155,15 @@ def write_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str
     return stored(ordered.mapInArrow(encode, _SCHEMA), "token-files")
 
 
-def read_tokens(blocks: DataFrame) -> DataFrame:
-    """Decode stored blocks: one row for each document with ``doc_id``, ``start`` and ``ids``.
+def read_tokens(blocks: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Decode stored blocks: one row for each document.
 
-    ``start`` counts the ids of all documents before it. Blocks decode in
+    Columns: ``doc_id``; ``start``, the number of ids of all documents before
+    it; ``n_tokens``; ``ids_crc32``, the checksum of its ids as little-endian
+    unsigned 32-bit integers; and ``ids`` unless left out. Blocks decode in
     parallel, each with its stretch's frequency table.
     """
+    names = ["doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids]
     tables = blocks.where("block is null").select("part", "number", "frequencies")
     coded = blocks.where("block is not null").drop("frequencies")
     inside = Window.partitionBy("part").orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
@@ -149,30 +184,21 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
                 if table not in coders:
                     coders = {table: Coder(FrequencyTable.from_bytes(table))}
                 tokens = coders[table].decode(block.as_py())
-                ends = np.cumsum(lengths.values.to_numpy())
-                ids = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(tokens.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [docs.values, pa.array(offset.as_py() + ends - lengths.values.to_numpy()), ids], ["doc_id", "start", "ids"])
+                sizes = lengths.values.to_numpy().astype(np.int64)
+                ends = np.cumsum(sizes)
+                data = tokens.astype("<u4").tobytes()
+                sums = [crc32(data[4 * (end - size):4 * end]) for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+                columns = [docs.values, pa.array(offset.as_py() + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(tokens.astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return (coded.join(offsets, ["part", "first_doc"]).join(tables, ["part", "number"])
             .select("frequencies", "doc_ids", "lengths", "block", "offset")
-            .mapInArrow(decode, "doc_id long, start long, ids array<int>"))
+            .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids))
 
 
 def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's ids to token files, read them back, and digest each document's ids."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    read = read_tokens(write_tokens(docs, vocabulary_path(tokenizer_dir)))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from zlib import crc32
-
-        for batch in batches:
-            ids = batch.column("ids")
-            sums = [crc32(ids[i].values.to_numpy().astype("<u4").tobytes()) for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"),
-                 pa.array([len(ids[i]) for i in range(len(batch))], pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_tokens(write_tokens(docs, vocabulary_path(tokenizer_dir)), with_ids=False)
