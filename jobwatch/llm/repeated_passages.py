@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, text: str = "text", key
     """
     docs = docs.drop("n_words", "n_removed")
     repeats = repeated_windows(docs, width, text, key).withColumnRenamed("id", "_repeats_of")
-    joined = docs.join(repeats, F.col(key).cast("long") == F.col("_repeats_of"), "left").drop("_repeats_of")
+    joined = docs.join(repeats.hint("merge"), F.col(key).cast("long") == F.col("_repeats_of"), "left").drop("_repeats_of")
     names, place = docs.columns, docs.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from jobwatch.llm.words import batch_words, mix, sequence_hashes
 
 COUNT_BITS = 17
 PARTS = 8
+MARK_BITS = 22
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -89,7 +90,8 @@ def _possible(percent: int) -> Column:
     common = F.ceil(percent * (size_x + size_y) / (100 + percent) - 1e-9)
     apart = F.lit(0)
     for part in range(PARTS):
-        gap = (F.shiftright("x.parts", 8 * part) - F.shiftright("y.parts", 8 * part)).bitwiseAND(255)
+        in_x, in_y = (F.shiftright(f"{side}.parts", 8 * part).bitwiseAND(255) for side in "xy")
+        gap = (in_x - in_y).bitwiseAND(255)
         apart = apart + F.least(gap, 256 - gap)
     return ((percent * F.greatest(size_x, size_y) <= 100 * F.least(size_x, size_y))
             & (F.least(size_x - F.col("x.place"), size_y - F.col("y.place")) >= common)
@@ -97,10 +99,21 @@ def _possible(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose texts have the similarity, each compared once."""
+    """The pairs whose texts have the similarity, each compared once.
+
+    Most texts are in no pair. A bit table of fixed size, by the last bits of
+    the ids, keeps nearly all of those out of the exchange of texts.
+    """
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.join(involved, "id", "left_semi"), "paired-texts")
+    marks = np.zeros(1 << MARK_BITS, bool)
+    marks[involved.select(F.col("id").bitwiseAND(len(marks) - 1).alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marks[batch.column("id").to_numpy() & (len(marks) - 1)]))
+
+    texts = stored(docs.mapInArrow(marked, docs.schema).join(involved, "id", "left_semi"), "paired-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,9 +142,10 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stored(_sketches(docs, width, percent), "sketches")
     equal = ["first", "second", "size"]
-    sets = sketches.where("size > 0").groupBy(*equal).agg(F.min("id").alias("id"))
-    grams = (sketches.drop("first", "second").join(sets.select("id"), "id", "left_semi")
-             .select("id", "size", "parts", F.posexplode("prefix").alias("place", "gram")))
+    sets = (sketches.where("size > 0").groupBy(*equal)
+            .agg(F.min("id").alias("id"), F.min_by(F.struct("parts", "prefix"), "id").alias("own")))
+    # Dealt once by n-gram: counting and joining then need no further exchange.
+    grams = (sets.select("id", "size", "own.parts", F.posexplode("own.prefix").alias("place", "gram")).repartition("gram"))
     frequent = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("centre")).where("n > 1")
     shared = stored(grams.join(frequent.drop("n"), "gram"), "shared-ngrams")
 

@@ -21,7 +21,7 @@ from jobwatch.llm.storage import extended
 
 LENGTH = 5
 SLOT_BITS = 22
-ROWS_PER_LABEL = 4000
+ROWS_PER_LABEL = 2000
 MIN_TEXTS = 4
 KEPT_NGRAMS = 60_000
 THRESHOLD = 0.7
@@ -114,8 +114,8 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     labels = sample["label"].to_numpy().astype(float)
     sets = [np.frombuffer(s, np.int32) for s in sample["slots"].to_pylist()]
     column, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
-    toxic = np.bincount(column, labels[owner], 1 << SLOT_BITS)
-    clean = np.bincount(column, 1 - labels[owner], 1 << SLOT_BITS)
+    toxic = np.bincount(column[(labels > 0)[owner]], minlength=1 << SLOT_BITS)
+    clean = np.bincount(column[(labels == 0)[owner]], minlength=1 << SLOT_BITS)
     ratios = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
     strength = np.abs(ratios) * np.sqrt(toxic + clean) * (toxic + clean >= MIN_TEXTS)
     kept = np.sort(np.argpartition(-strength, KEPT_NGRAMS)[:KEPT_NGRAMS])
