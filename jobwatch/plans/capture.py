@@ -144,8 +144,8 @@ class CaptureFrames:
 
 
 def _keyed(df: DataFrame, dim: DataFrame) -> DataFrame:
-    """Attach stored job keys; rows of jobs with no key are not copied (their key is required)."""
-    return df.join(dim.select("job_id", "job_key"), "job_id")
+    """Attach stored job keys; a job that the dimension lacks keeps its rows, with a NULL key."""
+    return df.join(dim.select("job_id", "job_key"), "job_id", "left")
 
 
 def capture_snapshot(tables: SchedulerTables, mart: Mart, as_of=EXTRACT_AS_OF,
@@ -185,14 +185,14 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
     steps = frames._stamp(history.active_step_history(succeeded, frames.monitored))
     runs = frames._stamp(history.active_job_history(succeeded, frames.monitored))
     if copy_history:
-        mart.write_facts("active_step_history", _keyed(steps, stored_dim))
-        mart.write_facts("active_job_history", _keyed(runs, stored_dim))
+        mart.write_facts("active_step_history", _keyed(steps, stored_dim), [key])
+        mart.write_facts("active_job_history", _keyed(runs, stored_dim), [key])
     step_base = history.step_baseline(steps, ["snapshot_key", "job_id"])
     job_base = history.job_baseline(runs, ["snapshot_key", "job_id"])
     mart.write_facts("step_baseline", _keyed(step_base, stored_dim).withColumn(
-        "total_duration", F.col("total_second")).withColumn("average_duration", F.col("average_second")))
+        "total_duration", F.col("total_second")).withColumn("average_duration", F.col("average_second")), [key])
     mart.write_facts("job_baseline", _keyed(job_base, stored_dim).withColumn(
-        "total_duration", F.col("total_second")).withColumn("average_duration", F.col("average_second")))
+        "total_duration", F.col("total_second")).withColumn("average_duration", F.col("average_second")), [key])
     completed = forecast.completed_steps(frames.active, steps)
     remaining = forecast.remaining_duration(frames.active, step_base)
     estimate = forecast.completion_estimate(frames.active, completed, remaining)
@@ -201,7 +201,7 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
         F.col("completed_second").alias("steps_completed_duration"),
         F.col("remaining_second").alias("average_remaining_duration"),
         F.col("estimate_second").alias("estimated_completion_date"))
-    mart.write_facts("active_jobs", active_rows)
+    mart.write_facts("active_jobs", active_rows, [key])
 
 
 def capture_snapshot_basic(tables: SchedulerTables, mart: Mart, as_of=EXTRACT_AS_OF) -> int:

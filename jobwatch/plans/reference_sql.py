@@ -531,10 +531,10 @@ FROM running r LEFT JOIN job_catalog c ON lower(c.job_id) = r.job_id
 
 SNAPSHOT_APPEND_SQL = _with("""
 SELECT 'active_jobs' AS table_name, 1::BIGINT AS snapshot_key, count(*)::BIGINT AS row_count FROM act
-UNION ALL SELECT 'active_step_history', 1, count(*) FROM sh WHERE job_id IN (SELECT job_id FROM dimall)
-UNION ALL SELECT 'active_job_history', 1, count(*) FROM jh WHERE job_id IN (SELECT job_id FROM dimall)
-UNION ALL SELECT 'job_baseline', 1, count(*) FROM jb WHERE job_id IN (SELECT job_id FROM dimall)
-UNION ALL SELECT 'step_baseline', 1, count(*) FROM sb WHERE job_id IN (SELECT job_id FROM dimall)
+UNION ALL SELECT 'active_step_history', 1, count(*) FROM sh
+UNION ALL SELECT 'active_job_history', 1, count(*) FROM jh
+UNION ALL SELECT 'job_baseline', 1, count(*) FROM jb
+UNION ALL SELECT 'step_baseline', 1, count(*) FROM sb
 """)
 
 CONSTRAINT_AUDIT_SQL = _with("""

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
-from jobwatch.functions import norm_id, ts_lit, whole_seconds
+from jobwatch.functions import ts_lit, whole_seconds
 from jobwatch.operators import activity, dimension, series
 from jobwatch.operators.runs import outcome_runs
 from jobwatch.session import checkpointed
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables, distinct_instances
+from jobwatch.streaming.deliveries import DeliveryLog, table_files
 
 ACTIVITY_COLUMNS = [f.name for f in schemas.JOB_ACTIVITY.fields]
 
@@ -46,10 +47,11 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
         estimates = series.series_estimates(active, history, ticks, seen)
         keyed = estimates.join(dim.select("job_id", "job_key"), "job_id", "left")
         rows = keyed.withColumn("job_average_duration", F.lit(None).cast("long"))
-        mart.write_facts("active_jobs", rows)
+        keys = [k for k, _ in ticks]
+        mart.write_facts("active_jobs", rows, keys)
         with_keys = dim.select("job_id", "job_key")
-        mart.write_facts("step_baseline", seen.step_baseline().join(with_keys, "job_id"))
-        mart.write_facts("job_baseline", seen.job_baseline().join(with_keys, "job_id"))
+        mart.write_facts("step_baseline", seen.step_baseline().join(with_keys, "job_id", "left"), keys)
+        mart.write_facts("job_baseline", seen.job_baseline().join(with_keys, "job_id", "left"), keys)
     headers = spark.createDataFrame(
         [(int(k), _as_datetime(t)) for k, t in ticks], schemas.SNAPSHOTS) if ticks else None
     if headers is not None:
@@ -64,67 +66,33 @@ def _as_datetime(value) -> _dt.datetime:
 
 # Poll-driven capture -------------------------------------------------------------------
 
-def accept_deliveries(deliveries: list[tuple], last_accepted, first_key: int) -> list[tuple]:
-    """Decide, in arrival order, which deliveries become snapshots.
-
-    ``deliveries`` holds ``(captured_at, received_at)`` pairs. One whose
-    ``captured_at`` is not later than the last accepted one (a late or a
-    repeated delivery) is skipped. Returns ``(captured_at, received_at,
-    snapshot_key or None)`` in arrival order.
-    """
-    out = []
-    key = first_key
-    for captured, received in sorted(deliveries, key=lambda d: (d[1], d[0])):
-        if last_accepted is None or captured > last_accepted:
-            out.append((captured, received, key))
-            last_accepted = captured
-            key += 1
-        else:
-            out.append((captured, received, None))
-    return out
-
-
 def capture_poll_batch(tables: SchedulerTables, mart: Mart, polls: DataFrame) -> list[tuple]:
-    """Capture every accepted delivery in one micro-batch of polls; returns the delivery decisions.
+    """Store a snapshot for every accepted delivery in one micro-batch of polls; returns those stored.
 
-    The decision list (one entry per delivery) is logged in the mart's
-    ``poll_deliveries`` table with the skipped ones, so skips can be counted.
-    A replayed batch finds its deliveries no later than the last committed
-    header and adds nothing.
+    The mart's ``poll_deliveries`` table has each delivery once, with the
+    skipped ones. Rows of a delivery that arrive later rebuild its snapshot
+    under its key, and a replayed batch stores the same snapshots again.
     """
-    spark = mart.spark
-    deliveries = [(r[0], r[1]) for r in polls.select("captured_at", "received_at").distinct().collect()]
-    decisions = accept_deliveries(deliveries, mart.last_capture_time(), mart.highest_key() + 1)
-    accepted = [(c, r, k) for c, r, k in decisions if k is not None]
-    log = spark.createDataFrame(
-        [(c, r, k, k is not None) for c, r, k in decisions],
-        "captured_at timestamp_ntz, received_at timestamp_ntz, snapshot_key bigint, accepted boolean")
-    log.write.mode("append").parquet(mart.path("poll_deliveries"))
-    if not accepted:
-        return decisions
-    chosen = spark.createDataFrame(accepted, "captured_at timestamp_ntz, received_at timestamp_ntz, snapshot_key bigint")
-    rows = (polls.join(F.broadcast(chosen), ["captured_at", "received_at"])
-            .withColumn("job_id", norm_id("job_id"))
-            .filter(activity.is_running(polls))
-            .dropDuplicates(["snapshot_key", "job_id"]))
-    monitored = activity.exclude_jobs(rows, tables.excluded)
+    log = DeliveryLog(mart.spark, mart.path("poll_deliveries"), mart.path("polled_rows"))
+    due = log.receive(polls, mart.last_capture_time(), mart.highest_key())
+    if not due:
+        return due
+    rows = log.rows(due).withColumnRenamed("seq", "snapshot_key")
+    monitored = activity.exclude_jobs(rows.filter(activity.is_running(rows)), tables.excluded)
     active = monitored.select("snapshot_key", F.col("captured_at").alias("as_of"), *ACTIVITY_COLUMNS)
-    store_series(tables, mart, active, [(k, c) for c, _, k in accepted])
-    return decisions
+    store_series(tables, mart, active, [(k, c) for c, _, k in due])
+    return due
 
 
 def start_snapshot_stream(tables: SchedulerTables, mart: Mart, polls_dir: str, checkpoint: str,
-                          polls_glob: str = "activity_polls*.parquet", available_now: bool = False,
-                          every: str = "1 minute"):
-    """Run the capture once per polled activity extract as files arrive in ``polls_dir``.
+                          available_now: bool = False, every: str = "1 minute"):
+    """Run the capture for every polled activity extract as files arrive in ``polls_dir``.
 
     Each poll file is read with the poll schema. The checkpoint records which
     files were processed and the mart records which deliveries were
-    committed, so a restart resumes without losing or repeating a snapshot.
+    accepted, so a restart resumes without losing or repeating a snapshot.
     """
-    spark = mart.spark
-    stream = (spark.readStream.schema(schemas.ACTIVITY_POLLS).option("pathGlobFilter", polls_glob)
-              .option("maxFilesPerTrigger", 1).parquet(polls_dir))
+    stream = mart.spark.readStream.schema(schemas.ACTIVITY_POLLS).parquet(table_files(polls_dir, "activity_polls"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         capture_poll_batch(tables, mart, batch)

@@ -88,11 +88,11 @@ ACTIVE_JOB_HISTORY = struct(
     ("start_date", TS), ("duration", L), ("end_date", TS))
 
 JOB_BASELINE = struct(
-    ("snapshot_key", L), ("job_key", L), ("job_execution_count", L), ("total_duration", L),
+    ("snapshot_key", L), ("job_key", L), ("job_id", S), ("job_execution_count", L), ("total_duration", L),
     ("average_duration", L))
 
 STEP_BASELINE = struct(
-    ("snapshot_key", L), ("job_key", L), ("job_step_id", I), ("job_execution_count", L),
+    ("snapshot_key", L), ("job_key", L), ("job_id", S), ("job_step_id", I), ("job_execution_count", L),
     ("total_duration", L), ("average_duration", L))
 
 LONG_RUNNING_ALERTS = struct(

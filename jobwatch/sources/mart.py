@@ -79,12 +79,21 @@ class Mart:
 
     # Writes -----------------------------------------------------------------
 
-    def write_facts(self, table: str, df: DataFrame) -> None:
-        """Store rows of one fact table, replacing only the snapshot keys present in ``df``."""
+    def write_facts(self, table: str, df: DataFrame, keys: list[int] | None = None) -> None:
+        """Store rows of one fact table, replacing those of the snapshots ``keys`` and of all keys in ``df``.
+
+        The rows of a listed key that has none in ``df`` are replaced with an
+        empty file, so a retry leaves nothing of the attempt before it.
+        """
         schema = schemas.MART_SCHEMAS[table]
         (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_key").parquet(self.path(table)))
+        stale = [k for k in keys or [] if exists(self.spark, f"{self.path(table)}/snapshot_key={k}")]
+        if stale:
+            filled = {r[0] for r in df.select("snapshot_key").distinct().collect()}
+            for key in set(stale) - filled:
+                self._empty(table).drop("snapshot_key").write.mode("overwrite").parquet(f"{self.path(table)}/snapshot_key={key}")
 
     def write_headers(self, headers: DataFrame) -> None:
         """Commit snapshots: ``headers`` has ``snapshot_key`` and ``created_date``."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobwatch import schemas
 from jobwatch.session import exists
 from jobwatch.sources.tables import distinct_instances, quarantined_history, valid_history
+from jobwatch.streaming.deliveries import table_files
 
 CLEAN_COLUMNS = ["instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration",
                  "end_date"]
@@ -41,11 +42,9 @@ def ingest_history_batch(batch: DataFrame, target: str) -> None:
 
 
 def start_history_stream(spark: SparkSession, history_dir: str, target: str, checkpoint: str,
-                         history_glob: str = "job_history*.parquet", available_now: bool = False,
-                         every: str = "1 minute"):
-    """Ingest history files as they arrive in ``history_dir``, in file order."""
-    stream = (spark.readStream.schema(schemas.JOB_HISTORY).option("pathGlobFilter", history_glob)
-              .option("maxFilesPerTrigger", 1).parquet(history_dir))
+                         available_now: bool = False, every: str = "1 minute"):
+    """Ingest history files as they arrive in ``history_dir``."""
+    stream = spark.readStream.schema(schemas.JOB_HISTORY).parquet(table_files(history_dir, "job_history"))
     writer = (stream.writeStream.foreachBatch(lambda df, _: ingest_history_batch(df, target))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

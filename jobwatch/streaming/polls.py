@@ -1,11 +1,9 @@
 """Streams over the poll feed: running counts, overrun alerts and job state changes.
 
-The feed is a folder of poll files read with the poll schema. A delivery is
-the rows sharing ``(captured_at, received_at)``; deliveries are taken in
-arrival order and one whose ``captured_at`` is not later than the last
-accepted one is skipped. Which deliveries were accepted, and the sequence
-number of each, is kept in ``<sink>/deliveries``: it is the stream's state,
-committed with the output, so a replayed or restarted batch resumes from it.
+The feed is a folder of poll files read with the poll schema. Its deliveries
+are received by ``deliveries.DeliveryLog``, which numbers the accepted ones. All
+output is stored by that number, so the output of a delivery whose rows arrive
+in parts, or again after a restart, is replaced and never doubled.
 """
 
 from __future__ import annotations
@@ -14,67 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
-from jobwatch.functions import norm_id, seconds_between
+from jobwatch.functions import seconds_between
 from jobwatch.operators import activity, series
-from jobwatch.plans.series import accept_deliveries
-from jobwatch.session import exists
 from jobwatch.sources.tables import SchedulerTables
+from jobwatch.streaming.deliveries import DeliveryLog, read_or_empty, table_files
 
-DELIVERY_SCHEMA = "captured_at timestamp_ntz, received_at timestamp_ntz, seq bigint, accepted boolean"
+def poll_stream(spark: SparkSession, polls_dir: str) -> DataFrame:
+    return spark.readStream.schema(schemas.ACTIVITY_POLLS).parquet(table_files(polls_dir, "activity_polls"))
 
 
-def poll_stream(spark: SparkSession, polls_dir: str, polls_glob: str = "activity_polls*.parquet") -> DataFrame:
-    return (spark.readStream.schema(schemas.ACTIVITY_POLLS).option("pathGlobFilter", polls_glob)
-            .option("maxFilesPerTrigger", 1).parquet(polls_dir))
+def _delivery_log(spark: SparkSession, sink: str) -> DeliveryLog:
+    return DeliveryLog(spark, f"{sink}/deliveries", f"{sink}/polled_rows")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def write_by_seq(df: DataFrame, path: str, numbers: list[int]) -> None:
+    """Replace the output of the deliveries ``numbers`` with the rows of ``df``, leaving the others.
 
-
-def accepted_rows(batch: DataFrame, sink: str) -> tuple[DataFrame, list[tuple], callable]:
-    """The batch's rows of accepted deliveries with their sequence number ``seq``.
-
-    Returns the rows, the accepted ``(captured_at, received_at, seq)`` list and
-    a ``commit`` function that logs the decisions; call it after the outputs
-    are written. A batch replayed before its commit decides the same way and
-    rewrites the same ``seq`` partitions; after its commit it finds its
-    deliveries logged and adds nothing.
+    Only partitions that get rows are replaced, so each number also gets a row
+    of nulls, which ``read_output`` leaves out.
     """
-    spark = batch.sparkSession
-    log_path = f"{sink}/deliveries"
-    log = _read_or_empty(spark, log_path, DELIVERY_SCHEMA)
-    state = log.filter("accepted").agg(F.max("captured_at"), F.max("seq")).first()
-    last_captured, last_seq = (state[0], state[1]) if state else (None, None)
-    logged = {(r[0], r[1]) for r in log.select("captured_at", "received_at").collect()}
-    deliveries = [(r[0], r[1]) for r in batch.select("captured_at", "received_at").distinct().collect()
-                  if (r[0], r[1]) not in logged]
-    decisions = accept_deliveries(deliveries, last_captured, (last_seq or 0) + 1)
-
-    def commit() -> None:
-        if decisions:
-            spark.createDataFrame([(c, r, k, k is not None) for c, r, k in decisions], DELIVERY_SCHEMA) \
-                .write.mode("append").parquet(log_path)
-
-    accepted = [(c, r, k) for c, r, k in decisions if k is not None]
-    chosen = spark.createDataFrame(accepted, "captured_at timestamp_ntz, received_at timestamp_ntz, seq bigint")
-    rows = (batch.join(F.broadcast(chosen), ["captured_at", "received_at"])
-            .withColumn("job_id", norm_id("job_id"))
-            .dropDuplicates(["seq", "job_id"]))
-    return rows, accepted, commit
-
-
-def write_by_seq(df: DataFrame, path: str) -> None:
-    """Replace the ``seq=`` partitions present in ``df``, leaving the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    marks = df.sparkSession.createDataFrame([(n,) for n in numbers], "seq bigint")
+    (df.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("seq").parquet(path))
 
 
+def _output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    df = read_or_empty(spark, path, f"{schema}, seq bigint")
+    return df.dropna("all", subset=[c for c in df.columns if c != "seq"])
+
+
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stream's stored output without its partition column."""
-    return _read_or_empty(spark, path, f"{schema}, seq bigint").drop("seq")
+    return _output(spark, path, schema).drop("seq")
 
 
 def _run(stream: DataFrame, process, checkpoint: str, available_now: bool, every: str):
@@ -89,10 +58,11 @@ def start_running_counts(spark: SparkSession, polls_dir: str, excluded: DataFram
                          checkpoint: str, available_now: bool = False, every: str = "1 minute"):
     """Per accepted delivery: monitored running jobs and the longest elapsed time, appended to ``<sink>/counts``."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, accepted, commit = accepted_rows(batch, sink)
+        log = _delivery_log(batch.sparkSession, sink)
+        accepted = log.receive(batch)
         if not accepted:
-            commit()
             return
+        rows = log.rows(accepted)
         heads = batch.sparkSession.createDataFrame([(c, k) for c, _, k in accepted],
                                                    "captured_at timestamp_ntz, seq bigint")
         running = activity.exclude_jobs(rows.filter(activity.is_running(rows)), excluded)
@@ -102,8 +72,7 @@ def start_running_counts(spark: SparkSession, polls_dir: str, excluded: DataFram
         out = heads.join(per, "seq", "left").select(
             "captured_at", F.coalesce("running_jobs", F.lit(0)).cast("long").alias("running_jobs"),
             F.col("longest_duration").cast("long").alias("longest_duration"), "seq")
-        write_by_seq(out, f"{sink}/counts")
-        commit()
+        write_by_seq(out, f"{sink}/counts", [k for _, _, k in accepted])
 
     return _run(poll_stream(spark, polls_dir), process, checkpoint, available_now, every)
 
@@ -125,10 +94,12 @@ def start_long_running_alerts(spark: SparkSession, polls_dir: str, tables: Sched
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows, accepted, commit = accepted_rows(batch, sink)
-        if not accepted:
-            commit()
+        log = _delivery_log(batch.sparkSession, sink)
+        due = log.receive(batch)
+        if not due:
             return
+        accepted = log.numbered(due[0][2])  # a run's first alert can move to an earlier delivery
+        rows = log.rows(accepted)
         running = activity.exclude_jobs(rows.filter(activity.is_running(rows)), tables.excluded)
         active = running.select(F.col("seq").alias("snapshot_key"), F.col("captured_at").alias("as_of"),
                                 "job_id", "start_execution_date", "last_executed_step_id")
@@ -148,21 +119,18 @@ def start_long_running_alerts(spark: SparkSession, polls_dir: str, tables: Sched
                               F.col("_f.seq").alias("seq"))
         first_seq = accepted[0][2]
         open_runs = running.select("job_id", "start_execution_date").distinct()
-        sent = (_read_or_empty(batch.sparkSession, f"{sink}/alerts", f"{ALERT_SCHEMA}, seq bigint")
+        sent = (_output(batch.sparkSession, f"{sink}/alerts", ALERT_SCHEMA)
                 .filter(F.col("seq") < first_seq)
                 .join(open_runs, ["job_id", "start_execution_date"], "left_semi")
                 .select("job_id", "start_execution_date"))
         fresh = alerts.join(sent, ["job_id", "start_execution_date"], "left_anti")
-        write_by_seq(fresh, f"{sink}/alerts")
-        commit()
+        write_by_seq(fresh, f"{sink}/alerts", [k for _, _, k in accepted])
 
     return _run(poll_stream(spark, polls_dir), process, checkpoint, available_now, every)
 
 
 # State changes --------------------------------------------------------------------------
 
-STATE_SCHEMA = ("seq bigint, job_id string, start_execution_date timestamp_ntz, "
-                "last_executed_step_id int, stop_execution_date timestamp_ntz")
 EVENT_SCHEMA = ("job_id string, captured_at timestamp_ntz, event string, start_execution_date timestamp_ntz, "
                 "last_executed_step_id int")
 
@@ -197,27 +165,23 @@ def start_state_changes(spark: SparkSession, polls_dir: str, sink: str, checkpoi
                         available_now: bool = False, every: str = "1 minute"):
     """Turn accepted deliveries into started / step / stopped events, appended to ``<sink>/events``.
 
-    The last accepted delivery's rows of each batch are the state carried to
-    the next one (``<sink>/last_rows``, one ``seq`` partition per batch, of
-    which only the one before the batch is read).
+    A delivery's events come from its landed rows and those of the delivery
+    before it. When rows are added to a delivery, its own events and those of
+    the next one are made anew.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        rows, accepted, commit = accepted_rows(batch, sink)
-        if not accepted:
-            commit()
+        log = _delivery_log(batch.sparkSession, sink)
+        due = log.receive(batch)
+        if not due:
             return
-        state = rows.select("seq", "job_id", "captured_at", "start_execution_date", "last_executed_step_id",
-                            "stop_execution_date")
-        first_seq, last_seq = accepted[0][2], accepted[-1][2]
-        carried = (_read_or_empty(spark_, f"{sink}/last_rows", STATE_SCHEMA)
-                   .filter(F.col("seq") == first_seq - 1))
-        previous = carried.unionByName(state.drop("captured_at"))
-        events = state_changes(state, previous, 1 if first_seq == 1 else None)
+        numbers = {n for _, _, k in due for n in (k, k + 1)}
+        around = log.numbered(due[0][2] - 1, due[-1][2] + 1)
+        numbers &= {k for _, _, k in around}
+        state = log.rows(around).select("seq", "job_id", "captured_at", "start_execution_date", "last_executed_step_id",
+                                        "stop_execution_date")
+        events = state_changes(state.where(F.col("seq").isin(numbers)), state.drop("captured_at"), 1 if 1 in numbers else None)
         write_by_seq(events.join(state.select("seq", "job_id", "captured_at"), ["job_id", "captured_at"]),
-                     f"{sink}/events")
-        write_by_seq(state.filter(F.col("seq") == last_seq).drop("captured_at"), f"{sink}/last_rows")
-        commit()
+                     f"{sink}/events", sorted(numbers))
 
     return _run(poll_stream(spark, polls_dir), process, checkpoint, available_now, every)

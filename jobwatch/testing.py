@@ -6,6 +6,7 @@ import datetime as _dt
 import glob
 import math
 import os
+from collections import Counter
 
 
 def duckdb_result(sql: str, table_dir: str):
@@ -52,9 +53,9 @@ def compare(df, sql: str, table_dir: str) -> list[str]:
     wanted = normalise(expected)
     if len(actual) != len(wanted):
         problems.append(f"row count: spark {len(actual)} sql {len(wanted)}")
-    have, want = set(actual), set(wanted)
-    missing = [r for r in wanted if r not in have][:3]
-    extra = [r for r in actual if r not in want][:3]
+    have, want = Counter(actual), Counter(wanted)
+    missing = list((want - have).elements())[:3]
+    extra = list((have - want).elements())[:3]
     if missing or extra:
         problems.append(f"sql-only rows {missing}; spark-only rows {extra}")
     return problems

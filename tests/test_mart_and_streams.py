@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
-from jobwatch.plans import mart_jobs
-from jobwatch.plans.series import accept_deliveries, capture_poll_batch
+from jobwatch.plans import jobs, mart_jobs
+from jobwatch.plans.series import capture_poll_batch
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables
 from jobwatch.streaming import history as stream_history
 from jobwatch.streaming import polls
+from jobwatch.streaming.deliveries import accept_deliveries
 
 
 def t(m, s=0, ms=0):
@@ -78,7 +79,7 @@ def test_replayed_poll_batch_adds_nothing(spark, extract):
     assert first == again == [(1, 60), (2, 120)]
     assert mart.read("snapshots").count() == 2
     skipped = spark.read.parquet(mart.path("poll_deliveries")).filter(~F.col("accepted")).count()
-    assert skipped == 1 + 3
+    assert skipped == 1
 
 
 def test_snapshot_stream_restarts_without_loss_or_repeat(spark, extract):
@@ -127,3 +128,35 @@ def test_state_changes_compare_with_previous_delivery(spark):
     events = polls.state_changes(rows, rows.drop("captured_at"), 1)
     got = sorted((r["job_id"], r["captured_at"].minute, r["event"]) for r in events.collect())
     assert got == [("a", 2, "step"), ("a", 3, "stopped"), ("b", 3, "started")]
+
+
+@pytest.mark.parametrize("job", [jobs.snapshot_stream_capture, jobs.poll_running_counts_stream, jobs.long_running_alert_stream,
+                                 jobs.job_state_change_stream, jobs.history_stream_ingest])
+def test_streams_lose_nothing_when_tables_span_files(spark, data_root, tmp_path, job):
+    """One file, a folder of part files, and deliveries whose second half arrives in a later run give equal results."""
+    source = os.path.join(data_root, "sf0.001")
+    # Surrogate keys follow the order in which jobs were first seen, so they are left out.
+    rows_of = lambda df: sorted(map(str, df.drop("job_key").collect()))
+    whole = rows_of(job(spark, source))
+    split = tmp_path / "split"
+    split.mkdir()
+    fed = "job_history" if job is jobs.history_stream_ingest else "activity_polls"
+    for name in os.listdir(source):
+        if name != f"{fed}.parquet":
+            os.symlink(os.path.join(source, name), split / name)
+    rows = spark.read.parquet(os.path.join(source, f"{fed}.parquet"))
+    half = F.crc32(F.concat("job_id", F.lit("half"))) % 2
+    rows.where(half == 0).repartition(2).write.parquet(str(split / f"{fed}.parquet"))
+    job(spark, str(split), str(tmp_path / "sink"))
+    rows.where(half == 1).repartition(2).write.parquet(str(split / f"{fed}_later.parquet"))
+    assert whole and rows_of(job(spark, str(split), str(tmp_path / "sink"))) == whole
+
+
+def test_retry_with_nothing_running_leaves_no_rows(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path / "mart"))
+    first = spark.createDataFrame([(1, 5, "a"), (2, 6, "b")], "snapshot_key bigint, job_key bigint, job_id string")
+    for column in ("job_execution_count", "total_duration", "average_duration"):
+        first = first.withColumn(column, F.lit(1))
+    mart.write_facts("job_baseline", first, [1, 2])
+    mart.write_facts("job_baseline", first.limit(0), [2])
+    assert [r.snapshot_key for r in mart.raw("job_baseline").collect()] == [1]
