@@ -177,10 +177,11 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
     Each table's ``snapshot_key=key`` partition is replaced, so calling this
     again for the same key leaves the same rows.
     """
-    frames = CaptureFrames(tables, as_of, dim=mart.dimension(), snapshot_key=key)
+    excluded = mart.exclusions(tables.excluded)
+    frames = CaptureFrames(tables, as_of, dim=mart.dimension(), snapshot_key=key, excluded=excluded)
     mart.append_dimension(frames.dim_additions)
     stored_dim = dimension.conform_dim(mart.dimension())
-    frames = CaptureFrames(tables, as_of, dim=stored_dim, snapshot_key=key)
+    frames = CaptureFrames(tables, as_of, dim=stored_dim, snapshot_key=key, excluded=excluded)
     succeeded = history.history_of(frames.history, frames.monitored).filter(F.col("run_status") == 1)
     steps = frames._stamp(history.active_step_history(succeeded, frames.monitored))
     runs = frames._stamp(history.active_job_history(succeeded, frames.monitored))

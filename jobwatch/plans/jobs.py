@@ -79,9 +79,12 @@ def new_jobs(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> DataF
     return _frames(spark, source_dir, as_of).new_jobs
 
 
-def job_dim_load(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> DataFrame:
-    """The job dimension after an insert-only load of the running jobs it lacks."""
-    return _frames(spark, source_dir, as_of).dim_loaded.select(*dimension.DIM_COLUMNS)
+def job_dim_load(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF, mart_root: str | None = None) -> DataFrame:
+    """The mart's job dimension after appending the running jobs it lacks; loading again appends nothing."""
+    mart, tables = _fresh_mart(spark, mart_root, "dimension-mart"), SchedulerTables(spark, source_dir)
+    mart.seed_dimension(tables.job_dim)
+    mart.append_dimension(CaptureFrames(tables, as_of, dim=mart.dimension()).dim_additions)
+    return mart.dimension().select(*dimension.DIM_COLUMNS)
 
 
 def job_key_lookup(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> DataFrame:
@@ -103,10 +106,23 @@ def job_rename_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exclusion_add(spark: SparkSession, source_dir: str,
-                  category: str = "Database Maintenance") -> DataFrame:
-    """The do-not-monitor list after adding every job of a catalog category."""
-    t = SchedulerTables(spark, source_dir)
-    return dimension.exclusion_add(t.excluded, dimension.maintenance_jobs(t.catalog, category))
+                  category: str = "Database Maintenance", mart_root: str | None = None) -> DataFrame:
+    """The mart's do-not-monitor list after adding every job of a catalog category to it and to the extract's list."""
+    mart, t = _fresh_mart(spark, mart_root, "exclusion-mart"), SchedulerTables(spark, source_dir)
+    listed = t.excluded.select("job_id").unionByName(mart.raw("excluded_jobs"))
+    mart.store_exclusions(dimension.exclusion_add(listed, dimension.maintenance_jobs(t.catalog, category)))
+    return mart.raw("excluded_jobs")
+
+
+def capture_with_stored_exclusions(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
+                                   later: str = "2026-11-30 02:41:00", category: str = "Database Maintenance",
+                                   mart_root: str | None = None) -> DataFrame:
+    """Running jobs of two captures, between which a catalog category joins the mart's do-not-monitor list."""
+    mart, t = _fresh_mart(spark, mart_root, "monitored-mart"), SchedulerTables(spark, source_dir)
+    capture.capture_snapshot(t, mart, as_of, copy_history=False)
+    exclusion_add(spark, source_dir, category, mart.root)
+    capture.capture_snapshot(t, mart, later, copy_history=False)
+    return mart.read("active_jobs").select("snapshot_key", "job_id", "start_execution_date", "job_duration")
 
 
 # History copies and baselines ---------------------------------------------------------
@@ -210,11 +226,15 @@ def job_average_attach(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF
 
 
 def long_running_jobs(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF, factor: float = 1.0,
-                      min_runs: int = 1) -> DataFrame:
-    """Running jobs that have run longer than ``factor`` times their mean succeeded run."""
-    f = _frames(spark, source_dir, as_of)
-    rows = forecast.long_running_jobs(f.active, f.job_base, factor, min_runs)
-    return rows.select("job_id", "start_execution_date", "job_duration", "average_duration",
+                      min_runs: int = 1, mart_root: str | None = None) -> DataFrame:
+    """Stored alerts for running jobs that have run longer than ``factor`` times their mean succeeded run."""
+    mart, f = _fresh_mart(spark, mart_root, "alert-mart"), _frames(spark, source_dir, as_of)
+    key = mart.highest_key() + 1
+    alerts = forecast.long_running_jobs(f.active, f.job_base, factor, min_runs)
+    alerts = alerts.drop("snapshot_key", "job_key").join(f.active.select("job_id", "job_key"), "job_id")
+    mart.write_facts("long_running_alerts", alerts.withColumn("snapshot_key", F.lit(key)), [key])
+    mart.register(as_of)
+    return mart.read("long_running_alerts", key, key).select("job_id", "start_execution_date", "job_duration", "average_duration",
                        "job_execution_count", "overrun_seconds")
 
 

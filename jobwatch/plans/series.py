@@ -78,7 +78,7 @@ def capture_poll_batch(tables: SchedulerTables, mart: Mart, polls: DataFrame) ->
     if not due:
         return due
     rows = log.rows(due).withColumnRenamed("seq", "snapshot_key")
-    monitored = activity.exclude_jobs(rows.filter(activity.is_running(rows)), tables.excluded)
+    monitored = activity.exclude_jobs(rows.filter(activity.is_running(rows)), mart.exclusions(tables.excluded))
     active = monitored.select("snapshot_key", F.col("captured_at").alias("as_of"), *ACTIVITY_COLUMNS)
     store_series(tables, mart, active, [(k, c) for c, _, k in due])
     return due

@@ -132,6 +132,10 @@ class Mart:
         staged = checkpointed(dim.select(*schemas.JOBS.fieldNames()))
         staged.write.mode("overwrite").parquet(self.path("jobs"))
 
+    def exclusions(self, source: DataFrame) -> DataFrame:
+        """The do-not-monitor list that captures obey: the extract's and the mart's own."""
+        return source.select("job_id").unionByName(self.raw("excluded_jobs").select("job_id"))
+
     def store_exclusions(self, excluded: DataFrame) -> None:
         staged = checkpointed(excluded.select("job_id"))
         staged.write.mode("overwrite").parquet(self.path("excluded_jobs"))

@@ -160,3 +160,16 @@ def test_retry_with_nothing_running_leaves_no_rows(spark, tmp_path):
     mart.write_facts("job_baseline", first, [1, 2])
     mart.write_facts("job_baseline", first.limit(0), [2])
     assert [r.snapshot_key for r in mart.raw("job_baseline").collect()] == [1]
+
+
+def test_stored_exclusions_and_dimension_survive_a_second_run(spark, data_root, tmp_path):
+    source, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "mart")
+    rows = jobs.capture_with_stored_exclusions(spark, source, mart_root=root).collect()
+    added = {r.job_id for r in jobs.exclusion_add(spark, source, mart_root=root).collect()}
+    first, second = ({r.job_id for r in rows if r.snapshot_key == key} for key in (1, 2))
+    assert first and second == first - added
+    assert len(added) == jobs.exclusion_add(spark, source, mart_root=root).count()
+    loaded = sorted(jobs.job_dim_load(spark, source, mart_root=root).collect())
+    assert loaded == sorted(jobs.job_dim_load(spark, source, mart_root=root).collect())
+    alerts = [jobs.long_running_jobs(spark, source, mart_root=root).count() for _ in range(2)]
+    assert alerts[0] == alerts[1] and Mart(spark, root).read("long_running_alerts").count() == sum(alerts)
