@@ -26,8 +26,8 @@ VARIANTS = 8
 
 _SPACE = "▁"
 _UNITS = re.compile(" +[^ ]*")
-_CACHED_UNITS = 500_000
-_BITS = (1 << 64) - 1
+_CACHED_UNITS = 800_000
+_PRIME = 1_000_003
 _workers: dict[tuple, DropoutEncoder] = {}
 
 
@@ -52,30 +52,34 @@ class DropoutEncoder:
         self.pieces = [b"" if i in special else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in range(size)]
         for value, piece in enumerate(self.bytes):
             self.pieces[piece] = bytes([value])
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
+        self.limit = round(dropout * _PRIME)
+        self.keys = [(seed * VARIANTS + variant + 1) * 0x9E3779B1 % _PRIME for variant in range(VARIANTS)]
         self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
         self.held = 0
 
-    def _dropped(self, variant: int, piece: str, place: int) -> bool:
-        """Keyed hash of one candidate merge against the dropout share."""
-        value = (self.ids[piece] * 0x9E3779B97F4A7C15 + place * 0xC2B2AE3D27D4EB4F + (self.seed * VARIANTS + variant + 1) * 0xD6E8FEB86659FD93) & _BITS
-        value = ((value ^ value >> 32) * 0xD6E8FEB86659FD93) & _BITS
-        return value >> 32 < self.limit
-
     def segment(self, unit: str, variant: int) -> list[int]:
-        """Piece ids of one unit, in which spaces are still spaces."""
-        symbols: list[str | None] = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in unit]
-        size, scores = len(symbols), self.scores
+        """Piece ids of one unit, in which spaces are still spaces.
+
+        A candidate is dropped if a hash of its piece, its place and the
+        variant's key falls into the dropout share; small numbers keep it cheap.
+        """
+        if _SPACE in unit:
+            symbols: list[str | None] = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in unit]
+        else:
+            symbols = list(unit.replace(" ", _SPACE))
+        size, scores, limit, key = len(symbols), self.scores, self.limit, self.keys[variant]
         following, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(scores[pair], i, pair) for i in range(size - 1) if (pair := symbols[i] + symbols[i + 1]) in scores]
         heapify(agenda)
         while agenda:
             _, left, piece = heappop(agenda)
             right = following[left]
-            if symbols[left] is None or right >= size or symbols[left] + symbols[right] != piece:
-                continue
-            if self.limit and self._dropped(variant, piece, left):
+            if right >= size or symbols[left] is None or symbols[left] + symbols[right] != piece:
                 continue
+            if limit:
+                value = (self.ids[piece] * 7919 + left * 104729 + key) % _PRIME
+                if value * (value * 31 + 17) % _PRIME * 613 % _PRIME < limit:
+                    continue
             symbols[left], symbols[right] = piece, None
             after = following[left] = following[right]
             if after < size:
