@@ -96,6 +96,11 @@ def word_encoder(path: str) -> WordEncoder:
     return _workers[path]
 
 
+def release_encoders() -> None:
+    """Free what encoding tasks left in this Python worker."""
+    _workers.clear()
+
+
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
@@ -175,6 +180,7 @@ def read_tokens(blocks: DataFrame, with_ids: bool = True) -> DataFrame:
                .select("part", "first_doc", (F.col("inside") + F.col("before")).alias("offset")))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         coders: dict[bytes, Coder] = {}
         for batch in batches:
             for row in range(len(batch)):
