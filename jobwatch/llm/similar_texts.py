@@ -4,7 +4,8 @@ Each text is the set of its word n-grams. N-grams are ranked from rare to
 frequent; two sets that are similar enough share one of their first few n-grams
 (the prefix). Texts that share a prefix n-gram are compared only if their sizes,
 the places of the shared n-gram and the spread of the remaining n-grams allow
-the similarity; each remaining pair is verified once, on the texts themselves.
+the similarity: first over a few parts of the n-grams, then, once for each pair,
+over many. Each remaining pair is verified once, on the texts themselves.
 Equal sets count as one. Members of a large group are first compared with one
 of them; only texts not yet joined by that meet each other.
 """
@@ -24,6 +25,7 @@ from jobwatch.llm.words import batch_words, mix, sequence_hashes
 
 COUNT_BITS = 17
 PARTS = 8
+FINE_PARTS = 64
 MARK_BITS = 22
 
 
@@ -60,6 +62,11 @@ def _counts(docs: DataFrame, width: int) -> np.ndarray:
     return table
 
 
+def _spread(own: np.ndarray, parts: int) -> np.ndarray:
+    """How many n-grams fall in each part of the hash, as bytes (modulo 256) packed into whole numbers."""
+    return np.bincount((own & np.uint64(parts - 1)).astype(np.int64), minlength=parts).astype(np.uint8).view(np.int64)
+
+
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row for each text: set size, a 128-bit signature of the set, n-grams by hash part, prefix n-grams."""
     counts = _counts(docs, width)
@@ -67,45 +74,60 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, first, second = (np.zeros(len(batch), t) for t in (np.int64, np.uint64, np.uint64))
-            parts, prefixes = np.zeros(len(batch), np.uint64), [np.zeros(0, np.int64)] * len(batch)
+            parts, fine = np.zeros(len(batch), np.int64), np.zeros((len(batch), FINE_PARTS // 8), np.int64)
+            prefixes = [np.zeros(0, np.int64)] * len(batch)
             for row, own in shingle_sets(batch.column("text"), width):
                 if len(own):
                     sizes[row], first[row], second[row] = len(own), own.sum(), mix(own ^ np.uint64(0x5BD1E995)).sum()
-                    spread = np.bincount((own & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS)
-                    parts[row] = np.frombuffer(spread.astype(np.uint8).tobytes(), np.uint64)[0]
+                    parts[row], fine[row] = _spread(own, PARTS)[0], _spread(own, FINE_PARTS)
                     rare = np.argsort(counts[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], kind="stable")
                     prefixes[row] = own[rare[:len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64)
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(first.view(np.int64)), pa.array(second.view(np.int64)),
-                 pa.array(parts.view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prefixes)))],
-                ["id", "size", "first", "second", "parts", "prefix"])
+                 pa.array(parts), pa.FixedSizeListArray.from_arrays(pa.array(fine.ravel()), FINE_PARTS // 8).cast(pa.list_(pa.int64())),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prefixes)))],
+                ["id", "size", "first", "second", "parts", "fine", "prefix"])
 
-    return docs.mapInArrow(sketch, "id long, size long, first long, second long, parts long, prefix array<long>")
+    return docs.mapInArrow(sketch, "id long, size long, first long, second long, parts long, fine array<long>, prefix array<long>")
 
 
-def _possible(percent: int) -> Column:
-    """Whether rows ``x`` and ``y`` of one n-gram can be similar enough, this being their first common n-gram."""
-    size_x, size_y = F.col("x.size"), F.col("y.size")
-    common = F.ceil(percent * (size_x + size_y) / (100 + percent) - 1e-9)
+def _common(percent: int) -> Column:
+    """How many n-grams sets ``x`` and ``y`` must share to be similar enough."""
+    return F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent) - 1e-9)
+
+
+def _apart(x: Column, y: Column) -> Column:
+    """The least number of n-grams that only one of two sets has, by eight counts packed into a whole number."""
     apart = F.lit(0)
-    for part in range(PARTS):
-        in_x, in_y = (F.shiftright(f"{side}.parts", 8 * part).bitwiseAND(255) for side in "xy")
+    for part in range(8):
+        in_x, in_y = (F.shiftright(side, 8 * part).bitwiseAND(255) for side in (x, y))
         gap = (in_x - in_y).bitwiseAND(255)
         apart = apart + F.least(gap, 256 - gap)
+    return apart
+
+
+def _possible(percent: int) -> Column:
+    """Whether rows ``x`` and ``y`` of one n-gram can be similar enough, this being their first common n-gram."""
+    size_x, size_y, common = F.col("x.size"), F.col("y.size"), _common(percent)
     return ((percent * F.greatest(size_x, size_y) <= 100 * F.least(size_x, size_y))
             & (F.least(size_x - F.col("x.place"), size_y - F.col("y.place")) >= common)
-            & (apart <= size_x + size_y - 2 * common))
+            & (_apart(F.col("x.parts"), F.col("y.parts")) <= size_x + size_y - 2 * common))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose texts have the similarity, each compared once.
 
-    Most texts are in no pair. A bit table of fixed size, by the last bits of
-    the ids, keeps nearly all of those out of the exchange of texts.
+    Pairs whose n-grams spread too differently go before any text moves. Most
+    texts are in no remaining pair. A bit table of fixed size, by the last bits
+    of the ids, keeps nearly all of those out of the exchange of texts.
     """
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    spreads = sets.select("id", "size", "fine")
+    apart = F.aggregate(F.zip_with("x.fine", "y.fine", _apart), F.lit(0).cast("long"), lambda total, part: total + part)
+    pairs = pairs.join(spreads.alias("x"), F.col("a") == F.col("x.id")).join(spreads.alias("y"), F.col("b") == F.col("y.id"))
+    pairs = stored(pairs.where(apart <= F.col("x.size") + F.col("y.size") - 2 * _common(percent)).select("a", "b"), "pairs")
+    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     marks = np.zeros(1 << MARK_BITS, bool)
     marks[involved.select(F.col("id").bitwiseAND(len(marks) - 1).alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
 
@@ -113,7 +135,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         for batch in batches:
             yield batch.filter(pa.array(marks[batch.column("id").to_numpy() & (len(marks) - 1)]))
 
-    texts = stored(docs.mapInArrow(marked, docs.schema).join(involved, "id", "left_semi"), "paired-texts")
+    texts = stored(docs.mapInArrow(marked, docs.schema), "paired-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,15 +165,15 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     sketches = stored(_sketches(docs, width, percent), "sketches")
     equal = ["first", "second", "size"]
     sets = (sketches.where("size > 0").groupBy(*equal)
-            .agg(F.min("id").alias("id"), F.min_by(F.struct("parts", "prefix"), "id").alias("own")))
+            .agg(F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in ("parts", "fine", "prefix")]))
     # Dealt once by n-gram: counting and joining then need no further exchange.
-    grams = (sets.select("id", "size", "own.parts", F.posexplode("own.prefix").alias("place", "gram")).repartition("gram"))
+    grams = (sets.select("id", "size", "parts", F.posexplode("prefix").alias("place", "gram")).repartition("gram"))
     frequent = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("centre")).where("n > 1")
     shared = stored(grams.join(frequent.drop("n"), "gram"), "shared-ngrams")
 
     centres = shared.where("id = centre")
     near = shared.where("id != centre").alias("x").join(centres.alias("y"), "gram").where(_possible(percent))
-    links = _verified(near.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), docs, width, percent)
+    links = _verified(near.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, docs, width, percent)
     joined = connected_components(links)
 
     labelled = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -160,7 +182,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, text: str
     apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
     rest = labelled.alias("x").join(labelled.alias("y"), "gram").where(apart & _possible(percent))
     rest = rest.where(F.col("x.centre") != F.col("x.id"))
-    more = _verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), docs, width, percent)
+    more = _verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, docs, width, percent)
     joined = connected_components(links.union(more))
 
     members = sets.join(joined, "id", "left").select(*equal, F.coalesce("component", "id").alias("component"))

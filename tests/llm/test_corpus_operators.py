@@ -31,7 +31,8 @@ def texts():
     rows = [" ".join(prose(int(n))) for n in rng.integers(5, 200, 25)]
     rows += [" ".join(base)] * 3 + [" ".join([*base[:k], "edit", *base[k + 1:]]) for k in (3, 70, 149)]
     rows += [" ".join([*prose(20), *passage, *prose(10)]) for _ in range(4)] + ["\n ".join(passage)]
-    rows += [None, "", " \t\n ", "one", "One", "two words", "na " * 60, " ".join(prose(9000)), " lead  and\x0btrail "]
+    long = prose(12000)
+    rows += [None, "", " \t\n ", "one", "One", "two words", "na " * 60, " ".join(long), " lead  and\x0btrail ", " ".join([*long[:-1], "edit"])]
     return dict(enumerate(rows, start=100))
 
 
