@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.functions import number_rows, seconds_between, ts_lit
+from jobwatch.sources.tables import distinct_instances
 
 PRECISIONS = ("second", "minute")
 
@@ -33,14 +34,18 @@ def precision_rows(df: DataFrame, columns: dict[str, tuple[str, str]], keep: lis
             .select(*keep, "_p.*"))
 
 
-def history_of(history: DataFrame, jobs: DataFrame) -> DataFrame:
-    """History rows of the jobs in ``jobs`` (lower-case ``job_id``); each instance once."""
-    return history.join(jobs.select("job_id").distinct(), "job_id", "left_semi")
+def history_of(history: DataFrame, jobs: DataFrame, condition: str) -> DataFrame:
+    """Chosen history rows of the jobs in ``jobs`` (lower-case ``job_id``); each instance once.
+
+    ``history`` may still hold repeated copies. Rows are chosen before copies
+    are removed, so the condition reaches the scan and only chosen rows are shuffled.
+    """
+    return distinct_instances(history.filter(condition).join(jobs.select("job_id").distinct(), "job_id", "left_semi"))
 
 
 def active_step_history(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every succeeded step row of the given jobs, with no time bound."""
-    rows = history_of(history, jobs).filter((F.col("step_id") > 0) & (F.col("run_status") == 1))
+    rows = history_of(history, jobs, "step_id > 0 AND run_status = 1")
     return rows.select(
         "job_id", F.col("instance_id").alias("job_instance_id"), F.col("step_id").alias("job_step_id"),
         F.col("step_name").alias("job_step_name"), "run_status", "start_date", "end_date",
@@ -49,7 +54,7 @@ def active_step_history(history: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def active_job_history(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every succeeded run-outcome row of the given jobs."""
-    rows = history_of(history, jobs).filter((F.col("step_id") == 0) & (F.col("run_status") == 1))
+    rows = history_of(history, jobs, "step_id = 0 AND run_status = 1")
     return rows.select(
         "job_id", F.col("instance_id").alias("job_instance_id"), "run_status", "start_date",
         F.col("run_duration").alias("duration"), F.col("run_duration_minute").alias("duration_minute"),
@@ -58,7 +63,7 @@ def active_job_history(history: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def active_history_all(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Succeeded step and outcome rows together, as the simple capture copies them."""
-    rows = history_of(history, jobs).filter(F.col("run_status") == 1)
+    rows = history_of(history, jobs, "run_status = 1")
     return rows.select(
         "job_id", F.col("instance_id").alias("job_instance_id"), F.col("step_id").alias("job_step_id"),
         F.col("step_name").alias("job_step_name"), "run_status", "start_date", "run_duration",

@@ -90,6 +90,7 @@ class SeriesHistory:
         self.last_key = int(ticks[-1][0])
 
         jobs = active.select("job_id").distinct()
+        history = history.select("job_id", "instance_id", "step_id", "run_status", "start_date", "end_date", "run_duration")
         self.rows = (distinct_instances(history.join(jobs, "job_id", "left_semi"))
                      .withColumn("_k", first_visible_key(F.col("end_date"), ticks))
                      .filter(F.col("_k").isNotNull()))

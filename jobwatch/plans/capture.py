@@ -18,7 +18,7 @@ from jobwatch.functions import seconds_between, ts_lit
 from jobwatch.operators import activity, dimension, forecast, history
 from jobwatch.session import checkpointed
 from jobwatch.sources.mart import Mart
-from jobwatch.sources.tables import SchedulerTables, distinct_instances
+from jobwatch.sources.tables import SchedulerTables
 
 # Default snapshot instant of the capture-time jobs: the moment the scheduler
 # extract they are usually run on was taken. Pass ``as_of`` for any other extract.
@@ -36,18 +36,11 @@ class CaptureFrames:
         self._dim = dim
         self._excluded = excluded
 
-    @cached_property
-    def history(self) -> DataFrame:
-        """History of the running jobs only, read once and stored in the shared folder.
-
-        The full history is narrowed to the running jobs before repeated rows
-        are removed, so only that subset is shuffled; the adaptive planner
-        broadcasts the running-job ids once their size is known to be small.
-        Every frame of the capture then reads this one copy.
-        """
-        ids = self.running.select("job_id").distinct()
-        narrowed = self.tables.typed_history.join(ids, "job_id", "left_semi")
-        return checkpointed(distinct_instances(narrowed))
+    def with_dimension(self, dim: DataFrame) -> CaptureFrames:
+        """The same capture, its activity read already, with the keys of another job dimension."""
+        frames = CaptureFrames(self.tables, self.as_of, dim, self.snapshot_key, self._excluded)
+        frames.running = self.running
+        return frames
 
     @cached_property
     def dim(self) -> DataFrame:
@@ -92,16 +85,16 @@ class CaptureFrames:
 
     @cached_property
     def step_history(self) -> DataFrame:
-        return self._stamp(history.active_step_history(self.history, self.monitored))
+        return self._stamp(history.active_step_history(self.tables.typed_history, self.monitored))
 
     @cached_property
     def job_history(self) -> DataFrame:
-        return self._stamp(history.active_job_history(self.history, self.monitored))
+        return self._stamp(history.active_job_history(self.tables.typed_history, self.monitored))
 
     @cached_property
     def history_all(self) -> DataFrame:
         """Succeeded rows of every running job, exclusions not applied."""
-        return history.active_history_all(self.history, self.running)
+        return history.active_history_all(self.tables.typed_history, self.running)
 
     @cached_property
     def step_base(self) -> DataFrame:
@@ -113,7 +106,8 @@ class CaptureFrames:
 
     @cached_property
     def completed(self) -> DataFrame:
-        return forecast.completed_steps(self.active, self.step_history)
+        succeeded = self.run_steps.filter(F.col("run_status") == 1)
+        return forecast.completed_steps(self.active, succeeded.withColumnRenamed("step_id", "job_step_id"))
 
     @cached_property
     def remaining(self) -> DataFrame:
@@ -125,9 +119,8 @@ class CaptureFrames:
 
     @cached_property
     def run_steps(self) -> DataFrame:
-        """Step rows of any status of the monitored jobs, for the per-step forecast."""
-        rows = history.history_of(self.history, self.monitored).filter(F.col("step_id") > 0)
-        return self._stamp(rows)
+        """Step rows of any status that started since the job's current run did."""
+        return self._stamp(self.tables.steps_since(self.active))
 
     @cached_property
     def step_estimates(self) -> DataFrame:
@@ -181,28 +174,16 @@ def write_capture_facts(tables: SchedulerTables, mart: Mart, as_of, key: int,
     frames = CaptureFrames(tables, as_of, dim=mart.dimension(), snapshot_key=key, excluded=excluded)
     mart.append_dimension(frames.dim_additions)
     stored_dim = dimension.conform_dim(mart.dimension())
-    frames = CaptureFrames(tables, as_of, dim=stored_dim, snapshot_key=key, excluded=excluded)
-    succeeded = history.history_of(frames.history, frames.monitored).filter(F.col("run_status") == 1)
-    steps = frames._stamp(history.active_step_history(succeeded, frames.monitored))
-    runs = frames._stamp(history.active_job_history(succeeded, frames.monitored))
+    frames = frames.with_dimension(stored_dim)
     if copy_history:
-        mart.write_facts("active_step_history", _keyed(steps, stored_dim), [key])
-        mart.write_facts("active_job_history", _keyed(runs, stored_dim), [key])
-    step_base = history.step_baseline(steps, ["snapshot_key", "job_id"])
-    job_base = history.job_baseline(runs, ["snapshot_key", "job_id"])
-    mart.write_facts("step_baseline", _keyed(step_base, stored_dim).withColumn(
-        "total_duration", F.col("total_second")).withColumn("average_duration", F.col("average_second")), [key])
-    mart.write_facts("job_baseline", _keyed(job_base, stored_dim).withColumn(
-        "total_duration", F.col("total_second")).withColumn("average_duration", F.col("average_second")), [key])
-    completed = forecast.completed_steps(frames.active, steps)
-    remaining = forecast.remaining_duration(frames.active, step_base)
-    estimate = forecast.completion_estimate(frames.active, completed, remaining)
-    active_rows = estimate.select(
-        "*", F.lit(None).cast("long").alias("job_average_duration"),
-        F.col("completed_second").alias("steps_completed_duration"),
-        F.col("remaining_second").alias("average_remaining_duration"),
-        F.col("estimate_second").alias("estimated_completion_date"))
-    mart.write_facts("active_jobs", active_rows, [key])
+        mart.write_facts("active_step_history", _keyed(frames.step_history, stored_dim), [key])
+        mart.write_facts("active_job_history", _keyed(frames.job_history, stored_dim), [key])
+    # One row per step and job; the estimates read them again.
+    frames.step_base = checkpointed(frames.step_base)
+    for table, base in (("step_baseline", frames.step_base), ("job_baseline", frames.job_base)):
+        seconds = base.withColumnsRenamed({"total_second": "total_duration", "average_second": "average_duration"})
+        mart.write_facts(table, _keyed(seconds, stored_dim), [key])
+    mart.write_facts("active_jobs", frames.active_jobs_rows(), [key])
 
 
 def capture_snapshot_basic(tables: SchedulerTables, mart: Mart, as_of=EXTRACT_AS_OF) -> int:

@@ -259,24 +259,30 @@ LOOKUP_PREFIXES = ("Finance - ", "Sales - ", "Billing - ", "Payroll - ")
 
 def job_lookup(spark: SparkSession, source_dir: str, prefixes=LOOKUP_PREFIXES,
                name: str | None = None) -> DataFrame:
-    """Catalog jobs whose name equals ``name`` or starts with one of ``prefixes``, compared exactly."""
+    """Catalog jobs whose name equals ``name`` or starts with one of ``prefixes``, compared exactly.
+
+    Without a name and without prefixes, every job.
+    """
     catalog = dimension.catalog_ids(SchedulerTables(spark, source_dir).catalog)
     if name is not None:
         cond = F.col("name") == name
     else:
-        cond = F.lit(False)
+        cond = F.lit(not prefixes)
         for p in prefixes:
             cond = cond | F.col("name").startswith(p)
     return catalog.filter(cond).select("job_id", "name", "enabled", "date_created", "date_modified",
                                        "version_number")
 
 
-def job_step_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Step definitions of the jobs running now."""
+def job_step_list(spark: SparkSession, source_dir: str, job_id: str | None = None) -> DataFrame:
+    """Step definitions of one job, or of the jobs running now."""
     t = SchedulerTables(spark, source_dir)
-    running = activity.running_jobs(t.activity, t.sessions).select("job_id").distinct()
     steps = t.steps.withColumn("job_id", norm_id("job_id"))
-    return steps.join(running, "job_id", "left_semi").select(
+    if job_id is not None:
+        steps = steps.filter(F.col("job_id") == job_id.lower())
+    else:
+        steps = steps.join(activity.running_jobs(t.activity, t.sessions).select("job_id").distinct(), "job_id", "left_semi")
+    return steps.select(
         "job_id", "step_id", "step_name", "subsystem", "database_name", "on_success_action",
         "on_fail_action", "retry_attempts")
 
@@ -291,7 +297,7 @@ def upcoming_runs(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
            .filter((F.col("next_scheduled_run_date") > now)
                    & (F.col("next_scheduled_run_date") <= add_seconds(now, horizon_seconds)))
            .withColumn("job_id", norm_id("job_id")))
-    runs = history.active_job_history(t.history_where((F.col("step_id") == 0) & (F.col("run_status") == 1)), due)
+    runs = history.active_job_history(t.typed_history, due)
     base = history.job_baseline(runs).select("job_id", F.col("average_second").alias("average_duration"))
     names = dimension.catalog_ids(t.catalog).select("job_id", "name")
     rows = due.join(names, "job_id", "left").join(base, "job_id", "left")
@@ -323,7 +329,7 @@ def job_concurrency_by_minute(spark: SparkSession, source_dir: str, as_of=EXTRAC
     else:
         first = ts_lit(first_minute)
     last = F.timestamp_add("MINUTE", F.lit(-1), now)
-    finished = runs.outcome_runs(t.history).select(
+    finished = runs.outcome_runs(t.history_where(F.col("step_id") == 0)).select(
         "job_id", F.col("run_start").alias("start"), F.col("run_end").alias("end"))
     running = activity.running_jobs(t.activity, t.sessions).select(
         "job_id", F.col("start_execution_date").alias("start"), now.alias("end"))
@@ -415,7 +421,7 @@ def estimate_backtest(spark: SparkSession, source_dir: str, first: str = "2026-1
                       count: int = 60, every_seconds: int = 60) -> DataFrame:
     """Backfilled estimates scored against the actual end of each run that has finished."""
     rows = snapshot_backfill_series(spark, source_dir, first, count, every_seconds)
-    finished = runs.outcome_runs(SchedulerTables(spark, source_dir).history).select(
+    finished = runs.outcome_runs(SchedulerTables(spark, source_dir).history_where(F.col("step_id") == 0)).select(
         "job_id", F.col("run_start").alias("start_execution_date"), F.col("run_end").alias("actual_end"))
     scored = rows.join(finished, ["job_id", "start_execution_date"])
     return scored.select("snapshot_key", "job_id", "estimated_completion_date", "actual_end",
@@ -548,7 +554,7 @@ def _finished_series(tables: SchedulerTables, history: DataFrame, ticks, every_s
     active, seen = plans_series.backfill_frames(tables, ticks, every_seconds, history)
     active = checkpointed(active)
     rows = series_ops.series_estimates(active, history, ticks, seen)
-    finished = runs.outcome_runs(tables.history).select(
+    finished = runs.outcome_runs(tables.history_where(F.col("step_id") == 0)).select(
         "job_id", F.col("run_start").alias("start_execution_date"), F.col("run_end").alias("actual_end"))
     return rows.join(finished, ["job_id", "start_execution_date"])
 

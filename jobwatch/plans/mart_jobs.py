@@ -83,10 +83,11 @@ def job_dim_rebuild(spark: SparkSession, mart_root: str, source_dir: str) -> Dat
     """Rebuild the stored dimension from every job ever seen running and re-key the stored facts.
 
     Keys are renumbered from 1 in job id order with current catalog
-    attributes. The old-to-new map is stored as ``job_key_map``; each fact
-    table is rewritten through it (a job that left the catalog keeps its rows
-    with a NULL key). Every rewritten table is checkpointed first, because its
-    plan reads the files being replaced.
+    attributes. The old-to-new map is stored as ``job_key_map``. Each fact
+    table gets its keys anew by job id, so a rebuild that stopped half way can
+    be run again (a job that left the catalog keeps its rows with a NULL key).
+    Every rewritten table is checkpointed first, because its plan reads the
+    files being replaced.
     """
     mart = Mart(spark, mart_root)
     catalog = SchedulerTables(spark, source_dir).catalog
@@ -96,9 +97,7 @@ def job_dim_rebuild(spark: SparkSession, mart_root: str, source_dir: str) -> Dat
     for table in KEYED_FACTS:
         if not mart.has(table):
             continue
-        stored = mart.raw(table)
-        rekeyed = checkpointed(stored.withColumnRenamed("job_key", "old_job_key")
-                               .join(key_map, "old_job_key", "left")
+        rekeyed = checkpointed(mart.raw(table).drop("job_key").join(rebuilt.select("job_id", "job_key"), "job_id", "left")
                                .select(*schemas.MART_SCHEMAS[table].fieldNames()))
         mart.write_facts(table, rekeyed)
     mart.overwrite_dimension(rebuilt.select(*schemas.JOBS.fieldNames()))

@@ -118,12 +118,6 @@ def regular_ticks(first, count: int, every_seconds: int, first_key: int) -> list
     return [(first_key + i, start + _dt.timedelta(seconds=i * every_seconds)) for i in range(count)]
 
 
-def backfill_active(tables: SchedulerTables, ticks: list[tuple[int, object]], every_seconds: int,
-                    history: DataFrame | None = None) -> DataFrame:
-    """The active rows a capture at each tick would have seen (see ``backfill_frames``)."""
-    return backfill_frames(tables, ticks, every_seconds, history)[0]
-
-
 def backfill_frames(tables: SchedulerTables, ticks: list[tuple[int, object]], every_seconds: int,
                     history: DataFrame | None = None) -> tuple[DataFrame, series.SeriesHistory]:
     """The active rows a capture at each tick would have seen, rebuilt from history and activity.
@@ -138,8 +132,9 @@ def backfill_frames(tables: SchedulerTables, ticks: list[tuple[int, object]], ev
     history = tables.typed_history if history is None else history
     first_key, first = ticks[0][0], ts_lit(ticks[0][1])
     last_index = len(ticks) - 1
-    finished = outcome_runs(distinct_instances(history.filter(F.col("step_id") == 0))).select("job_id", F.col("run_start").alias("start"),
-                                            F.col("run_end").alias("end"))
+    overlapping = history.filter((F.col("step_id") == 0) & (F.col("start_date") <= ts_lit(ticks[-1][1])) & (F.col("end_date") > first))
+    finished = outcome_runs(distinct_instances(overlapping)).select(
+        "job_id", F.col("run_start").alias("start"), F.col("run_end").alias("end"))
     open_runs = activity.running_jobs(tables.activity, tables.sessions).select(
         "job_id", F.col("start_execution_date").alias("start"), F.lit(None).cast("timestamp_ntz").alias("end"))
     runs = activity.exclude_jobs(finished.unionByName(open_runs), tables.excluded)

@@ -20,6 +20,7 @@ def build_session(master: str | None = None, app_name: str = "jobwatch",
     Adaptive execution stays on: it coalesces small shuffles, splits skewed join
     partitions and turns a join into a broadcast only once the runtime size of
     a side is known to be below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+    Spark removes a checkpoint's files once no DataFrame refers to it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "jobwatch",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -65,11 +67,6 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be checked on this machine."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -78,11 +75,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder, its lineage cut.
 

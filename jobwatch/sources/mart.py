@@ -86,13 +86,13 @@ class Mart:
         empty file, so a retry leaves nothing of the attempt before it.
         """
         schema = schemas.MART_SCHEMAS[table]
+        replaced = [k for k in keys or [] if exists(self.spark, f"{self.path(table)}/snapshot_key={k}")]
         (df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_key").parquet(self.path(table)))
-        stale = [k for k in keys or [] if exists(self.spark, f"{self.path(table)}/snapshot_key={k}")]
-        if stale:
+        if replaced:
             filled = {r[0] for r in df.select("snapshot_key").distinct().collect()}
-            for key in set(stale) - filled:
+            for key in set(replaced) - filled:
                 self._empty(table).drop("snapshot_key").write.mode("overwrite").parquet(f"{self.path(table)}/snapshot_key={key}")
 
     def write_headers(self, headers: DataFrame) -> None:

@@ -95,6 +95,18 @@ class SchedulerTables:
         """Valid rows, typed, repeats not yet removed: narrow it first, then ``distinct_instances``."""
         return valid_history(self.raw_history)
 
+    def steps_since(self, runs: DataFrame) -> DataFrame:
+        """Step rows of any status that started no earlier than their job's first run in ``runs``.
+
+        ``runs`` has ``job_id`` and ``start_execution_date``. The earliest day
+        among them reaches the scan, so the history before it is not read.
+        """
+        since = runs.groupBy("job_id").agg(F.min("start_execution_date").alias("_since"))
+        earliest = since.agg(F.min("_since")).first()[0]
+        first_day = int(f"{earliest:%Y%m%d}") if earliest else 0
+        rows = valid_history(self.raw_history.filter((F.col("step_id") > 0) & (F.col("run_date") >= first_day)))
+        return distinct_instances(rows.join(since, "job_id").filter(F.col("start_date") >= F.col("_since")).drop("_since"))
+
     @property
     def polls(self) -> DataFrame:
         return self.read("activity_polls")
