@@ -1,9 +1,10 @@
 """SentencePiece encoding with merge dropout: several segmentations, one text.
 
 The encoder merges neighbouring symbols, best vocabulary score first, from an
-agenda of candidates. A keyed hash drops some candidates, so different seeds and
-documents split the same word differently, always the same way on a rerun. Any
-segmentation decodes to the text it came from.
+agenda of candidates. Each candidate is dropped with the same chance, whatever
+happens to the others, so a word is split anew wherever it occurs. The seed, the
+document's key and the place in its text decide, so a rerun splits it the same
+way. Any segmentation decodes to the text it came from.
 """
 
 from __future__ import annotations
@@ -13,21 +14,26 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
+from math import inf
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.llm.storage import extended
+from jobwatch.llm.words import mix
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 8
 
 _SPACE = "▁"
 _UNITS = re.compile(" +[^ ]*")
 _CACHED_UNITS = 800_000
-_PRIME = 1_000_003
+_SHORT_UNIT = 40
+_NEVER = 1 << 62
 _workers: dict[tuple, DropoutEncoder] = {}
 
 
@@ -35,12 +41,12 @@ class DropoutEncoder:
     """Encodes texts with the pieces of a SentencePiece BPE model.
 
     Pieces never join characters across a space, so each run of spaces with the
-    word after it is a unit of its own; a unit's segmentation is remembered for
-    each variant. Characters without a piece, and a literal space mark, become
-    byte pieces.
+    word after it is a unit of its own. Which candidates are dropped is drawn for
+    each occurrence; what a unit becomes by given drops is remembered. Characters
+    without a piece, and a literal space mark, become byte pieces.
     """
 
-    def __init__(self, path: str, dropout: float, seed: int) -> None:
+    def __init__(self, path: str, dropout: float) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -52,22 +58,62 @@ class DropoutEncoder:
         self.pieces = [b"" if i in special else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in range(size)]
         for value, piece in enumerate(self.bytes):
             self.pieces[piece] = bytes([value])
-        self.limit = round(dropout * _PRIME)
-        self.keys = [(seed * VARIANTS + variant + 1) * 0x9E3779B1 % _PRIME for variant in range(VARIANTS)]
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-        self.held = 0
-
-    def segment(self, unit: str, variant: int) -> list[int]:
-        """Piece ids of one unit, in which spaces are still spaces.
-
-        A candidate is dropped if a hash of its piece, its place and the
-        variant's key falls into the dropout share; small numbers keep it cheap.
+        self.dropout = dropout
+        self.known: dict[str | tuple, tuple[bytes, int]] = {}
+
+    def gaps(self, key: int) -> Iterator[int]:
+        """How many candidates of a text are kept before each dropped one, drawn by a hash of ``key`` and a counter."""
+        if not 0 < self.dropout < 1:
+            yield from repeat(0 if self.dropout else _NEVER)
+        start, count = mix(np.array([key & 0xFFFFFFFFFFFFFFFF], np.uint64)), 64
+        while True:
+            drawn = mix(start + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            share = ((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+            yield from (np.log(share) / np.log1p(-self.dropout)).astype(np.int64).tolist()
+            start, count = drawn[-1:], 1024
+
+    def segment(self, unit: str, drop: int, gaps: Iterator[int]) -> tuple[bytes, int, int]:
+        """Piece ids of one unit, in which spaces are still spaces, and its number of candidates.
+
+        The candidate numbered ``drop`` is dropped, and so is the one after each
+        further gap. The last result is the number of the next one to drop.
         """
         if _SPACE in unit:
-            symbols: list[str | None] = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in unit]
+            symbols = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in unit]
         else:
             symbols = list(unit.replace(" ", _SPACE))
-        size, scores, limit, key = len(symbols), self.scores, self.limit, self.keys[variant]
+        merge = self._merge_short if len(symbols) <= _SHORT_UNIT else self._merge_long
+        symbols, candidates, drop = merge(symbols, drop, gaps)
+        ids = list(map(self.ids.get, symbols))
+        if None in ids:
+            ids = []
+            for symbol in symbols:
+                found = self.ids.get(symbol)
+                ids.extend([found] if found is not None else [self.bytes[b] for b in symbol.removeprefix("\0").encode()] or [self.bytes[0]])
+        return array("i", ids).tobytes(), candidates, drop
+
+    def _merge_short(self, symbols: list[str], drop: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
+        """The merges of ``segment``, looking through all neighbours for the best: quicker than an agenda for a few."""
+        score, candidates = self.scores.get, 0
+        scores = [score(pair, inf) for pair in map(add, symbols, symbols[1:])]
+        while scores and (best := min(scores)) < inf:
+            left = scores.index(best)
+            candidates += 1
+            if candidates > drop:
+                drop += 1 + next(gaps)
+                scores[left] = inf
+                continue
+            piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
+            del scores[left]
+            if left < len(scores):
+                scores[left] = score(piece + symbols[left + 1], inf)
+            if left:
+                scores[left - 1] = score(symbols[left - 1] + piece, inf)
+        return symbols, candidates, drop
+
+    def _merge_long(self, symbols: list[str | None], drop: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
+        """The merges of ``segment`` from an agenda, for units of any length."""
+        size, scores, candidates = len(symbols), self.scores, 0
         following, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(scores[pair], i, pair) for i in range(size - 1) if (pair := symbols[i] + symbols[i + 1]) in scores]
         heapify(agenda)
@@ -76,10 +122,10 @@ class DropoutEncoder:
             right = following[left]
             if right >= size or symbols[left] is None or symbols[left] + symbols[right] != piece:
                 continue
-            if limit:
-                value = (self.ids[piece] * 7919 + left * 104729 + key) % _PRIME
-                if value * (value * 31 + 17) % _PRIME * 613 % _PRIME < limit:
-                    continue
+            candidates += 1
+            if candidates > drop:
+                drop += 1 + next(gaps)
+                continue
             symbols[left], symbols[right] = piece, None
             after = following[left] = following[right]
             if after < size:
@@ -88,26 +134,38 @@ class DropoutEncoder:
                     heappush(agenda, (scores[pair], left, pair))
             if (previous := before[left]) >= 0 and (pair := symbols[previous] + piece) in scores:
                 heappush(agenda, (scores[pair], previous, pair))
-        ids: list[int] = []
-        for symbol in symbols:
-            if symbol is not None:
-                found = self.ids.get(symbol)
-                ids.extend([found] if found is not None else [self.bytes[b] for b in symbol.removeprefix("\0").encode()] or [self.bytes[0]])
-        return ids
-
-    def encode(self, text: str | None, variant: int = 0) -> array:
-        """Piece ids of a whole text, which starts with an added space; a null or empty text has none."""
+        return [s for s in symbols if s is not None], candidates, drop
+
+    def _split(self, unit: str, drop: int, gaps: Iterator[int]) -> tuple[bytes, int, int]:
+        """Like ``segment``, remembering what the unit becomes by the drops that it had."""
+        found, had, gap, following = self.known.get(unit), (unit,), drop, drop
+        while found and following < found[1]:
+            had += (gap,)
+            found, gap = self.known.get(had), next(gaps)
+            following += 1 + gap
+        if found:
+            return *found, following
+        ids, candidates, end = self.segment(unit, drop, chain((*had[2:], gap) if len(had) > 1 else (), gaps))
+        if end == following:
+            if len(self.known) >= _CACHED_UNITS:
+                self.known.clear()
+            self.known[had if len(had) > 1 else unit] = ids, candidates
+        return ids, candidates, end
+
+    def encode(self, text: str | None, key: int = 0) -> array:
+        """Piece ids of a whole text, which starts with an added space; a null or empty text has none.
+
+        ``key`` stands for the document: another one has its candidates dropped elsewhere.
+        """
         if not text:
             return array("i")
-        known, parts = self.known[variant], []
+        known, unknown, parts, gaps = self.known, (b"", _NEVER + 1), [], self.gaps(key)
+        drop = next(gaps)
         for unit in _UNITS.findall(" " + text):
-            if (ids := known.get(unit)) is None:
-                if self.held >= _CACHED_UNITS:
-                    for cache in self.known:
-                        cache.clear()
-                    self.held = 0
-                ids = known[unit] = array("i", self.segment(unit, variant)).tobytes()
-                self.held += 1
+            ids, candidates = known.get(unit, unknown)
+            if drop < candidates:
+                ids, candidates, drop = self._split(unit, drop, gaps)
+            drop -= candidates
             parts.append(ids)
         return array("i", b"".join(parts))
 
@@ -116,30 +174,30 @@ class DropoutEncoder:
         return b"".join(map(self.pieces.__getitem__, ids)).decode()[1:]
 
 
-def dropout_encoder(path: str, dropout: float, seed: int) -> DropoutEncoder:
+def dropout_encoder(path: str, dropout: float) -> DropoutEncoder:
     """The encoder of this Python worker."""
-    if (path, dropout, seed) not in _workers:
-        _workers[path, dropout, seed] = DropoutEncoder(path, dropout, seed)
-    return _workers[path, dropout, seed]
+    if (path, dropout) not in _workers:
+        _workers[path, dropout] = DropoutEncoder(path, dropout)
+    return _workers[path, dropout]
 
 
 def encode_with_dropout(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = 0, text: str = "text",
                         key: str = "doc_id") -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each whole text.
 
-    A hash of ``key`` picks one of eight variants for a document; the same seed
-    gives the same ids on every run. Null and empty texts have no ids. A column
-    named ``ids`` is replaced.
+    ``seed``, ``key`` and the place in the text decide how each word is split, so
+    the same seed gives the same ids on every run. Null and empty texts have no
+    ids. A column named ``ids`` is replaced.
     """
     docs = docs.drop("ids")
-    rows = docs.withColumn("_variant", F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(VARIANTS)).cast("int"))
+    rows = docs.withColumn("_drawn_by", F.xxhash64(F.col(key).cast("string"), F.lit(seed)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = dropout_encoder(model, dropout, seed)
+        encoder = dropout_encoder(model, dropout)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                ids = [encoder.encode(t, v) for t, v in zip(part.column(text).to_pylist(), part.column("_variant").to_pylist(), strict=True)]
+                ids = [encoder.encode(t, k) for t, k in zip(part.column(text).to_pylist(), part.column("_drawn_by").to_pylist(), strict=True)]
                 ends = array("i", [0])
                 for own in ids:
                     ends.append(ends[-1] + len(own))
@@ -155,7 +213,7 @@ def decode_pieces(encoded: DataFrame, model: str, column: str = "ids", name: str
     encoded = encoded.drop(name)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = dropout_encoder(model, 0.0, 0)
+        encoder = dropout_encoder(model, 0.0)
         for batch in batches:
             texts = [encoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column(column)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])

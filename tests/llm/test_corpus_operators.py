@@ -109,14 +109,36 @@ def test_merge_dropout_varies_and_decodes(spark):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE)
-    plain, varied = merge_dropout.DropoutEncoder(path, 0.0, 0), merge_dropout.DropoutEncoder(path, 0.3, 1)
+    plain, varied = merge_dropout.DropoutEncoder(path, 0.0), merge_dropout.DropoutEncoder(path, 0.3)
     text = "The quick brown foxes are jumping over several extraordinarily lazy dogs"
     assert list(plain.encode(text)) == SentencePieceProcessor(model_file=path).encode(text)
-    assert len({tuple(varied.encode(text, v)) for v in range(merge_dropout.VARIANTS)}) > 4
+    assert len({tuple(varied.encode(text, v)) for v in range(8)}) > 4
     for odd in (text, " a ▁b\0 \n\t é漢字🙂  <0x0A> </s> ", "", "x"):
         assert varied.decode(varied.encode(odd, 3)) == odd
 
 
+def test_merge_dropout_splits_each_occurrence_anew(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE)
+    docs = spark.createDataFrame([(k, "extraordinarily " * 400 + "na" * 300) for k in range(4)], "doc_id long, text string")
+    rows = {r.doc_id: r.ids for r in merge_dropout.encode_with_dropout(docs, path).collect()}
+    assert rows == {r.doc_id: r.ids for r in merge_dropout.encode_with_dropout(docs.repartition(3), path).collect()}
+    assert len({tuple(ids) for ids in rows.values()}) == 4
+    encoder = merge_dropout.DropoutEncoder(path, merge_dropout.DROPOUT)
+    splits, split = set(), []
+    for piece in rows[0]:
+        if encoder.pieces[piece].startswith(b" "):
+            splits.add(tuple(split))
+            split = []
+        split.append(piece)
+    assert len(splits) > 20
+    for key, unit in enumerate(["▁extraordinarily", "▁" + "banana" * 9] * 20):  # both ways to merge agree
+        ways = [merge(list(unit), 2, encoder.gaps(key)) for merge in (encoder._merge_short, encoder._merge_long)]
+        assert ways[0] == ways[1]
+    whole = merge_dropout.DropoutEncoder(path, 0.0).encode("a")  # one merge
+    kept = sum(encoder.encode("a", key) == whole for key in range(20_000)) / 20_000
+    assert abs(kept - (1 - merge_dropout.DROPOUT)) < 0.01
+
+
 def test_packing_wastes_little_and_fits():
     sizes = [int(s) for s in rng.integers(1, 1500, 800)] + [8192, 1]
     bins, offsets, lengths = packing.pack(sizes)
