@@ -7,12 +7,13 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobwatch.llm.languages import REJECT_BELOW, UNKNOWN, identify, learn_profiles
 from jobwatch.llm.packing import pack_documents
 from jobwatch.llm.repeated_passages import remove_repeats
 from jobwatch.llm.similar_texts import similar_texts
-from jobwatch.llm.storage import stored
+from jobwatch.llm.storage import stored, with_row_key
 from jobwatch.llm.token_files import vocabulary_path
 from jobwatch.llm.toxicity import labelled_documents, learn_toxicity, score_toxicity
 
@@ -30,9 +31,10 @@ def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    first = similar_texts(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest id; rows that share an id are judged one by one."""
+    rows, key = with_row_key(docs)
+    first = similar_texts(rows, key=key).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return rows.join(first.hint("merge"), key, "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

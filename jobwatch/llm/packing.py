@@ -80,14 +80,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, lengths: tuple[int, ...] =
 
     def fill(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("size", "ascending")])
-        ids, sizes = group["doc_id"].to_numpy(), group["size"].to_numpy()
+        ids, sizes = group["doc_id"], group["size"].to_numpy()
         pieces = -(-sizes // longest)
         row = np.repeat(np.arange(len(ids)), pieces)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         held = np.minimum(longest, sizes[row] - piece * longest)
         bins, offsets, final = pack(held.tolist(), lengths)
         bins = np.array(bins, np.int64)
-        return pa.table({"doc_id": ids[row], "piece": piece.astype(np.int32), "piece_start": piece * longest, "n_tokens": held,
+        return pa.table({"doc_id": ids.take(pa.array(row)), "piece": piece.astype(np.int32), "piece_start": piece * longest, "n_tokens": held,
                          "sequence_id": (group["part"][0].as_py() << 32) + bins, "offset": np.array(offsets, np.int64),
                          "sequence_length": np.array(final, np.int64)[bins]})
 

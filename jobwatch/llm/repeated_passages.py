@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobwatch.llm.storage import extended, stored
+from jobwatch.llm.storage import extended, stored, with_row_key
 from jobwatch.llm.words import batch_words, mix, single_spaced, slices
 
 WINDOW = 20
@@ -127,14 +127,17 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, text: str = "text", key
 
     Words are runs of characters other than ASCII white space. A word goes if a
     window of ``width`` words that covers it starts earlier too, judged on the
-    given texts. ``key`` is a unique whole number. Texts without repeats stay as
-    they are, null ones and those shorter than a window included; in others, the
-    white space that followed a removed word goes with it. Columns named like
-    the two new ones are replaced.
+    given texts. Rows are taken in ascending order of ``key``, a whole number;
+    those with the same key follow each other in any order, so one of several
+    equal rows keeps its text, and null keys come first. Texts without repeats
+    stay as they are, null ones and those shorter than a window included; in
+    others, the white space that followed a removed word goes with it. Columns
+    named like the two new ones are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
-    repeats = repeated_windows(docs, width, text, key).withColumnRenamed("id", "_repeats_of")
-    joined = docs.join(repeats.hint("merge"), F.col(key).cast("long") == F.col("_repeats_of"), "left").drop("_repeats_of")
+    rows, row_key = with_row_key(docs, key, text)
+    repeats = repeated_windows(rows, width, text, row_key).withColumnRenamed("id", "_repeats_of")
+    joined = rows.join(repeats.hint("merge"), F.col(row_key).cast("long") == F.col("_repeats_of"), "left").drop("_repeats_of")
     names, place = docs.columns, docs.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +167,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, text: str = "text", key
             columns = [pa.array(texts, pa.string()) if i == place else batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts), pa.array(removed)], [*names, "n_words", "n_removed"])
 
-    return joined.select(*[docs[n] for n in names], "repeats").mapInArrow(cut, extended(docs.schema, "n_words long, n_removed long"))
+    return joined.select(*[rows[n] for n in names], "repeats").mapInArrow(cut, extended(docs.schema, "n_words long, n_removed long"))
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:

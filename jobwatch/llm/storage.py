@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobwatch.session import fresh_location
@@ -28,6 +29,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, str]:
+    """``docs``, and the name of a column that tells all its rows apart and ascends with ``key``.
+
+    That is ``key`` itself unless it has repeats or nulls. Then the rows are
+    numbered in its order, nulls first, and stored with their numbers.
+    """
+    rows, keys = docs.agg(F.count(F.lit(1)), F.count_distinct(F.col(key))).first()
+    if rows == keys:
+        return docs, key
+    order = [F.col(key), F.xxhash64(text)]  # one key's texts may be too many for a task
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows"), "_row"
+
+
 def extended(schema: StructType, more: str) -> StructType:
     """A schema followed by the columns of a DDL string."""
     return StructType([*schema.fields, *StructType.fromDDL(more).fields])

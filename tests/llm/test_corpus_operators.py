@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobwatch.llm import languages, merge_dropout, nearest, packing, spot_signatures, token_files, toxicity, url_lists
 from jobwatch.llm.rans import LANES, STEPS_PER_CHECKPOINT, Coder, FrequencyTable
 from jobwatch.llm.repeated_passages import remove_repeats
@@ -71,6 +72,20 @@ def test_repeats_equal_brute_force(docs, texts):
     assert all(r.text == texts[r.doc_id] and r.block == "x" for r in rows if r.n_removed == 0)
 
 
+def test_repeated_rows_keep_one_text(spark):
+    a, b, c, d = (" ".join(prose(40)) for _ in range(4))
+    rows = [(7, a), (7, a), (9, a), (8, b), (8, c), (None, d), (None, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    order = lambda row: (row[0] or 0, row[1] or "")
+    found = remove_repeats(docs).collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=order) == sorted(
+        [(7, a), (7, ""), (9, ""), (8, b), (8, c), (None, d), (None, ""), (None, None)], key=order)
+    kept = corpus_pipeline.distinct_texts(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=order) == sorted([(7, a), (8, b), (8, c), (None, d), (None, None)], key=order)
+    packed = packing.pack_documents(corpus_pipeline.without_repeats(spark, kept, ""), token_files.vocabulary_path()).collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 7, 8, 8]
+
+
 def test_single_spaced():
     import pyarrow as pa
 
