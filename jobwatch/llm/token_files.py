@@ -28,7 +28,7 @@ TOKENS_PER_TABLE = 1 << 22
 TOKENS_PER_BLOCK = 1 << 18
 TEXT_BYTES_PER_PARTITION = 48 << 20
 
-_SCHEMA = "part int, number int, first_doc long, frequencies binary, doc_ids array<long>, lengths array<int>, block binary"
+_SCHEMA = "part int, number int, place int, frequencies binary, doc_ids array<long>, lengths array<int>, block binary"
 _CACHED_PIECES, _CACHED_STEMS = 300_000, 600_000
 _LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 _workers: dict[str, WordEncoder] = {}
@@ -105,28 +105,28 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _coded(part: int, number: int, docs: list[int], ids: list[bytes]) -> Iterator[dict]:
+def _coded(part: int, number: int, docs: list[int | None], ids: list[bytes]) -> Iterator[dict]:
     """The rows of one stretch of documents: its frequency table, then its blocks."""
     lengths = [len(i) // 4 for i in ids]
     tokens = np.frombuffer(b"".join(ids), np.uint32)
     table = FrequencyTable.of(tokens)
     coder = Coder(table)
-    empty = {"part": part, "number": number, "first_doc": docs[0]}
+    empty = {"part": part, "number": number}
     yield empty | {"frequencies": table.to_bytes()}
-    start = first = size = 0
+    start = first = size = place = 0
     for i, length in enumerate(lengths):
         size += length
         if size >= TOKENS_PER_BLOCK or i == len(lengths) - 1:
-            yield empty | {"first_doc": docs[first], "doc_ids": docs[first:i + 1], "lengths": lengths[first:i + 1],
+            yield empty | {"place": place, "doc_ids": docs[first:i + 1], "lengths": lengths[first:i + 1],
                            "block": coder.encode(tokens[start:start + size])}
-            start, first, size = start + size, i + 1, 0
+            start, first, size, place = start + size, i + 1, 0, place + 1
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Encode whole texts, each followed by the end id, and store them in ascending order of ``key``.
 
-    ``key`` is a unique whole number. Null and empty texts hold the end id
-    alone. Returns the stored blocks. Each partition codes its documents in
+    ``key`` is a whole number; documents without one come first. Null and empty
+    texts hold the end id alone. Returns the stored blocks. Each partition codes its documents in
     stretches of about four million ids, so memory does not grow with the data.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -137,9 +137,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str
         from pyspark import TaskContext
 
         part, number = TaskContext.get().partitionId(), 0
-        held: tuple[list[int], list[bytes]] = ([], [])
+        held: tuple[list[int | None], list[bytes]] = ([], [])
         tokens = 0
-        schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("first_doc", pa.int64()),
+        schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("place", pa.int32()),
                             ("frequencies", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
                             ("lengths", pa.list_(pa.int32())), ("block", pa.binary())])
         end = array("I", [END_ID]).tobytes()
@@ -171,13 +171,13 @@ def read_tokens(blocks: DataFrame, with_ids: bool = True) -> DataFrame:
     names = ["doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids]
     tables = blocks.where("block is null").select("part", "number", "frequencies")
     coded = blocks.where("block is not null").drop("frequencies")
-    inside = Window.partitionBy("part").orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = coded.select("part", "first_doc", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x).alias("size"))
-    parts = sizes.groupBy("part").agg(F.sum("size").alias("size"), F.min("first_doc").alias("first"))
-    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("part").orderBy("number", "place").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = coded.select("part", "number", "place", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x).alias("size"))
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
                .join(parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")), "part")
-               .select("part", "first_doc", (F.col("inside") + F.col("before")).alias("offset")))
+               .select("part", "number", "place", (F.col("inside") + F.col("before")).alias("offset")))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_encoders()
@@ -199,7 +199,7 @@ def read_tokens(blocks: DataFrame, with_ids: bool = True) -> DataFrame:
                     columns.append(pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(tokens.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return (coded.join(offsets, ["part", "first_doc"]).join(tables, ["part", "number"])
+    return (coded.join(offsets, ["part", "number", "place"]).join(tables, ["part", "number"])
             .select("frequencies", "doc_ids", "lengths", "block", "offset")
             .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids))
 

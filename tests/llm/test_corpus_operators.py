@@ -120,6 +120,14 @@ def test_token_files_hold_the_library_ids(docs, texts):
     assert {r.doc_id: (r.start, r.ids, r.n_tokens, r.ids_crc32) for r in found} == expected
 
 
+def test_token_files_keep_documents_without_an_id(spark):
+    rows = [(k, " ".join(prose(30))) for k in (None, None, 1, 2, 2, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(token_files.read_tokens(token_files.write_tokens(docs, token_files.vocabulary_path())).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [k for k, _ in rows]
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+
+
 def test_merge_dropout_varies_and_decodes(spark):
     from sentencepiece import SentencePieceProcessor
 
