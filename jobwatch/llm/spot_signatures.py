@@ -50,19 +50,25 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(F.size(left) + F.size(right) == 0, 1.0).otherwise(common / (F.size(left) + F.size(right) - common))
 
 
-def similar_fingerprints(prints: DataFrame, percent: int = 80, key: str = "doc_id", spots: str = "spots") -> DataFrame:
-    """Pairs ``a < b`` of rows whose sets of spots have a similarity of ``percent`` / 100, with it.
-
-    Equal sets stand for one, the row with the smallest key; empty sets match
-    nothing. Sets are partitioned by length: bands are so wide that similar sets
+def similar_fingerprints(prints: DataFrame, percent: int = 80, key: str = "doc_id",
+                         spots: str = "spots") -> tuple[DataFrame, DataFrame]:
+    """Rows whose sets of spots have a similarity of at least ``percent`` / 100, as pairs and members.
+
+    Rows with equal sets are represented by the one with the smallest key. The
+    members are all rows: ``id`` and ``representative``. The pairs are those of
+    representatives, ``a < b``, with their ``similarity``. So two rows are similar
+    if they have the same representative or theirs are a pair. Empty and null
+    sets match nothing and represent themselves. ``key`` is unique. Sets are partitioned by length: bands are so wide that similar sets
     lie in the same or in neighbouring ones. Inside a band only sets meet that
     share one of their rarest spots and whose lengths allow the similarity.
     """
     share = percent / 100
     # Written first: a filter on a computed column would be moved below it and compute it for every word.
-    sets = (stored(prints.select(F.col(key).alias("id"), F.col(spots).alias("spots")), "spots").where(F.size("spots") > 0)
-            .groupBy("spots").agg(F.min("id").alias("id")).withColumn("size", F.size("spots")))
+    rows = stored(prints.select(F.col(key).alias("id"), F.col(spots).alias("spots")), "spots")
+    sets = (rows.where(F.size("spots") > 0).groupBy("spots").agg(F.min("id").alias("id")).withColumn("size", F.size("spots")))
     sets = stored(sets, "spot-sets")
+    members = (rows.join(sets.select("spots", F.col("id").alias("representative")), "spots", "left")
+               .select("id", F.coalesce("representative", "id").alias("representative")))
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(share - 1e-9)).cast("int")
     single = sets.select("id", "size", band.alias("band"), F.explode("spots").alias("spot"))
     counts = single.groupBy("spot").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -80,8 +86,9 @@ def similar_fingerprints(prints: DataFrame, percent: int = 80, key: str = "doc_i
         F.col("x.id").alias("x"), F.col("y.id").alias("y")).distinct()
     both = (pairs.join(sets.select(F.col("id").alias("x"), F.col("spots").alias("left")), "x")
             .join(sets.select(F.col("id").alias("y"), F.col("spots").alias("right")), "y"))
-    return (both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), likeness(F.col("left"), F.col("right")).alias("similarity"))
-            .where(F.col("similarity") >= share - 1e-9))
+    pairs = (both.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), likeness(F.col("left"), F.col("right")).alias("similarity"))
+             .where(F.col("similarity") >= share - 1e-9))
+    return pairs, members
 
 
 def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -236,13 +236,17 @@ def test_spots_and_next_text(spark, docs, texts):
 
 def test_similar_fingerprints_equal_brute_force(spark):
     sets = [sorted(rng.choice(60, rng.integers(5, 25), replace=False).tolist()) for _ in range(80)]
-    sets += [[*s[:-1], 99] for s in sets[:40]] + [[], []]
+    sets += [[*s[:-1], 99] for s in sets[:40]] + sets[:5] * 2 + [[1000, 1001, 1002]] * 3 + [[], []]
     rows = spark.createDataFrame(list(enumerate(sets)), "doc_id long, spots array<int>")
-    found = {(r.a, r.b) for r in spot_signatures.similar_fingerprints(rows).collect()}
-    first = {tuple(s): i for i, s in reversed(list(enumerate(sets))) if s}
-    brute = {tuple(sorted((i, j))) for s, i in first.items() for t, j in first.items()
-             if i < j and len({*s} & {*t}) >= 0.8 * len({*s} | {*t})}
+    pairs, members = spot_signatures.similar_fingerprints(rows)
+    linked, stands_for = {(r.a, r.b) for r in pairs.collect()}, {r.id: r.representative for r in members.collect()}
+    assert stands_for == {i: sets.index(s) if s else i for i, s in enumerate(sets)}
+    found = {(i, j) for i in stands_for for j in stands_for if i < j
+             and (stands_for[i] == stands_for[j] or tuple(sorted((stands_for[i], stands_for[j]))) in linked)}
+    brute = {(i, j) for i, s in enumerate(sets) for j, t in enumerate(sets)
+             if i < j and s and t and len({*s} & {*t}) >= 0.8 * len({*s} | {*t})}
     assert found == brute
+    assert all(stands_for[i] == i for pair in linked for i in pair)
 
 
 def test_url_lists_hold_only_while_listed(spark):
