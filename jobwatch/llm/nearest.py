@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobwatch.llm.words import mix
+
 SAMPLE_ROWS = 8000
 SAMPLE_QUERIES = 200
 TARGET_RECALL = 0.97
@@ -165,7 +167,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5, key: str
                 times = (high - low + 1)[asked]
                 who = np.repeat(asked, times)
                 offset = np.arange(len(who)) - np.repeat(np.cumsum(times) - times, times)
-                yield _rows(batch, who, ordering, low[who] + offset, ids[who] % chunks, True)
+                yield _rows(batch, who, ordering, low[who] + offset, _dealt(ids[who], chunks), True)
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
@@ -187,6 +189,11 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5, key: str
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _dealt(ids: np.ndarray, chunks: int) -> np.ndarray:
+    """A chunk for each id, by a hash: queries are often chosen by a pattern in their ids."""
+    return (mix(ids.astype(np.uint64)) % np.uint64(chunks)).astype(np.int64)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     """A list column of equally long vectors as a matrix in double precision."""
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)

@@ -194,6 +194,12 @@ def test_nearest_equals_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 50))
 
 
+def test_queries_fill_all_chunks_alike():
+    for chunks in (1, 2, 10, 50):
+        sizes = np.bincount(nearest._dealt(np.arange(0, 5_000_000, 50), chunks), minlength=chunks)
+        assert len(sizes) == chunks and sizes.max() < 1.2 * sizes.mean()
+
+
 def test_curves_find_neighbours_in_clusters():
     centres = rng.normal(size=(300, 32))
     clustered = centres[rng.integers(0, 300, 5000)] + rng.normal(size=(5000, 32)) * 0.1
