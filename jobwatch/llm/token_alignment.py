@@ -12,8 +12,8 @@ and aligned once, and its pairs count for as many documents as have it.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +27,46 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 COMMON_PAIRS = 1 << 18
 CHARACTERS_AT_ONCE = 1 << 18
+KNOWN_WORDS, LONG_WORD = 300_000, 64  # bound what a task remembers
 PAIR_BITS = 16  # an id of the second vocabulary fits into these
 
 
 class _Vocabulary:
-    """Encodes texts, and knows the bytes and the decimal form of every id."""
+    """Encodes whole texts, remembering the ids of each word.
+
+    Neither vocabulary joins a letter, digit or sign to a space after it, so a
+    text's ids are those of its words in a row, each with the space before it.
+    Texts in which a word begins otherwise, as after two spaces, are encoded at
+    once.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: list[bytes]) -> None:
         self.encode, self.pieces = encode, pieces
         self.sizes = np.array([len(p) for p in pieces], np.int64)
+        self.known: dict[str, bytes | None] = {}
 
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, none where its tokens' bytes are not the text with a space before it."""
-        return [ids if b"".join(map(self.pieces.__getitem__, ids)) == f" {text}".encode() else []
+    def _exact(self, texts: list[str]) -> list[bytes | None]:
+        """Ids of each text as 32-bit integers; none if their bytes are not the text with a space before it."""
+        return [array("I", ids).tobytes() if b"".join(map(self.pieces.__getitem__, ids)) == f" {text}".encode() else None
                 for ids, text in zip(self.encode(texts), texts, strict=True)]
 
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, none for texts that the vocabulary can't write exactly."""
+        words = [text.split(" ") for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(set().union(*words).difference(self.known))
+        for word, ids in zip(new, self._exact(new), strict=True):
+            self.known[word] = ids if word[:1].isalnum() or "!" <= word[:1] <= "~" else None
+        out = []
+        for text, own in zip(texts, words, strict=True):
+            ids = list(map(self.known.__getitem__, own))
+            out.append(self._exact([text])[0] or b"" if None in ids else b"".join(ids))
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
+        return out
+
 
 def _byte_vocabulary(path: str) -> _Vocabulary:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -67,10 +92,6 @@ def _piece_vocabulary(path: str) -> _Vocabulary:
     return _Vocabulary(lambda texts: model.encode(texts, num_threads=1), pieces)
 
 
-def _bounds(lists: list[list[int]]) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum([len(x) for x in lists]))).astype(np.int64)
-
-
 def _in_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> np.ndarray:
     """All ids in the order ``a1,a2|b1;a3|b2,b3``: three times the id, plus the number of the sign after it."""
     more_a, more_b = (np.append(g[1:] == g[:-1], False) for g in (group_a, group_b))
@@ -118,13 +139,15 @@ def _aligned(texts: list[str], first: _Vocabulary, second: _Vocabulary, spelled:
     ids_a, ids_b = first.whole(texts), second.whole(texts)
     for i, (x, y) in enumerate(zip(ids_a, ids_b, strict=True)):
         if not (texts[i] and x and y):
-            ids_a[i] = ids_b[i] = []
-    bounds_a, bounds_b = _bounds(ids_a), _bounds(ids_b)
-    a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (ids_a, ids_b))
+            ids_a[i] = ids_b[i] = b""
+    bounds_a, bounds_b = (np.cumsum([0, *(len(i) // 4 for i in ids)]) for ids in (ids_a, ids_b))
+    a, b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in (ids_a, ids_b))
     ends_a, ends_b = np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b])
-    shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    ends = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+    twice = np.append(ends[1:] == ends[:-1], False)[:len(ends)]
+    shared = ends[twice]
     # Between two neighbouring cuts of either vocabulary lies exactly one overlap.
-    cuts = np.union1d(ends_a, ends_b)
+    cuts = ends[~twice]
     pairs = a[np.searchsorted(ends_a, cuts)] << PAIR_BITS | b[np.searchsorted(ends_b, cuts)]
     text_ends = np.concatenate(([0], ends_a))[bounds_a]  # where each text's bytes begin and end
     link_bounds, group_bounds = np.searchsorted(cuts, text_ends, "right"), np.searchsorted(shared, text_ends, "right")
@@ -135,7 +158,9 @@ def _aligned(texts: list[str], first: _Vocabulary, second: _Vocabulary, spelled:
     groups = ["".join(words[i:j])[:-1] for i, j in zip(code_bounds[:-1].tolist(), code_bounds[1:].tolist(), strict=True)]
 
     owners = np.repeat(np.arange(len(texts)), np.diff(link_bounds))
-    distinct, times = np.unique(owners << 2 * PAIR_BITS | pairs, return_counts=True)
+    owned = np.sort(owners << 2 * PAIR_BITS | pairs)
+    firsts = np.flatnonzero(np.append(True, owned[1:] != owned[:-1])[:len(owned)])
+    distinct, times = owned[firsts], np.diff(np.append(firsts, len(owned)))
     pair_bounds = pa.array(np.searchsorted(distinct >> 2 * PAIR_BITS, np.arange(len(texts) + 1)).astype(np.int32))
     return [pa.array(np.diff(x)) for x in (bounds_a, bounds_b, group_bounds, link_bounds)] + [
         pa.array(groups, pa.string()),
