@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.functions import add_seconds, ts_lit
+from jobwatch.functions import add_seconds, seconds_between, ts_lit
 
 
 def _keys(active: DataFrame) -> list[str]:
@@ -82,16 +82,35 @@ def job_average_attach(active: DataFrame, job_base: DataFrame) -> DataFrame:
     return active.join(base, [k for k in keys if k in job_base.columns], "left")
 
 
-def long_running_jobs(active: DataFrame, job_base: DataFrame, factor: float = 1.0,
-                      min_runs: int = 1) -> DataFrame:
-    """Alert rows: running longer than ``factor`` times the mean of at least ``min_runs`` succeeded runs."""
-    keys = _keys(active)
-    base_keys = [k for k in keys if k in job_base.columns]
-    rows = active.join(job_base, base_keys).filter(
-        (F.col("job_execution_count") >= min_runs)
-        & (F.col("job_duration") > F.lit(float(factor)) * F.col("average_second")))
-    return rows.withColumn("average_duration", F.col("average_second")).withColumn(
-        "overrun_seconds", F.col("job_duration") - F.col("average_second"))
+def long_running_jobs(active: DataFrame, job_base: DataFrame, factor: float = 1.0, min_runs: int = 1) -> DataFrame:
+    """Alert rows: running longer than ``factor`` times the mean of at least ``min_runs`` succeeded runs.
+
+    Both frames are stored facts and are compared within each snapshot.
+    """
+    base = job_base.select("snapshot_key", "job_id", "job_execution_count", "average_duration")
+    return (active.join(base, ["snapshot_key", "job_id"])
+            .filter((F.col("job_execution_count") >= min_runs) & (F.col("job_duration") > F.lit(float(factor)) * F.col("average_duration")))
+            .withColumn("overrun_seconds", F.col("job_duration") - F.col("average_duration")))
+
+
+def step_overrun_alerts(active: DataFrame, run_steps: DataFrame, step_base: DataFrame, as_of) -> DataFrame:
+    """Running jobs whose current step has run longer than its mean succeeded duration.
+
+    The current step follows the last executed one, unless all rows of that one
+    in this run are retries: then it is being tried again.
+    """
+    run = ["job_id", "start_execution_date"]
+    last = F.coalesce("last_executed_step_id", F.lit(0))
+    own = (active.select(*run, "last_executed_step_id").join(run_steps.select("job_id", "step_id", "run_status", "start_date", "end_date"), "job_id")
+           .filter(F.col("start_date") >= F.col("start_execution_date")))
+    of_last = F.when(F.col("step_id") == F.col("last_executed_step_id"), F.col("run_status") == 2)
+    progress = own.groupBy(*run).agg(F.max("end_date").alias("_ended"), F.coalesce(F.every(of_last), F.lit(False)).alias("_retried"))
+    rows = active.select(*run, "last_executed_step_id").join(progress, run, "left").select(
+        "job_id", (last + F.when(F.col("_retried"), 0).otherwise(1)).alias("job_step_id"),
+        F.coalesce("_ended", "start_execution_date").alias("step_started"))
+    rows = (rows.withColumn("step_elapsed", seconds_between("step_started", ts_lit(as_of)))
+            .join(step_base.select("job_id", "job_step_id", F.col("average_second").alias("average_duration")), ["job_id", "job_step_id"]))
+    return rows.filter("step_elapsed > average_duration").withColumn("overrun_seconds", F.col("step_elapsed") - F.col("average_duration"))
 
 
 def step_completion_estimate(active: DataFrame, run_steps: DataFrame, step_base: DataFrame,

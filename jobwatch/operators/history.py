@@ -96,6 +96,12 @@ BASELINE_COLUMNS = {
 }
 
 
+def stored_baseline(totals: DataFrame) -> DataFrame:
+    """Totals of a history store with their integer mean."""
+    return totals.select("job_id", "job_step_id", "execution_count", "total_duration",
+                         _div("total_duration", "execution_count").alias("average_duration"), "added_count")
+
+
 def history_today(history_all: DataFrame, as_of) -> DataFrame:
     """Rows that started strictly after midnight of the snapshot day; no upper bound."""
     midnight = ts_lit(as_of).cast("date").cast("timestamp_ntz")

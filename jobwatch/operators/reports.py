@@ -6,7 +6,7 @@ first, so only the needed ``snapshot_key=`` folders are listed and read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,33 @@ def most_followed_job(active_jobs: DataFrame) -> DataFrame:
     per = (active_jobs.filter(F.col("job_key").isNotNull()).select("snapshot_key", "job_key").distinct()
            .groupBy("job_key").agg(F.count(F.lit(1)).alias("_n")))
     return per.orderBy(F.col("_n").desc(), F.col("job_key")).limit(1).select("job_key")
+
+
+def overrun_alert_report(alerts: DataFrame, latest: DataFrame, jobs: DataFrame) -> DataFrame:
+    """One row per run with alerts; ``latest`` has the running jobs of the newest snapshot."""
+    run = ["job_id", "start_execution_date"]
+    runs = alerts.groupBy(*run).agg(
+        F.min("snapshot_key").alias("first_alert_key"), F.max("snapshot_key").alias("last_alert_key"),
+        F.count(F.lit(1)).alias("alert_count"), F.max("overrun_seconds").alias("max_overrun_seconds"))
+    still = latest.select(*run).distinct().withColumn("still_running", F.lit(True))
+    return (runs.join(jobs.select("job_id", "job_name"), "job_id", "left").join(still, run, "left")
+            .select(*run, "job_name", "first_alert_key", "last_alert_key", "alert_count", "max_overrun_seconds",
+                    F.coalesce("still_running", F.lit(False)).alias("still_running")))
+
+
+def history_ranges(rows: DataFrame, active_jobs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each stored history row with the ranges of snapshots that hold it.
+
+    A snapshot holds the rows of its jobs that had ended when it was taken. A
+    job's snapshots fall into unbroken ranges; of each, a row is held from the
+    first snapshot that could see it.
+    """
+    in_order = Window.partitionBy("job_id").orderBy("snapshot_key")
+    listed = active_jobs.select("snapshot_key", "job_id", "job_key").join(snapshots, "snapshot_key")
+    ranges = (listed.withColumn("_range", F.col("snapshot_key") - F.row_number().over(in_order)).groupBy("job_id", "_range").agg(
+        F.min("snapshot_key").alias("_first"), F.max("snapshot_key").alias("last_snapshot_key"), F.max("job_key").alias("job_key"),
+        F.min("created_date").alias("_from"), F.max("created_date").alias("_until")))
+    held = rows.join(ranges, "job_id").filter(F.col("end_date") <= F.col("_until"))
+    return held.select(
+        "job_instance_id", F.when(F.col("end_date") <= F.col("_from"), F.col("_first")).otherwise(F.col("visible_key")).alias("first_snapshot_key"),
+        "last_snapshot_key", "job_id", "job_key", "job_step_id", "job_step_name", "run_status", "start_date", "run_duration", "end_date")

@@ -16,6 +16,7 @@ with time; it is metadata of the series (one entry per snapshot), not data.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from jobwatch.functions import add_seconds, seconds_between, ts_lit, whole_seconds
 from jobwatch.operators import history as hist_ops
 from jobwatch.session import checkpointed
-from jobwatch.sources.tables import distinct_instances
+from jobwatch.sources.history_store import HistoryStore
+from jobwatch.sources.tables import SchedulerTables, distinct_instances
 
 
 def _regular_step(ticks: list[tuple[int, object]]) -> int | None:
@@ -55,14 +57,18 @@ def first_visible_key(end: Column, ticks: list[tuple[int, object]]) -> Column:
     return F.when(before < len(ticks), first_key + before)
 
 
-def _running_totals(rows: DataFrame, keys: list[str], value: str, last_key: int) -> DataFrame:
+def _running_totals(rows: DataFrame, keys: list[str], value: str, last_key: int, earlier: DataFrame | None = None) -> DataFrame:
     """Per ``keys`` and snapshot: count and total of ``value`` over rows visible by then.
 
+    ``earlier`` adds counts and totals (``_k``, ``_n``, ``_s``) taken over rows that are not in ``rows``.
+
     ``rows`` carries ``_k``, the first snapshot that sees each row. Each
     cumulative row holds from its ``_k`` up to the next one, and is spread over
     that key range, so the result has one row per key and snapshot at most.
     """
     partial = rows.groupBy(*keys, "_k").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    if earlier is not None:
+        partial = partial.unionByName(earlier).groupBy(*keys, "_k").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
     order = Window.partitionBy(*keys).orderBy("_k")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = partial.select(
@@ -76,57 +82,102 @@ def _running_totals(rows: DataFrame, keys: list[str], value: str, last_key: int)
                         F.call_function("div", F.col("total_duration"), F.col("job_execution_count"))))
 
 
+# Width of the time buckets in which steps meet the runs they may belong to, in seconds.
+STEP_BUCKET_SECONDS = 900
+
+
 class SeriesHistory:
     """The history of the jobs active anywhere in a series, stamped with first visibility.
 
     ``history`` may still hold repeated copies of an instance: it is narrowed
-    to the series' jobs first and only that subset is deduplicated.
+    to the series' jobs first and only that subset is deduplicated. If part of it was counted before,
+    ``counted`` has those totals (``job_id, job_step_id, execution_count,
+    total_duration``), ``history`` only the rows since, and ``run_steps`` the
+    steps of the series' runs.
     """
 
     def __init__(self, history: DataFrame, active: DataFrame, ticks: list[tuple[int, object]],
-                 materialize: bool = False):
+                 materialize: bool = False, counted: DataFrame | None = None, run_steps: DataFrame | None = None):
         self.active = active
         self.ticks = ticks
         self.last_key = int(ticks[-1][0])
-
-        jobs = active.select("job_id").distinct()
-        history = history.select("job_id", "instance_id", "step_id", "run_status", "start_date", "end_date", "run_duration")
-        self.rows = (distinct_instances(history.join(jobs, "job_id", "left_semi"))
-                     .withColumn("_k", first_visible_key(F.col("end_date"), ticks))
-                     .filter(F.col("_k").isNotNull()))
+        self.rows = self._stamped(history)
         if materialize:
             self.rows = checkpointed(self.rows)
+        self.steps = self.rows if run_steps is None else self._stamped(run_steps)
+        self.counted = counted
+
+    def _stamped(self, history: DataFrame) -> DataFrame:
+        jobs = self.active.select("job_id").distinct()
+        history = history.select("job_id", "instance_id", "step_id", "run_status", "start_date", "end_date", "run_duration")
+        return (distinct_instances(history.join(jobs, "job_id", "left_semi"))
+                .withColumn("_k", first_visible_key(F.col("end_date"), self.ticks))
+                .filter(F.col("_k").isNotNull()))
+
+    def _baseline(self, of_steps: bool) -> DataFrame:
+        keys = ["job_id", "job_step_id"] if of_steps else ["job_id"]
+        rows = self.rows.withColumnRenamed("step_id", "job_step_id").filter("run_status = 1")
+        chosen = F.col("job_step_id") > 0 if of_steps else F.col("job_step_id") == 0
+        earlier = self.counted and self.counted.filter(chosen).select(
+            *keys, F.lit(int(self.ticks[0][0])).cast("long").alias("_k"), F.col("execution_count").alias("_n"),
+            F.col("total_duration").alias("_s")).join(self.active.select("job_id").distinct(), "job_id", "left_semi")
+        totals = _running_totals(rows.filter(chosen).select(*keys, "run_duration", "_k"), keys, "run_duration", self.last_key, earlier)
+        return totals.join(self.active.select("snapshot_key", "job_id").distinct(), ["snapshot_key", "job_id"], "left_semi")
 
     def step_baseline(self) -> DataFrame:
-        steps = self.rows.filter((F.col("step_id") > 0) & (F.col("run_status") == 1)).select(
-            "job_id", F.col("step_id").alias("job_step_id"), "run_duration", "_k")
-        totals = _running_totals(steps, ["job_id", "job_step_id"], "run_duration", self.last_key)
-        return totals.join(self.active.select("snapshot_key", "job_id").distinct(), ["snapshot_key", "job_id"],
-                           "left_semi")
+        return self._baseline(True)
 
     def job_baseline(self) -> DataFrame:
-        runs = self.rows.filter((F.col("step_id") == 0) & (F.col("run_status") == 1)).select(
-            "job_id", "run_duration", "_k")
-        totals = _running_totals(runs, ["job_id"], "run_duration", self.last_key)
-        return totals.join(self.active.select("snapshot_key", "job_id").distinct(), ["snapshot_key", "job_id"],
-                           "left_semi")
-
-    def current_run_steps(self) -> DataFrame:
-        """Step rows (any status) of each active row's run that its snapshot can see.
-
-        Rows are first cut to those that started no earlier than the job's
-        earliest active run start, a join with one row per job, so the
-        per-snapshot join only meets the steps of recent runs.
+        return self._baseline(False)
+
+    def run_progress(self) -> DataFrame:
+        """Per active row: the succeeded steps of its run that its snapshot can see, and the latest-ending step of any status.
+
+        Each step is matched once with its run, not with every snapshot of it.
+        A run reaches from its start to the last snapshot that shows it, and
+        meets the steps that start in the same stretch of time. What a run has
+        done by each snapshot is then a running total over its steps.
         """
-        earliest = self.active.groupBy("job_id").agg(F.min("start_execution_date").alias("_from"))
-        recent = (self.rows.filter(F.col("step_id") > 0).join(earliest, "job_id")
-                  .filter(F.col("start_date") >= F.col("_from"))
-                  .select("job_id", "instance_id", "step_id", "run_status", "start_date", "end_date",
-                          "run_duration", "_k"))
-        runs = self.active.select("snapshot_key", "job_id", "start_execution_date")
-        return (runs.join(recent, "job_id")
-                .filter((F.col("start_date") >= F.col("start_execution_date"))
-                        & (F.col("_k") <= F.col("snapshot_key"))))
+        run = ["job_id", "start_execution_date"]
+
+        def bucket(time: Column) -> Column:
+            return F.call_function("div", whole_seconds(time), F.lit(STEP_BUCKET_SECONDS))
+
+        runs = self.active.groupBy(*run).agg(F.max("as_of").alias("_last"))
+        runs = runs.withColumn("_b", F.explode(F.sequence(bucket(F.col("start_execution_date")), bucket(F.col("_last")))))
+        steps = self.steps.filter("step_id > 0").withColumn("_b", bucket(F.col("start_date")))
+        inside = (F.col("start_date") >= F.col("start_execution_date")) & (F.col("start_date") <= F.col("_last"))
+        done = F.col("run_status") == 1
+        partial = (steps.join(runs, ["job_id", "_b"]).filter(inside).groupBy(*run, "_k").agg(
+            F.sum(F.when(done, F.col("run_duration"))).alias("_s"), F.max(F.when(done, F.col("step_id"))).alias("_m"),
+            F.max(F.struct("end_date", "instance_id", "step_id")).alias("_l")))
+        order = Window.partitionBy(*run).orderBy("_k")
+        upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        until = F.coalesce(F.lead("_k").over(order) - 1, F.lit(self.last_key).cast("long"))
+        progress = partial.select(
+            *run, F.sum("_s").over(upto).cast("long").alias("steps_completed_duration"), F.max("_m").over(upto).alias("last_step_completed"),
+            F.max("_l").over(upto)["step_id"].alias("latest_step"), F.sequence("_k", until).alias("_keys"))
+        return (progress.withColumn("snapshot_key", F.explode("_keys")).drop("_keys")
+                .join(self.active.select("snapshot_key", *run), ["snapshot_key", *run], "left_semi"))
+
+
+def history_since_stored(store: HistoryStore, tables: SchedulerTables, active: DataFrame,
+                         ticks: list[tuple[int, object]]) -> tuple[SeriesHistory, Callable[..., None]]:
+    """What each snapshot of a series sees, reading only the history that earlier ones left; and how to store the rest.
+
+    Snapshots made anew, after others, start from the load that their first
+    instant can see. The second result adds the history up to an instant to the
+    store; its arguments are those of ``HistoryStore.load``.
+    """
+    known, latest = store.latest(by=ticks[0][1]), store.latest()
+    fresh = checkpointed(store.fresh(tables.raw_history, known, ticks[-1][1]))
+    seen = SeriesHistory(fresh, active, ticks, counted=store.totals(known), run_steps=tables.steps_since(active))
+
+    def keep(until, **options) -> None:
+        up_to_date = known == latest and until == ticks[-1][1]
+        store.load(tables.raw_history, until, fresh if up_to_date else None, **options)
+
+    return seen, keep
 
 
 def series_estimates(active: DataFrame, history: DataFrame, ticks: list[tuple[int, object]],
@@ -134,10 +185,7 @@ def series_estimates(active: DataFrame, history: DataFrame, ticks: list[tuple[in
     """Every active row with elapsed time, progress, remaining time and estimated end at its own instant."""
     seen = seen or SeriesHistory(history, active, ticks)
     keys = ["snapshot_key", "job_id"]
-    run_steps = seen.current_run_steps()
-    completed = (run_steps.filter(F.col("run_status") == 1).groupBy(*keys).agg(
-        F.sum("run_duration").cast("long").alias("steps_completed_duration"),
-        F.max("step_id").alias("last_step_completed")))
+    completed = seen.run_progress().select(*keys, "steps_completed_duration", "last_step_completed")
     base = seen.step_baseline()
     remaining = (active.select(*keys, "last_executed_step_id").join(base, keys)
                  .filter(F.col("job_step_id") > F.coalesce(F.col("last_executed_step_id"), F.lit(0)))
@@ -153,6 +201,5 @@ def series_estimates(active: DataFrame, history: DataFrame, ticks: list[tuple[in
 def last_visible_step(active: DataFrame, history: DataFrame, ticks: list[tuple[int, object]],
                       seen: SeriesHistory | None = None) -> DataFrame:
     """Per active row: the step of its run's latest-ending step row visible at its instant, any status."""
-    run_steps = (seen or SeriesHistory(history, active, ticks)).current_run_steps()
-    latest = F.max_by("step_id", F.struct("end_date", "instance_id"))
-    return run_steps.groupBy("snapshot_key", "job_id").agg(latest.alias("last_executed_step_id"))
+    progress = (seen or SeriesHistory(history, active, ticks)).run_progress()
+    return progress.select("snapshot_key", "job_id", F.col("latest_step").alias("last_executed_step_id"))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from jobwatch import schemas
 from jobwatch.functions import add_seconds, norm_id, seconds_between, ts_lit
-from jobwatch.operators import activity, audit, dimension, forecast, history, models, reliability, runs
+from jobwatch.operators import activity, audit, dimension, feed, forecast, history, models, profiles, reliability, runs
 from jobwatch.operators import series as series_ops
-from jobwatch.plans import capture, ingest
+from jobwatch.plans import capture, ingest, mart_jobs
 from jobwatch.plans import series as plans_series
 from jobwatch.plans.capture import EXTRACT_AS_OF, CaptureFrames
 from jobwatch.session import checkpointed, fresh_location
+from jobwatch.sources.history_store import HistoryStore
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables
 from jobwatch.streaming import history as stream_history
@@ -163,6 +164,20 @@ def step_baseline(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) ->
                        "total_duration", "average_duration")
 
 
+def baseline_incremental_load(spark: SparkSession, source_dir: str, first_until: str = "2026-11-29 00:00:00",
+                              store_root: str | None = None) -> DataFrame:
+    """Stored duration baselines of all jobs and steps after two loads, the second adding only what the first left.
+
+    The first load takes the history that ended by ``first_until``, the second
+    all there is. Step 0 is the whole run. ``added_count`` tells how many rows
+    the last load added.
+    """
+    store = HistoryStore(spark, store_root or fresh_location(spark, "baselines"))
+    raw = SchedulerTables(spark, source_dir).raw_history
+    store.load(raw, until=first_until)
+    return history.stored_baseline(store.totals(store.load(raw)))
+
+
 def history_today(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> DataFrame:
     """Succeeded history rows of running jobs that started after midnight of the snapshot day."""
     return history.history_today(_frames(spark, source_dir, as_of).history_all, as_of)
@@ -227,13 +242,15 @@ def job_average_attach(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF
 
 def long_running_jobs(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF, factor: float = 1.0,
                       min_runs: int = 1, mart_root: str | None = None) -> DataFrame:
-    """Stored alerts for running jobs that have run longer than ``factor`` times their mean succeeded run."""
-    mart, f = _fresh_mart(spark, mart_root, "alert-mart"), _frames(spark, source_dir, as_of)
-    key = mart.highest_key() + 1
-    alerts = forecast.long_running_jobs(f.active, f.job_base, factor, min_runs)
-    alerts = alerts.drop("snapshot_key", "job_key").join(f.active.select("job_id", "job_key"), "job_id")
-    mart.write_facts("long_running_alerts", alerts.withColumn("snapshot_key", F.lit(key)), [key])
-    mart.register(as_of)
+    """Stored alerts for running jobs that have run longer than ``factor`` times their mean succeeded run.
+
+    They are stored under the key of the mart's snapshot of ``as_of``, which is captured if the mart lacks it.
+    """
+    mart = _fresh_mart(spark, mart_root, "alert-mart")
+    key = mart.key_at(as_of)
+    if key is None:
+        key = capture.capture_snapshot(SchedulerTables(spark, source_dir), mart, as_of, copy_history=False)
+    mart_jobs.store_overrun_alerts(mart, key, key, factor, min_runs)
     return mart.read("long_running_alerts", key, key).select("job_id", "start_execution_date", "job_duration", "average_duration",
                        "job_execution_count", "overrun_seconds")
 
@@ -244,6 +261,13 @@ def step_completion_estimate(spark: SparkSession, source_dir: str, as_of=EXTRACT
         "job_id", "job_step_id", "average_duration", "predicted_end")
 
 
+def step_overrun_alerts(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> DataFrame:
+    """Running, monitored jobs whose current step has run longer than it usually does."""
+    f = _frames(spark, source_dir, as_of)
+    return forecast.step_overrun_alerts(f.active, f.run_steps, f.step_base, as_of).select(
+        "job_id", "job_step_id", "step_started", "step_elapsed", "average_duration", "overrun_seconds")
+
+
 def completion_estimate_adjusted(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF) -> DataFrame:
     """Job estimate that counts time already spent in the current step."""
     f = _frames(spark, source_dir, as_of)
@@ -319,6 +343,35 @@ def historical_overrun_runs(spark: SparkSession, source_dir: str, factor: float
     return runs.historical_overruns(history, factor, min_prior)
 
 
+def slow_run_causes(spark: SparkSession, source_dir: str, factor: float = 2.0, min_prior: int = 5) -> DataFrame:
+    """For each run that took far longer than usual, the step that lost the most time."""
+    steps = SchedulerTables(spark, source_dir).history_where(F.col("step_id") > 0)
+    return runs.slow_run_causes(steps, historical_overrun_runs(spark, source_dir, factor, min_prior))
+
+
+def baseline_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration baselines of all jobs and steps, split by the job's version at the time."""
+    t = SchedulerTables(spark, source_dir)
+    return profiles.baseline_by_version(t.history_where(F.col("run_status") == 1), t.read("job_versions"), t.catalog)
+
+
+def job_step_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalogued job's steps in their definition, with how long each usually takes."""
+    t = SchedulerTables(spark, source_dir)
+    steps = t.history_where((F.col("step_id") > 0) & (F.col("run_status") == 1)).withColumnRenamed("step_id", "job_step_id")
+    return profiles.job_step_profile(t.catalog, t.steps, history.step_baseline(steps))
+
+
+def missed_start_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled starts that fell due while the feed was watching, with their delay, and those that never happened."""
+    return feed.missed_starts(SchedulerTables(spark, source_dir).polls)
+
+
+def snapshot_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour: extracts that the poll feed skipped, delivered late or delivered twice."""
+    return feed.snapshot_gaps(SchedulerTables(spark, source_dir).read("poll_deliveries"))
+
+
 def job_concurrency_by_minute(spark: SparkSession, source_dir: str, as_of=EXTRACT_AS_OF,
                               first_minute: str | None = None) -> DataFrame:
     """Distinct jobs running at each minute from midnight of the day before ``as_of`` up to it."""

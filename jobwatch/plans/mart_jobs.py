@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
-from jobwatch.operators import activity, dimension, reports
+from jobwatch.operators import activity, dimension, forecast, reports
 from jobwatch.plans.capture import EXTRACT_AS_OF
 from jobwatch.session import checkpointed
 from jobwatch.sources.mart import Mart
@@ -76,6 +76,43 @@ def snapshot_register(spark: SparkSession, mart_root: str, as_of) -> DataFrame:
     return mart.read("snapshots", key, key)
 
 
+def store_overrun_alerts(mart: Mart, first_key: int, last_key: int, factor: float = 1.0, min_runs: int = 1) -> None:
+    """Store the overrun alerts of a range of snapshots, each under its own key; doing so again replaces them."""
+    active, base = (mart.read(table, first_key, last_key) for table in ("active_jobs", "job_baseline"))
+    mart.write_facts("long_running_alerts", forecast.long_running_jobs(active.drop("average_duration"), base, factor, min_runs),
+                     list(range(first_key, last_key + 1)))
+
+
+def overrun_alert_report(spark: SparkSession, mart_root: str) -> DataFrame:
+    """Per run with stored alerts: since when, how often and by how much it was overdue, and whether it still runs.
+
+    Snapshots that have no alerts stored yet get theirs first.
+    """
+    mart = Mart(spark, mart_root)
+    last = mart.highest_key()
+    stored = mart.raw("alerted_snapshots").agg(F.max("snapshot_key")).first()[0] or 0
+    if last > stored:
+        store_overrun_alerts(mart, stored + 1, last)
+        mart.write_facts("alerted_snapshots", mart.read("snapshots", last, last))
+    return reports.overrun_alert_report(mart.read("long_running_alerts"), mart.read("active_jobs", last, last), mart.dimension())
+
+
+def mart_history_compact(spark: SparkSession, mart_root: str) -> DataFrame:
+    """Each history row that the poll stream's snapshots hold, once for every unbroken range of snapshots holding it."""
+    mart = Mart(spark, mart_root)
+    heads = mart.read("snapshots")
+    return reports.history_ranges(mart.history_store().finished("rows"), mart.read("active_jobs"), heads)
+
+
+def snapshot_history(spark: SparkSession, mart_root: str, snapshot_key: int) -> DataFrame:
+    """The history rows that one snapshot of the poll stream holds: those of its jobs that had ended by then."""
+    mart = Mart(spark, mart_root)
+    active = mart.read("active_jobs", snapshot_key, snapshot_key).select("job_id", "job_key")
+    taken = mart.read("snapshots", snapshot_key, snapshot_key).select("created_date")
+    return (mart.history_store().finished("rows").join(active, "job_id").join(F.broadcast(taken), F.col("end_date") <= F.col("created_date"))
+            .drop("created_date", "visible_key"))
+
+
 KEYED_FACTS = ("active_jobs", "active_step_history", "active_job_history", "job_baseline", "step_baseline")
 
 

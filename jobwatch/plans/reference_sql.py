@@ -645,3 +645,115 @@ WHERE stop_execution_date IS NOT NULL AND stop_execution_date IS DISTINCT FROM o
 HISTORY_STREAM_INGEST_SQL = _with("""
 SELECT instance_id, job_id, step_id, step_name, run_status, start_date, dur_s AS run_duration, end_date FROM hist
 """)
+
+
+# Incremental baselines and reports on versions, steps and the poll feed.
+
+BASELINE_INCREMENTAL_LOAD_SQL = _with("""
+SELECT job_id, step_id AS job_step_id, count(*)::BIGINT AS execution_count, sum(dur_s)::BIGINT AS total_duration,
+       (sum(dur_s) // count(*))::BIGINT AS average_duration,
+       count(*) FILTER (WHERE end_date > TIMESTAMP '2026-11-29 00:00:00')::BIGINT AS added_count
+FROM hist WHERE run_status = 1 GROUP BY ALL
+""")
+
+BASELINE_BY_VERSION_SQL = _with("""
+, saved AS (SELECT DISTINCT lower(job_id) AS job_id, version_number, valid_from FROM job_versions)
+, ok AS (SELECT instance_id, job_id, step_id, dur_s, start_date FROM hist WHERE run_status = 1)
+, v AS (SELECT o.instance_id, max(s.version_number) AS version_number
+        FROM ok o JOIN saved s ON s.job_id = o.job_id AND s.valid_from <= o.start_date GROUP BY o.instance_id)
+SELECT o.job_id, o.step_id AS job_step_id, v.version_number, count(*)::BIGINT AS execution_count,
+       sum(o.dur_s)::BIGINT AS total_duration, (sum(o.dur_s) // count(*))::BIGINT AS average_duration,
+       coalesce(v.version_number = any_value(c.version_number), false) AS is_current
+FROM ok o LEFT JOIN v ON v.instance_id = o.instance_id LEFT JOIN job_catalog c ON lower(c.job_id) = o.job_id
+GROUP BY o.job_id, o.step_id, v.version_number
+""")
+
+SLOW_RUN_CAUSES_SQL = f"""
+WITH over AS ({HISTORICAL_OVERRUN_RUNS_SQL}),
+steps AS ({_with("SELECT job_id, step_id, run_status, start_date, end_date, dur_s FROM hist WHERE step_id > 0")}),
+spent AS (
+  SELECT o.run_instance_id, o.job_id, o.run_start, s.step_id, sum(s.dur_s)::BIGINT AS step_duration
+  FROM over o JOIN steps s ON s.job_id = o.job_id AND s.start_date >= o.run_start
+   AND s.end_date <= o.run_start + to_seconds(o.duration)
+  GROUP BY ALL
+),
+normal AS (
+  SELECT p.*, coalesce((SELECT sum(s.dur_s) // count(*) FROM steps s WHERE s.job_id = p.job_id AND s.step_id = p.step_id
+                          AND s.run_status = 1 AND s.start_date < p.run_start), 0)::BIGINT AS normal_duration
+  FROM spent p
+),
+worst AS (
+  SELECT *, step_duration - normal_duration AS excess_seconds FROM normal
+  QUALIFY row_number() OVER (PARTITION BY run_instance_id ORDER BY step_duration - normal_duration DESC, step_id) = 1
+)
+SELECT o.run_instance_id, o.job_id, o.run_start, o.overrun_seconds, w.step_id AS job_step_id, w.step_duration, w.normal_duration,
+       w.excess_seconds
+FROM over o LEFT JOIN worst w ON w.run_instance_id = o.run_instance_id
+"""
+
+STEP_OVERRUN_ALERTS_SQL = _with(f"""
+, own AS (
+  SELECT a.job_id, max(h.end_date) AS ended,
+         coalesce(bool_and(h.run_status = 2) FILTER (WHERE h.step_id = a.last_executed_step_id), false) AS retried
+  FROM act a JOIN hist h ON h.job_id = a.job_id AND h.step_id > 0 AND h.start_date >= a.start_execution_date
+  GROUP BY a.job_id
+)
+, now_in AS (
+  SELECT a.job_id, CASE WHEN o.retried THEN a.last_executed_step_id ELSE coalesce(a.last_executed_step_id, 0) + 1 END AS job_step_id,
+         coalesce(o.ended, a.start_execution_date) AS step_started
+  FROM act a LEFT JOIN own o ON o.job_id = a.job_id
+)
+, timed AS (
+  SELECT n.*, epoch_us({AS_OF}) // 1000000 - epoch_us(n.step_started) // 1000000 AS step_elapsed,
+         (b.ts // b.c)::BIGINT AS average_duration
+  FROM now_in n JOIN sb b ON b.job_id = n.job_id AND b.step_id = n.job_step_id
+)
+SELECT *, step_elapsed - average_duration AS overrun_seconds FROM timed WHERE step_elapsed > average_duration
+""")
+
+JOB_STEP_PROFILE_SQL = _with("""
+, defined AS (SELECT DISTINCT ON (lower(job_id), step_id) lower(job_id) AS job_id, step_id, step_name, subsystem, database_name FROM job_steps)
+, named AS (SELECT lower(job_id) AS job_id, name FROM job_catalog)
+, usual AS (SELECT job_id, step_id, count(*)::BIGINT AS n, (sum(dur_s) // count(*))::BIGINT AS mean
+            FROM hist WHERE step_id > 0 AND run_status = 1 GROUP BY ALL)
+, listed AS (
+  SELECT coalesce(n.job_id, d.job_id) AS job_id, n.name AS job_name, d.step_id AS job_step_id, d.step_name, d.subsystem, d.database_name
+  FROM named n FULL JOIN defined d ON d.job_id = n.job_id
+)
+SELECT l.*, coalesce(u.n, 0)::BIGINT AS execution_count, u.mean AS average_duration,
+       CASE WHEN sum(u.mean) OVER (PARTITION BY l.job_id) > 0 THEN u.mean / sum(u.mean) OVER (PARTITION BY l.job_id) END AS duration_share
+FROM listed l LEFT JOIN usual u ON u.job_id = l.job_id AND u.step_id = l.job_step_id
+""")
+
+MISSED_START_REPORT_SQL = """
+WITH taken AS (SELECT captured_at, lead(captured_at) OVER (ORDER BY captured_at) AS following FROM (SELECT DISTINCT captured_at FROM activity_polls)),
+due AS (
+  SELECT DISTINCT lower(p.job_id) AS job_id, p.next_scheduled_run_date AS due_at FROM activity_polls p JOIN taken t ON t.captured_at = p.captured_at
+  WHERE p.next_scheduled_run_date > p.captured_at AND t.following >= p.next_scheduled_run_date
+    AND p.next_scheduled_run_date <= (SELECT max(captured_at) FROM activity_polls) - INTERVAL 60 SECOND
+),
+ranged AS (SELECT *, lead(due_at) OVER (PARTITION BY job_id ORDER BY due_at) AS until FROM due)
+SELECT r.job_id, r.due_at, min(p.start_execution_date) AS started_at,
+       epoch_us(min(p.start_execution_date)) // 1000000 - epoch_us(r.due_at) // 1000000 AS delay_seconds,
+       min(p.start_execution_date) IS NULL AS missed
+FROM ranged r LEFT JOIN activity_polls p ON lower(p.job_id) = r.job_id AND p.start_execution_date >= r.due_at
+ AND (r.until IS NULL OR p.start_execution_date < r.until)
+GROUP BY r.job_id, r.due_at
+"""
+
+SNAPSHOT_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT captured_at, received_at FROM poll_deliveries),
+seen AS (SELECT *, max(captured_at) OVER w AS before, min(received_at) OVER (PARTITION BY captured_at) AS first_arrival FROM d
+         WINDOW w AS (ORDER BY received_at, captured_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+kinds AS (SELECT *, CASE WHEN before IS NULL OR captured_at > before THEN 'accepted' WHEN received_at > first_arrival THEN 'repeated'
+                         ELSE 'late' END AS kind FROM seen),
+minutes AS (SELECT unnest(generate_series((SELECT date_trunc('minute', min(captured_at)) FROM d),
+                                          (SELECT date_trunc('minute', max(captured_at)) FROM d), INTERVAL 1 MINUTE)) AS m),
+due AS (SELECT date_trunc('hour', m) AS hour, count(*) AS n,
+               count(*) FILTER (WHERE m NOT IN (SELECT date_trunc('minute', captured_at) FROM d)) AS missing FROM minutes GROUP BY 1)
+SELECT u.hour, any_value(u.n)::BIGINT AS due_minutes, any_value(u.missing)::BIGINT AS missing_minutes,
+       count(*) FILTER (WHERE kind = 'accepted')::BIGINT AS accepted, count(*) FILTER (WHERE kind = 'late')::BIGINT AS late,
+       count(*) FILTER (WHERE kind = 'repeated')::BIGINT AS repeated,
+       max(epoch_us(received_at) - epoch_us(captured_at)) // 1000000 AS longest_delay
+FROM due u LEFT JOIN kinds k ON date_trunc('hour', k.captured_at) = u.hour GROUP BY u.hour
+"""

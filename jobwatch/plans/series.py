@@ -29,14 +29,12 @@ def store_series(tables: SchedulerTables, mart: Mart, active: DataFrame, ticks:
     """Compute and commit the snapshots of ``ticks`` from their ``active`` rows.
 
     ``active`` has ``snapshot_key``, ``as_of`` and the activity columns, one
-    row per (snapshot, running monitored job). Jobs first seen in the series
+    row per (snapshot, running monitored job). It is read often and should be checkpointed. Jobs first seen in the series
     join the dimension keyed in (first snapshot, job id) order, as loading the
     snapshots one after the other would key them.
     """
     spark = mart.spark
     history = tables.typed_history if history is None else history
-    # One row per (snapshot, running job): small, and read by every table written below.
-    active = checkpointed(active)
     mart.seed_dimension(tables.job_dim)
     stored = dimension.conform_dim(mart.dimension())
     additions = dimension.job_dim_additions_first_seen(stored, tables.catalog, active.select("snapshot_key", "job_id"))
@@ -70,17 +68,26 @@ def capture_poll_batch(tables: SchedulerTables, mart: Mart, polls: DataFrame) ->
     """Store a snapshot for every accepted delivery in one micro-batch of polls; returns those stored.
 
     The mart's ``poll_deliveries`` table has each delivery once, with the
-    skipped ones. Rows of a delivery that arrive later rebuild its snapshot
+    skipped ones. History is read from where the last batch left it, and each row that a
+    snapshot holds is stored once. Rows of a delivery that arrive later rebuild its snapshot
     under its key, and a replayed batch stores the same snapshots again.
     """
     log = DeliveryLog(mart.spark, mart.path("poll_deliveries"), mart.path("polled_rows"))
+    store = mart.history_store()
     due = log.receive(polls, mart.last_capture_time(), mart.highest_key())
     if not due:
         return due
     rows = log.rows(due).withColumnRenamed("seq", "snapshot_key")
     monitored = activity.exclude_jobs(rows.filter(activity.is_running(rows)), mart.exclusions(tables.excluded))
     active = monitored.select("snapshot_key", F.col("captured_at").alias("as_of"), *ACTIVITY_COLUMNS)
-    store_series(tables, mart, active, [(k, c) for c, _, k in due])
+    active = checkpointed(active)
+    ticks = [(k, c) for c, _, k in due]
+    seen, keep = series.history_since_stored(store, tables, active, ticks)
+    # Kept before the headers, so that a snapshot never lacks its history. Jobs first seen in a
+    # delivery that was completed late may have ended runs since.
+    since = [(k, c) for c, _, k in log.numbered(ticks[0][0])]
+    keep(since[-1][1], followed=active, visible_key=lambda end: series.first_visible_key(end, since))
+    store_series(tables, mart, active, ticks, seen=seen)
     return due
 
 
@@ -174,5 +181,5 @@ def backfill_series(tables: SchedulerTables, mart: Mart, first, count: int = 60,
     ticks = regular_ticks(first, count, every_seconds, mart.highest_key() + 1)
     history = tables.typed_history
     active, seen = backfill_frames(tables, ticks, every_seconds, history)
-    store_series(tables, mart, active, ticks, history, seen)
+    store_series(tables, mart, checkpointed(active), ticks, history, seen)
     return ticks

@@ -48,6 +48,10 @@ JOB_DIM = struct(
     ("job_key", L), ("job_id", S), ("job_name", S), ("created_date", TS), ("modified_date", TS),
     ("version_number", I))
 
+JOB_VERSIONS = struct(("job_id", S), ("version_number", I), ("valid_from", TS), ("changed_by", S))
+
+POLL_DELIVERIES = struct(("captured_at", TS), ("received_at", TS))
+
 SOURCE_SCHEMAS = {
     "agent_sessions": AGENT_SESSIONS,
     "job_catalog": JOB_CATALOG,
@@ -57,6 +61,8 @@ SOURCE_SCHEMAS = {
     "activity_polls": ACTIVITY_POLLS,
     "excluded_jobs": EXCLUDED_JOBS,
     "job_dim": JOB_DIM,
+    "job_versions": JOB_VERSIONS,
+    "poll_deliveries": POLL_DELIVERIES,
 }
 
 # Conformed history: one row per distinct, valid instance.
@@ -123,6 +129,7 @@ MART_SCHEMAS = {
     "job_baseline": JOB_BASELINE,
     "step_baseline": STEP_BASELINE,
     "long_running_alerts": LONG_RUNNING_ALERTS,
+    "alerted_snapshots": SNAPSHOTS,
     "basic_active_jobs": BASIC_ACTIVE_JOBS,
     "basic_job_catalog": BASIC_JOB_CATALOG,
     "basic_history": BASIC_HISTORY,

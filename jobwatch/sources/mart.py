@@ -20,6 +20,7 @@ from jobwatch import schemas
 from jobwatch.functions import norm_id, ts_lit
 from jobwatch.operators.dimension import conform_dim
 from jobwatch.session import checkpointed, exists
+from jobwatch.sources.history_store import HistoryStore
 
 
 class Mart:
@@ -132,6 +133,14 @@ class Mart:
         staged = checkpointed(dim.select(*schemas.JOBS.fieldNames()))
         staged.write.mode("overwrite").parquet(self.path("jobs"))
 
+    def key_at(self, created_date) -> int | None:
+        """Key of the snapshot taken at an instant, the highest of several."""
+        return self.snapshots().filter(F.col("created_date") == ts_lit(created_date)).agg(F.max("snapshot_key")).first()[0]
+
+    def history_store(self) -> HistoryStore:
+        """The history that the poll stream's snapshots hold, each row stored once."""
+        return HistoryStore(self.spark, self.path("history_store"))
+
     def exclusions(self, source: DataFrame) -> DataFrame:
         """The do-not-monitor list that captures obey: the extract's and the mart's own."""
         return source.select("job_id").unionByName(self.raw("excluded_jobs").select("job_id"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from jobwatch import schemas
 from jobwatch.functions import seconds_between
 from jobwatch.operators import activity, series
+from jobwatch.session import checkpointed
+from jobwatch.sources.history_store import HistoryStore
 from jobwatch.sources.tables import SchedulerTables
 from jobwatch.streaming.deliveries import DeliveryLog, read_or_empty, table_files
 
@@ -81,50 +83,46 @@ def start_running_counts(spark: SparkSession, polls_dir: str, excluded: DataFram
 
 ALERT_SCHEMA = ("job_id string, start_execution_date timestamp_ntz, alert_at timestamp_ntz, "
                 "job_duration bigint, average_duration bigint, overrun_seconds bigint")
+OPEN_SCHEMA = "job_id string, start_execution_date timestamp_ntz"
 
 
 def start_long_running_alerts(spark: SparkSession, polls_dir: str, tables: SchedulerTables, sink: str,
                               checkpoint: str, available_now: bool = False, every: str = "1 minute"):
     """Alert once per run, at the first accepted delivery where it has run longer than its mean succeeded run.
 
-    The mean uses the job's succeeded outcome rows that ended by the
-    delivery's capture time. Alerts already stored are the only memory, and
-    only those of the runs open in the batch are read back, so nothing is
-    kept for runs that stopped.
+    The mean uses the job's succeeded outcome rows that ended by the delivery's
+    capture time; those counted by earlier batches are not read again. The
+    memory of a delivery is the list of its running jobs that have been alerted.
+    The next one reads that list alone, so a run is forgotten once it stops.
     """
+    run = ["job_id", "start_execution_date"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log = _delivery_log(batch.sparkSession, sink)
+        spark = batch.sparkSession
+        log = _delivery_log(spark, sink)
         due = log.receive(batch)
         if not due:
             return
         accepted = log.numbered(due[0][2])  # a run's first alert can move to an earlier delivery
         rows = log.rows(accepted)
         running = activity.exclude_jobs(rows.filter(activity.is_running(rows)), tables.excluded)
-        active = running.select(F.col("seq").alias("snapshot_key"), F.col("captured_at").alias("as_of"),
-                                "job_id", "start_execution_date", "last_executed_step_id")
-        ticks = [(k, c) for c, _, k in accepted]
-        base = series.SeriesHistory(tables.typed_history, active, ticks).job_baseline()
-        hits = (active.join(base, ["snapshot_key", "job_id"])
+        active = checkpointed(running.select(F.col("seq").alias("snapshot_key"), F.col("captured_at").alias("as_of"),
+                                             "job_id", "start_execution_date", "last_executed_step_id"))
+        seen, keep = series.history_since_stored(HistoryStore(spark, f"{sink}/history_store"), tables, active, [(k, c) for c, _, k in accepted])
+        hits = (active.join(seen.job_baseline(), ["snapshot_key", "job_id"])
                 .withColumn("job_duration", seconds_between("start_execution_date", "as_of"))
-                .filter(F.col("job_duration") > F.col("average_duration")))
-        first = (hits.groupBy("job_id", "start_execution_date")
-                 .agg(F.min_by(F.struct("as_of", "job_duration", "average_duration",
-                                        F.col("snapshot_key").alias("seq")), F.col("snapshot_key"))
-                      .alias("_f")))
-        alerts = first.select("job_id", "start_execution_date", F.col("_f.as_of").alias("alert_at"),
-                              F.col("_f.job_duration").alias("job_duration"),
-                              F.col("_f.average_duration").alias("average_duration"),
-                              (F.col("_f.job_duration") - F.col("_f.average_duration")).alias("overrun_seconds"),
-                              F.col("_f.seq").alias("seq"))
-        first_seq = accepted[0][2]
-        open_runs = running.select("job_id", "start_execution_date").distinct()
-        sent = (_output(batch.sparkSession, f"{sink}/alerts", ALERT_SCHEMA)
-                .filter(F.col("seq") < first_seq)
-                .join(open_runs, ["job_id", "start_execution_date"], "left_semi")
-                .select("job_id", "start_execution_date"))
-        fresh = alerts.join(sent, ["job_id", "start_execution_date"], "left_anti")
-        write_by_seq(fresh, f"{sink}/alerts", [k for _, _, k in accepted])
+                .filter(F.col("job_duration") > F.col("average_duration"))
+                .withColumn("overrun_seconds", F.col("job_duration") - F.col("average_duration")))
+        first = hits.groupBy(*run).agg(F.min_by(F.struct(F.col("as_of").alias("alert_at"), "job_duration", "average_duration",
+                                                         "overrun_seconds", F.col("snapshot_key").alias("seq")), "snapshot_key").alias("_f"))
+        before = read_or_empty(spark, f"{sink}/alerted/seq={accepted[0][2] - 1}", OPEN_SCHEMA).dropna("all")
+        fresh = checkpointed(first.select(*run, "_f.*").join(before, run, "left_anti"))
+        numbers = [k for _, _, k in accepted]
+        write_by_seq(fresh, f"{sink}/alerts", numbers)
+        alerted = fresh.select(*run, "seq").unionByName(before.withColumn("seq", F.lit(0).cast("long")))
+        still = active.join(alerted.withColumnRenamed("seq", "_since"), run).filter(F.col("snapshot_key") >= F.col("_since"))
+        write_by_seq(still.select(*run, F.col("snapshot_key").alias("seq")), f"{sink}/alerted", numbers)
+        keep(accepted[-1][0])
 
     return _run(poll_stream(spark, polls_dir), process, checkpoint, available_now, every)
 

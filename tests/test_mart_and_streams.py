@@ -171,5 +171,8 @@ def test_stored_exclusions_and_dimension_survive_a_second_run(spark, data_root,
     assert len(added) == jobs.exclusion_add(spark, source, mart_root=root).count()
     loaded = sorted(jobs.job_dim_load(spark, source, mart_root=root).collect())
     assert loaded == sorted(jobs.job_dim_load(spark, source, mart_root=root).collect())
+    shown = lambda: sorted(map(str, mart_jobs.active_jobs_report(spark, root).collect()))
+    before = shown()
     alerts = [jobs.long_running_jobs(spark, source, mart_root=root).count() for _ in range(2)]
-    assert alerts[0] == alerts[1] and Mart(spark, root).read("long_running_alerts").count() == sum(alerts)
+    assert alerts[0] == alerts[1] == Mart(spark, root).read("long_running_alerts").count()
+    assert shown() == before and Mart(spark, root).highest_key() == 2
