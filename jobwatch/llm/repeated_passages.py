@@ -136,13 +136,13 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, text: str = "text", key
     """
     docs = docs.drop("n_words", "n_removed")
     rows, row_key = with_row_key(docs, key, text)
-    repeats = repeated_windows(rows, width, text, row_key).withColumnRenamed("id", "_repeats_of")
+    repeats = repeated_windows(rows, width, text, row_key).withColumnsRenamed({"id": "_repeats_of", "repeats": "_repeats"})
     joined = rows.join(repeats.hint("merge"), F.col(row_key).cast("long") == F.col("_repeats_of"), "left").drop("_repeats_of")
     names, place = docs.columns, docs.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column, repeats = batch.column(text), batch.column("repeats")
+            column, repeats = batch.column(text), batch.column("_repeats")
             counts, removed, texts = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
             for words in batch_words(column):
                 counts[words.first:words.first + len(words.bounds) - 1] = np.diff(words.bounds)
@@ -167,7 +167,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, text: str = "text", key
             columns = [pa.array(texts, pa.string()) if i == place else batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts), pa.array(removed)], [*names, "n_words", "n_removed"])
 
-    return joined.select(*[rows[n] for n in names], "repeats").mapInArrow(cut, extended(docs.schema, "n_words long, n_removed long"))
+    return joined.select(*[rows[n] for n in names], "_repeats").mapInArrow(cut, extended(docs.schema, "n_words long, n_removed long"))
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,10 @@ def with_row_key(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tu
         return docs, key
     order = [F.col(key), F.xxhash64(text)]  # one key's texts may be too many for a task
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows"), "_row"
+    name = "_row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return stored(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
 
 
 def extended(schema: StructType, more: str) -> StructType:

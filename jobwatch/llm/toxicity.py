@@ -21,7 +21,7 @@ from jobwatch.llm.storage import extended
 
 LENGTH = 5
 SLOT_BITS = 22
-ROWS_PER_LABEL = 2000
+ROWS_PER_LABEL = 4000
 MIN_TEXTS = 4
 KEPT_NGRAMS = 60_000
 THRESHOLD = 0.7
@@ -89,29 +89,33 @@ def _fit_logistic(owner: np.ndarray, column: np.ndarray, labels: np.ndarray, rat
     return ratios * weights[:-1], float(weights[-1])
 
 
+def drawn(labelled: DataFrame, label: str, key: str, rows_per_label: int) -> DataFrame:
+    """At most about ``rows_per_label`` rows of each of the labels 0 and 1, chosen by a hash of the key."""
+    rows = labelled.where(F.col(label).isin(0, 1))
+    counts = dict(rows.groupBy(F.col(label).cast("int")).agg(F.count(F.lit(1))).collect())
+    share = F.when(F.col(label) == 1, rows_per_label / counts.get(1, 1)).otherwise(rows_per_label / counts.get(0, 1))
+    chance = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("toxicity sample")), F.lit(1 << 30)) / (1 << 30)
+    return rows.where(chance < share)
+
+
 def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                    rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
-    """Fit the classifier on at most about ``rows_per_label`` rows of each label, chosen by a hash of the key.
+    """Fit the classifier on the rows ``drawn`` from the labelled texts.
 
     Rows with a null label teach nothing. If one of the labels 0 and 1 is
     missing, every text scores 0 (no toxic row) or 1 (only toxic rows).
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if counts.get(1) else -30.0)
-    share = F.when(F.col("label") == 1, rows_per_label / counts[1]).otherwise(rows_per_label / counts[0])
-    chance = F.pmod(F.xxhash64(F.col("key").cast("string"), F.lit("toxicity sample")), F.lit(1 << 30)) / (1 << 30)
+    rows = drawn(labelled, label, key, rows_per_label).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(ngram_slots(t)).astype(np.int32).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "slots"])
 
-    sample = (rows.where(chance < share).select("text", "label")
-              .mapInArrow(features, "label int, slots binary").toArrow())
+    sample = rows.mapInArrow(features, "label int, slots binary").toArrow()
     labels = sample["label"].to_numpy().astype(float)
+    if labels.all() or not labels.any():
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if len(labels) and labels.all() else -30.0)
     sets = [np.frombuffer(s, np.int32) for s in sample["slots"].to_pylist()]
     column, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
     toxic = np.bincount(column[(labels > 0)[owner]], minlength=1 << SLOT_BITS)
@@ -119,10 +123,11 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     ratios = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
     strength = np.abs(ratios) * np.sqrt(toxic + clean) * (toxic + clean >= MIN_TEXTS)
     kept = np.sort(np.argpartition(-strength, KEPT_NGRAMS)[:KEPT_NGRAMS])
-    place = np.full(1 << SLOT_BITS, -1, np.int64)
+    place = np.full(1 << SLOT_BITS, -1, np.int32)
     place[kept] = np.arange(len(kept))
-    used = place[column] >= 0
-    weights, intercept = _fit_logistic(owner[used], place[column[used]], labels, ratios[kept])
+    column = place[column]
+    used = column >= 0
+    weights, intercept = _fit_logistic(owner[used], column[used], labels, ratios[kept])
     return ToxicityModel(kept, weights, intercept)
 
 
@@ -150,10 +155,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
     return docs.mapInArrow(score, extended(docs.schema, "score double, predicted int"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label, without the third that is held out."""
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"), 3, 1)).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> DataFrame:
+    """Texts with their toxicity label, drawn from the labels outside the held-out third.
+
+    Only the drawn labels are sent to the documents, so that no text moves but theirs.
+    """
+    known = drawn(labels.where(~held_out(F.col("doc_id"), 3, 1)), "toxic", "doc_id", rows_per_label).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
