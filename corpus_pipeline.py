@@ -6,6 +6,8 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,23 @@ from jobwatch.llm.token_files import vocabulary_path
 from jobwatch.llm.toxicity import labelled_documents, learn_toxicity, score_toxicity
 
 
+def judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The rows that ``judge`` returns, with the columns of ``docs``, also those named like the columns it adds."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in added}
+    return judge(docs.withColumnsRenamed(own)).select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; texts without letters or unlike all profiles go."""
-    named = identify(docs, learn_profiles(docs))
-    return named.where((named["lang_pred"] != UNKNOWN) & (named["score"] >= REJECT_BELOW)).select(*docs.columns)
+    profiles = learn_profiles(docs)
+    accepted = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= REJECT_BELOW)
+    return judged(docs, lambda rows: identify(rows, profiles).where(accepted), "lang_pred", "score")
 
 
 def civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, learned from the labelled ones, accepts."""
     model = learn_toxicity(labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return judged(docs, lambda rows: score_toxicity(rows, model).where("predicted = 0"), "score", "predicted")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +48,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; ``n_chars`` follows the text."""
-    return remove_repeats(docs).selectExpr(*["cast(char_length(text) as long) as n_chars" if c == "n_chars" else f"`{c}`"
-                                             for c in docs.columns])
+    rows = judged(docs, remove_repeats, "n_words", "n_removed")
+    return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
