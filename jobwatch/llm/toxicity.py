@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.llm.languages import held_out
-from jobwatch.llm.storage import extended
+from jobwatch.llm.storage import extended, stored
 
 LENGTH = 5
 SLOT_BITS = 22
@@ -109,26 +109,35 @@ def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(ngram_slots(t)).astype(np.int32).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "slots"])
-
-    sample = rows.mapInArrow(features, "label int, slots binary").toArrow()
-    labels = sample["label"].to_numpy().astype(float)
-    if labels.all() or not labels.any():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if len(labels) and labels.all() else -30.0)
-    sets = [np.frombuffer(s, np.int32) for s in sample["slots"].to_pylist()]
-    column, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
-    toxic = np.bincount(column[(labels > 0)[owner]], minlength=1 << SLOT_BITS)
-    clean = np.bincount(column[(labels == 0)[owner]], minlength=1 << SLOT_BITS)
-    ratios = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
-    strength = np.abs(ratios) * np.sqrt(toxic + clean) * (toxic + clean >= MIN_TEXTS)
-    kept = np.sort(np.argpartition(-strength, KEPT_NGRAMS)[:KEPT_NGRAMS])
-    place = np.full(1 << SLOT_BITS, -1, np.int32)
-    place[kept] = np.arange(len(kept))
-    column = place[column]
-    used = column >= 0
-    weights, intercept = _fit_logistic(owner[used], column[used], labels, ratios[kept])
-    return ToxicityModel(kept, weights, intercept)
+            found = [np.unique(ngram_slots(t)).astype(np.int32) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "slots"])
+
+    sample = stored(rows.mapInArrow(features, "label int, slots array<int>"), "labelled-ngrams")
+    texts = dict(sample.groupBy("label").agg(F.count(F.lit(1))).collect())
+    if len(texts) < 2:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if texts.get(1) else -30.0)
+    # N-grams are counted and chosen in Spark; only the chosen ones of each text are collected.
+    counts = (sample.select("label", F.explode("slots").alias("slot")).groupBy("slot")
+              .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_TEXTS))
+    ratio = F.log((F.col("toxic") + 1) / (texts[1] + 2)) - F.log((F.col("n") - F.col("toxic") + 1) / (texts[0] + 2))
+    chosen = (counts.select("slot", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt("n")).alias("strength"))
+              .orderBy(F.desc("strength"), "slot").limit(KEPT_NGRAMS).toArrow().sort_by("slot"))
+    kept, ratios = chosen["slot"].to_numpy(), chosen["ratio"].to_numpy()
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for slots in batch.column("slots"):
+                at = np.searchsorted(kept, slots.values.to_numpy())
+                at = at[at < len(kept)]
+                found.append(at[kept[at] == slots.values.to_numpy()[:len(at)]].astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "places"])
+
+    known = sample.mapInArrow(places, "label int, places binary").toArrow()
+    sets = [np.frombuffer(s, np.int32) for s in known["places"].to_pylist()]
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    weights, intercept = _fit_logistic(owner, np.concatenate(sets), known["label"].to_numpy().astype(float), ratios)
+    return ToxicityModel(kept.astype(np.int64), weights, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
