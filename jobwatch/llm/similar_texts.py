@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.llm.components import connected_components
-from jobwatch.llm.storage import stored
+from jobwatch.llm.storage import stored, with_row_key
 from jobwatch.llm.words import batch_words, mix, sequence_hashes
 
 COUNT_BITS = 17
@@ -158,10 +158,23 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, text: str
 
     Two texts are linked if their sets of ``width``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100. ``component_id`` is the smallest
-    key reachable over links. ``key`` is a unique whole number. Null texts and
-    texts without words have no shingles and are linked with nothing.
+    key reachable over links. ``key`` is a whole number. Rows that share a key
+    or have none are texts of their own, linked only by what they say; the
+    smallest key of a group leaves out nulls. Null texts and texts without words
+    have no shingles and are linked with nothing.
     """
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows, row_key = with_row_key(docs)
+    groups = _groups(rows.select(F.col(row_key).alias("id"), "text"), width, percent)
+    if row_key == "doc_id":
+        return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+    groups = stored(groups.join(rows.select(F.col(row_key).alias("id"), "doc_id"), "id"), "groups")
+    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id, n_shingles, component`` of texts with unique ids."""
     sketches = stored(_sketches(docs, width, percent), "sketches")
     equal = ["first", "second", "size"]
     sets = (sketches.where("size > 0").groupBy(*equal)
@@ -187,8 +200,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, text: str
 
     members = sets.join(joined, "id", "left").select(*equal, F.coalesce("component", "id").alias("component"))
     return (sketches.join(members, equal, "left")
-            .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+            .select("id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component")))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_similar_texts_equal_brute_force(docs, texts, width, percent):
     assert found == {k: (len(sets[k]), root(k)) for k in texts}
 
 
+def test_similar_texts_tell_rows_with_one_key_apart(spark):
+    one, other = " ".join(prose(40)), " ".join(prose(40))
+    rows = [(5, one), (5, other), (6, one), (7, other), (None, other), (8, None), (8, "")]
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles > 0, r.component_id) for r in found) == [
+        (0, True, 5), (5, True, 5), (5, True, 5), (6, True, 5), (7, True, 5), (8, False, 8), (8, False, 8)]
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for key, text in sorted(texts.items()):
@@ -76,7 +84,7 @@ def test_repeated_rows_keep_one_text(spark):
     a, b, c, d = (" ".join(prose(40)) for _ in range(4))
     rows = [(7, a), (7, a), (9, a), (8, b), (8, c), (None, d), (None, d), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    order = lambda row: (row[0] or 0, row[1] or "")
+    order = lambda row: (row[0] or 0, row[1] or "", row[1] is None)
     found = remove_repeats(docs).collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=order) == sorted(
         [(7, a), (7, ""), (9, ""), (8, b), (8, c), (None, d), (None, ""), (None, None)], key=order)
