@@ -31,7 +31,7 @@ DROPOUT = 0.1
 
 _SPACE = "▁"
 _UNITS = re.compile(" +[^ ]*")
-_CACHED_UNITS = 800_000
+_CACHED_UNITS = 400_000  # about 300 bytes each
 _SHORT_UNIT = 40
 _NEVER = 1 << 62
 _workers: dict[tuple, DropoutEncoder] = {}
@@ -146,7 +146,7 @@ class DropoutEncoder:
         if found:
             return *found, following
         ids, candidates, end = self.segment(unit, drop, chain((*had[2:], gap) if len(had) > 1 else (), gaps))
-        if end == following:
+        if end == following and len(unit) <= _SHORT_UNIT:
             if len(self.known) >= _CACHED_UNITS:
                 self.known.clear()
             self.known[had if len(had) > 1 else unit] = ids, candidates
@@ -182,14 +182,16 @@ def dropout_encoder(path: str, dropout: float) -> DropoutEncoder:
 
 
 def encode_with_dropout(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = 0, text: str = "text",
-                        key: str = "doc_id") -> DataFrame:
+                        key: str = "doc_id", verify: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each whole text.
 
     ``seed``, ``key`` and the place in the text decide how each word is split, so
     the same seed gives the same ids on every run. Null and empty texts have no
-    ids. A column named ``ids`` is replaced.
+    ids. ``verify`` adds ``lossless``: whether the ids decode to the text, null
+    for a null text. Columns named like the new ones are replaced.
     """
-    docs = docs.drop("ids")
+    added = ["ids", *["lossless"] * verify]
+    docs = docs.drop(*added)
     rows = docs.withColumn("_drawn_by", F.xxhash64(F.col(key).cast("string"), F.lit(seed)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,15 +199,18 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = DROPOUT, s
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                ids = [encoder.encode(t, k) for t, k in zip(part.column(text).to_pylist(), part.column("_drawn_by").to_pylist(), strict=True)]
+                texts = part.column(text).to_pylist()
+                ids = [encoder.encode(t, k) for t, k in zip(texts, part.column("_drawn_by").to_pylist(), strict=True)]
                 ends = array("i", [0])
                 for own in ids:
                     ends.append(ends[-1] + len(own))
                 flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(i.tobytes() for i in ids))])
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                                                 [*part.schema.names[:-1], "ids"])
+                columns = [*part.columns[:-1], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)]
+                if verify:
+                    columns.append(pa.array([None if t is None else encoder.decode(i) == t for t, i in zip(texts, ids, strict=True)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], *added])
 
-    return rows.mapInArrow(encode, extended(docs.schema, "ids array<int>"))
+    return rows.mapInArrow(encode, extended(docs.schema, "ids array<int>" + ", lossless boolean" * verify))
 
 
 def decode_pieces(encoded: DataFrame, model: str, column: str = "ids", name: str = "decoded") -> DataFrame:
@@ -225,5 +230,4 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Every document's piece ids under merge dropout, and whether they decode to its text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_pieces(encode_with_dropout(docs, model), model)
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.col("text")).alias("lossless"))
+    return encode_with_dropout(docs, model, verify=True).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "lossless")
