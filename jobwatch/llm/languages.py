@@ -25,6 +25,7 @@ REJECT_BELOW = 0.05
 
 _LETTERS = 40  # 0 for a gap, 1-26 for a-z, 27-39 shared by all other letters
 _GROUP = 64  # texts whose trigram counts are held together
+_BOUND = 2048  # trigram vectors held together
 
 
 def _letter_table() -> np.ndarray:
@@ -62,10 +63,14 @@ class Profiler:
 
     def profiles(self, counts: np.ndarray) -> np.ndarray:
         """Sums of trigram vectors, one row for each row of trigram counts."""
-        used = np.flatnonzero(counts.any(axis=0))
-        bound = (self.vectors[0][used % _LETTERS] * self.vectors[1][used // _LETTERS % _LETTERS]
-                 * self.vectors[2][used // _LETTERS ** 2])
-        return counts[:, used].astype(np.float32) @ bound
+        found = np.flatnonzero(counts.any(axis=0))
+        sums = np.zeros((len(counts), DIMENSIONS), np.float32)
+        for start in range(0, len(found), _BOUND):
+            used = found[start:start + _BOUND]
+            bound = self.vectors[0][used % _LETTERS] * self.vectors[1][used // _LETTERS % _LETTERS]
+            bound *= self.vectors[2][used // _LETTERS ** 2]
+            sums += counts[:, used].astype(np.float32) @ bound
+        return sums
 
     def text_profiles(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
         """(row, profile of length 1) of each text with letters."""

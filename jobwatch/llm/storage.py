@@ -8,7 +8,10 @@ from pyspark.sql.types import StructType
 
 from jobwatch.session import fresh_location
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -16,16 +19,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs no more than the tasks that
     read the table. The shuffle files of the write are released as soon as it
-    ends, so a job of several steps needs disk for one step at a time.
+    ends, so a job of several steps needs disk for one step at a time. Python
+    workers get rows in batches of a few megabytes, however long the texts are.
     """
     spark = df.sparkSession
     path = fresh_location(spark, label)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WRITING}
     try:
+        for name, value in _WRITING.items():
+            spark.conf.set(name, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
