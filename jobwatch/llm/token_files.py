@@ -1,9 +1,9 @@
 """Token ids of a corpus in compressed files, ordered by document.
 
-A token file is a Parquet folder in which each row is one block of whole
-documents: the shared frequency table's number, the documents' ids and lengths,
-and the ids coded by ``rans``. Rows without a block hold the frequency tables,
-each of which serves all blocks of one stretch of documents.
+A token file is a Parquet folder in which each row is one stretch of whole
+documents: its place in the order, a frequency table, and the blocks that share
+this table. A block holds some documents' ids and lengths, and their tokens
+coded by ``rans``. A row has all that decoding it takes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ TOKENS_PER_TABLE = 1 << 22
 TOKENS_PER_BLOCK = 1 << 18
 TEXT_BYTES_PER_PARTITION = 48 << 20
 
-_SCHEMA = "part int, number int, place int, frequencies binary, doc_ids array<long>, lengths array<int>, block binary"
+_SCHEMA = ("part int, first long, n_tokens long, frequencies binary, "
+           "blocks array<struct<doc_ids: array<long>, lengths: array<int>, block: binary>>")
+_ARROW = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()), ("frequencies", pa.binary()),
+                    ("blocks", pa.list_(pa.struct([("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
+                                                   ("block", pa.binary())])))])
 _CACHED_PIECES, _CACHED_STEMS = 300_000, 600_000
 _LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 _workers: dict[str, WordEncoder] = {}
@@ -105,29 +109,30 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _coded(part: int, number: int, docs: list[int | None], ids: list[bytes]) -> Iterator[dict]:
-    """The rows of one stretch of documents: its frequency table, then its blocks."""
+def _coded(part: int, before: int, docs: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
+    """The row of one stretch of documents, which has ``before`` tokens of its partition before it."""
     lengths = [len(i) // 4 for i in ids]
     tokens = np.frombuffer(b"".join(ids), np.uint32)
     table = FrequencyTable.of(tokens)
-    coder = Coder(table)
-    empty = {"part": part, "number": number}
-    yield empty | {"frequencies": table.to_bytes()}
-    start = first = size = place = 0
+    coder, blocks = Coder(table), []
+    start = first = size = 0
     for i, length in enumerate(lengths):
         size += length
         if size >= TOKENS_PER_BLOCK or i == len(lengths) - 1:
-            yield empty | {"place": place, "doc_ids": docs[first:i + 1], "lengths": lengths[first:i + 1],
-                           "block": coder.encode(tokens[start:start + size])}
-            start, first, size, place = start + size, i + 1, 0, place + 1
+            blocks.append({"doc_ids": docs[first:i + 1], "lengths": lengths[first:i + 1],
+                           "block": coder.encode(tokens[start:start + size])})
+            start, first, size = start + size, i + 1, 0
+    return pa.RecordBatch.from_pylist([{"part": part, "first": before, "n_tokens": len(tokens), "frequencies": table.to_bytes(),
+                                        "blocks": blocks}], _ARROW)
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Encode whole texts, each followed by the end id, and store them in ascending order of ``key``.
 
     ``key`` is a whole number; documents without one come first. Null and empty
-    texts hold the end id alone. Returns the stored blocks. Each partition codes its documents in
-    stretches of about four million ids, so memory does not grow with the data.
+    texts hold the end id alone. Returns the stored stretches. Each partition
+    codes its documents in stretches of about four million ids, so memory does
+    not grow with the data.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -136,12 +141,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, number = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         held: tuple[list[int | None], list[bytes]] = ([], [])
         tokens = 0
-        schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("place", pa.int32()),
-                            ("frequencies", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
-                            ("lengths", pa.list_(pa.int32())), ("block", pa.binary())])
         end = array("I", [END_ID]).tobytes()
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -151,56 +153,48 @@ def write_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str
                 held[1].extend(ids)
                 tokens += sum(map(len, ids)) // 4
                 if tokens >= TOKENS_PER_TABLE:
-                    yield pa.RecordBatch.from_pylist(list(_coded(part, number, *held)), schema)
-                    held, tokens, number = ([], []), 0, number + 1
+                    yield _coded(part, before, *held)
+                    held, tokens, before = ([], []), 0, before + tokens
         if held[0]:
-            yield pa.RecordBatch.from_pylist(list(_coded(part, number, *held)), schema)
+            yield _coded(part, before, *held)
 
     ordered = rows.repartitionByRange(partitions, "doc").sortWithinPartitions("doc")
     return stored(ordered.mapInArrow(encode, _SCHEMA), "token-files")
 
 
-def read_tokens(blocks: DataFrame, with_ids: bool = True) -> DataFrame:
-    """Decode stored blocks: one row for each document.
+def read_tokens(stretches: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Decode stored stretches: one row for each document.
 
     Columns: ``doc_id``; ``start``, the number of ids of all documents before
     it; ``n_tokens``; ``ids_crc32``, the checksum of its ids as little-endian
-    unsigned 32-bit integers; and ``ids`` unless left out. Blocks decode in
-    parallel, each with its stretch's frequency table.
+    unsigned 32-bit integers; and ``ids`` unless left out. Stretches decode in
+    parallel where they are read; only the sizes of the partitions that wrote
+    them are gathered, two numbers for about 48 MB of text.
     """
     names = ["doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids]
-    tables = blocks.where("block is null").select("part", "number", "frequencies")
-    coded = blocks.where("block is not null").drop("frequencies")
-    inside = Window.partitionBy("part").orderBy("number", "place").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = coded.select("part", "number", "place", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x).alias("size"))
-    parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-               .join(parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")), "part")
-               .select("part", "number", "place", (F.col("inside") + F.col("before")).alias("offset")))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (stretches.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+             .select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_encoders()
-        coders: dict[bytes, Coder] = {}
         for batch in batches:
             for row in range(len(batch)):
-                frequencies, docs, lengths, block, offset = (
-                    batch.column(c)[row] for c in ("frequencies", "doc_ids", "lengths", "block", "offset"))
-                table = frequencies.as_py()
-                if table not in coders:
-                    coders = {table: Coder(FrequencyTable.from_bytes(table))}
-                tokens = coders[table].decode(block.as_py())
-                sizes = lengths.values.to_numpy().astype(np.int64)
-                ends = np.cumsum(sizes)
-                data = tokens.astype("<u4").tobytes()
-                sums = [crc32(data[4 * (end - size):4 * end]) for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
-                columns = [docs.values, pa.array(offset.as_py() + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())]
-                if with_ids:
-                    columns.append(pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(tokens.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    return (coded.join(offsets, ["part", "number", "place"]).join(tables, ["part", "number"])
-            .select("frequencies", "doc_ids", "lengths", "block", "offset")
+                coder = Coder(FrequencyTable.from_bytes(batch.column("frequencies")[row].as_py()))
+                start = batch.column("start")[row].as_py()
+                for block in batch.column("blocks")[row]:
+                    tokens = coder.decode(block["block"].as_py())
+                    sizes = block["lengths"].values.to_numpy().astype(np.int64)
+                    ends = np.cumsum(sizes)
+                    data = tokens.astype("<u4").tobytes()
+                    sums = [crc32(data[4 * (end - size):4 * end]) for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+                    columns = [block["doc_ids"].values, pa.array(start + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())]
+                    if with_ids:
+                        columns.append(pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(tokens.astype(np.int32))))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    start += len(tokens)
+
+    return (stretches.join(F.broadcast(parts), "part").select((F.col("before") + F.col("first")).alias("start"), "frequencies", "blocks")
             .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids))
 
 
