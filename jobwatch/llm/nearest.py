@@ -25,6 +25,7 @@ SAMPLE_ROWS = 8000
 SAMPLE_QUERIES = 200
 TARGET_RECALL = 0.97
 ROWS_PER_BLOCK = 8192
+COPIES_PER_BATCH = 16384
 CURVE_DIMENSIONS = 8
 CURVE_BITS = 7
 SETTINGS = sorted(((r, w) for r in (2, 4, 8) for w in (0.01, 0.02, 0.05, 0.1) if r * w < 1), key=lambda s: s[0] * s[1])
@@ -130,15 +131,18 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5, key: str
             vector: str = "embedding") -> DataFrame:
     """The ``neighbours`` rows most similar to each query row, itself excepted.
 
-    ``key`` is a unique whole number and all vectors have the same number of
-    components. Returns ``query_id, rank, vec_id, score``; ties go to the
-    smaller id. Vectors that are null, zero, or hold a null or non-finite
-    component take no part. Equal keys on a curve are spread over all blocks
-    they span, so a frequent vector fills no single block.
+    ``key`` is a unique whole number. Returns ``query_id, rank, vec_id, score``;
+    ties go to the smaller id. Vectors that are null, zero, or hold a null or
+    non-finite component take no part, nor do those with another number of
+    components than most have (of equally frequent ones, the smallest). Equal
+    keys on a curve are spread over all blocks they span, so a frequent vector
+    fills no single block.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable("vector"))
-    total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.count_if("asks"))
+    length, total, asking = lengths.orderBy(F.desc("n"), "length").first() or (0, 0, 0)
+    rows = rows.where(F.size("vector") == length)
     share = min(1.0, SAMPLE_ROWS / max(total, 1))
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").toArrow()
     result = "query_id long, vec_id long, score double"
@@ -164,10 +168,12 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5, key: str
                 if curves.window >= 1:
                     low, high = np.zeros_like(low), np.full_like(high, blocks - 1)
                 asked = np.flatnonzero(asks)
-                times = (high - low + 1)[asked]
-                who = np.repeat(asked, times)
-                offset = np.arange(len(who)) - np.repeat(np.cumsum(times) - times, times)
-                yield _rows(batch, who, ordering, low[who] + offset, _dealt(ids[who], chunks), True)
+                copies = int((high - low + 1)[asked].sum())
+                for some in np.array_split(asked, copies // COPIES_PER_BATCH + 1):
+                    times = (high - low + 1)[some]
+                    who = np.repeat(some, times)
+                    offset = np.arange(len(who)) - np.repeat(np.cumsum(times) - times, times)
+                    yield _rows(batch, who, ordering, low[who] + offset, _dealt(ids[who], chunks), True)
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()

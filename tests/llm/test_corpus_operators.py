@@ -192,7 +192,7 @@ def test_nearest_equals_brute_force(spark):
     vectors = rng.normal(size=(300, 16)).astype(np.float32)
     vectors[50:60] = vectors[49]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
-    rows += [(300, None), (350, [0.0] * 16), (400, [float("nan")] * 16), (450, [None] * 16)]
+    rows += [(300, None), (350, [0.0] * 16), (400, [float("nan")] * 16), (450, [None] * 16), (500, [1.0] * 15), (501, [1.0] * 17)]
     found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).collect()
     exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     for query in range(0, 300, 50):
