@@ -148,6 +148,15 @@ def test_merge_dropout_varies_and_decodes(spark):
         assert varied.decode(varied.encode(odd, 3)) == odd
 
 
+def test_pieces_decode_in_tables(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE)
+    texts = {0: "several  extraordinarily\n lazy dogs ", 1: "", 2: None, 3: "é漢字🙂 ▁b"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = merge_dropout.decode_pieces(merge_dropout.encode_with_dropout(docs, path, 0.3, verify=True), path).collect()
+    assert {r.doc_id: r.decoded for r in rows} == {k: t or "" for k, t in texts.items()}
+    assert {r.doc_id: r.lossless for r in rows} == {0: True, 1: True, 2: None, 3: True}
+
+
 def test_merge_dropout_splits_each_occurrence_anew(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE)
     docs = spark.createDataFrame([(k, "extraordinarily " * 400 + "na" * 300) for k in range(4)], "doc_id long, text string")
