@@ -4,8 +4,8 @@ A capture at instant ``t`` sees the history rows that ended by ``t``. Over a
 series of snapshots that visibility only grows, so instead of copying the
 history once per snapshot each row is stamped with the first snapshot that
 sees it, aggregated once per (job, step, first snapshot), and turned into
-running totals over the snapshots. The per-step tables then hold at most one
-row per (job, step, snapshot), however long the history is.
+running totals at those snapshots that show the job. The per-step tables then hold one
+row per running job, step and snapshot, however long the history or the series is.
 
 ``active`` frames hold ``snapshot_key``, ``as_of``, ``job_id``,
 ``start_execution_date`` and ``last_executed_step_id``. ``ticks`` is the
@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobwatch.functions import add_seconds, seconds_between, ts_lit, whole_seconds
@@ -42,7 +42,7 @@ def first_visible_key(end: Column, ticks: list[tuple[int, object]]) -> Column:
     """Key of the first snapshot whose instant is at or after ``end``; NULL when none is.
 
     Evenly spaced ticks use arithmetic on the end instant; others count the
-    ticks before it.
+    ticks before it, unless the first one sees the row, as it does most history.
     """
     first_key = F.lit(int(ticks[0][0])).cast("long")
     step = _regular_step(ticks)
@@ -54,32 +54,36 @@ def first_visible_key(end: Column, ticks: list[tuple[int, object]]) -> Column:
         return F.when(before < len(ticks), first_key + before)
     instants = F.array(*[ts_lit(t) for _, t in ticks])
     before = F.size(F.filter(instants, lambda t: t < end))
-    return F.when(before < len(ticks), first_key + before)
+    return F.when(end <= instants[0], first_key).when(before < len(ticks), first_key + before)
 
 
-def _running_totals(rows: DataFrame, keys: list[str], value: str, last_key: int, earlier: DataFrame | None = None) -> DataFrame:
-    """Per ``keys`` and snapshot: count and total of ``value`` over rows visible by then.
+def _running_totals(rows: DataFrame, keys: list[str], value: str, asked: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per row of ``asked`` (``keys`` and ``snapshot_key``): count and total of ``value`` over rows visible by then.
 
     ``earlier`` adds counts and totals (``_k``, ``_n``, ``_s``) taken over rows that are not in ``rows``.
 
-    ``rows`` carries ``_k``, the first snapshot that sees each row. Each
-    cumulative row holds from its ``_k`` up to the next one, and is spread over
-    that key range, so the result has one row per key and snapshot at most.
+    ``rows`` carries ``_k``, the first snapshot that sees each row. Only the
+    snapshots asked for get a row, and those that see none of ``rows`` are left out.
     """
     partial = rows.groupBy(*keys, "_k").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     if earlier is not None:
-        partial = partial.unionByName(earlier).groupBy(*keys, "_k").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
-    order = Window.partitionBy(*keys).orderBy("_k")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = partial.select(
-        *keys, "_k",
-        F.sum("_n").over(upto).cast("long").alias("job_execution_count"),
-        F.sum("_s").over(upto).cast("long").alias("total_duration"),
-        F.coalesce(F.lead("_k").over(order) - 1, F.lit(last_key).cast("long")).alias("_until"))
-    return (cumulative.select(*keys, "job_execution_count", "total_duration",
-                              F.explode(F.sequence("_k", "_until")).alias("snapshot_key"))
-            .withColumn("average_duration",
-                        F.call_function("div", F.col("total_duration"), F.col("job_execution_count"))))
+        partial = partial.unionByName(earlier)
+    upto = _upto_snapshot(keys)
+    totals = _with_asked(partial, asked, keys).select(
+        *keys, "snapshot_key", F.sum("_n").over(upto).cast("long").alias("job_execution_count"),
+        F.sum("_s").over(upto).cast("long").alias("total_duration"))
+    return (totals.filter(F.col("snapshot_key").isNotNull() & F.col("job_execution_count").isNotNull())
+            .withColumn("average_duration", F.call_function("div", F.col("total_duration"), F.col("job_execution_count"))))
+
+
+def _with_asked(partial: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """``partial`` rows, and a row with ``snapshot_key`` for each snapshot whose running total is asked for."""
+    return partial.unionByName(asked.select(*keys, "snapshot_key", F.col("snapshot_key").alias("_k")), allowMissingColumns=True)
+
+
+def _upto_snapshot(keys: list[str]) -> WindowSpec:
+    """All rows of ``keys`` that a snapshot sees, those it sees first included."""
+    return Window.partitionBy(*keys).orderBy("_k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 # Width of the time buckets in which steps meet the runs they may belong to, in seconds.
@@ -100,7 +104,6 @@ class SeriesHistory:
                  materialize: bool = False, counted: DataFrame | None = None, run_steps: DataFrame | None = None):
         self.active = active
         self.ticks = ticks
-        self.last_key = int(ticks[-1][0])
         self.rows = self._stamped(history)
         if materialize:
             self.rows = checkpointed(self.rows)
@@ -121,8 +124,12 @@ class SeriesHistory:
         earlier = self.counted and self.counted.filter(chosen).select(
             *keys, F.lit(int(self.ticks[0][0])).cast("long").alias("_k"), F.col("execution_count").alias("_n"),
             F.col("total_duration").alias("_s")).join(self.active.select("job_id").distinct(), "job_id", "left_semi")
-        totals = _running_totals(rows.filter(chosen).select(*keys, "run_duration", "_k"), keys, "run_duration", self.last_key, earlier)
-        return totals.join(self.active.select("snapshot_key", "job_id").distinct(), ["snapshot_key", "job_id"], "left_semi")
+        asked = self.active.select("snapshot_key", "job_id").distinct()
+        rows = rows.filter(chosen).select(*keys, "run_duration", "_k")
+        if of_steps:
+            known = rows.select(*keys) if earlier is None else rows.select(*keys).unionByName(earlier.select(*keys))
+            asked = asked.join(known.distinct(), "job_id")
+        return _running_totals(rows, keys, "run_duration", asked, earlier)
 
     def step_baseline(self) -> DataFrame:
         return self._baseline(True)
@@ -151,14 +158,11 @@ class SeriesHistory:
         partial = (steps.join(runs, ["job_id", "_b"]).filter(inside).groupBy(*run, "_k").agg(
             F.sum(F.when(done, F.col("run_duration"))).alias("_s"), F.max(F.when(done, F.col("step_id"))).alias("_m"),
             F.max(F.struct("end_date", "instance_id", "step_id")).alias("_l")))
-        order = Window.partitionBy(*run).orderBy("_k")
-        upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        until = F.coalesce(F.lead("_k").over(order) - 1, F.lit(self.last_key).cast("long"))
-        progress = partial.select(
-            *run, F.sum("_s").over(upto).cast("long").alias("steps_completed_duration"), F.max("_m").over(upto).alias("last_step_completed"),
-            F.max("_l").over(upto)["step_id"].alias("latest_step"), F.sequence("_k", until).alias("_keys"))
-        return (progress.withColumn("snapshot_key", F.explode("_keys")).drop("_keys")
-                .join(self.active.select("snapshot_key", *run), ["snapshot_key", *run], "left_semi"))
+        upto = _upto_snapshot(run)
+        progress = _with_asked(partial, self.active.select("snapshot_key", *run).distinct(), run).select(
+            *run, "snapshot_key", F.sum("_s").over(upto).cast("long").alias("steps_completed_duration"),
+            F.max("_m").over(upto).alias("last_step_completed"), F.max("_l").over(upto)["step_id"].alias("latest_step"))
+        return progress.filter(F.col("snapshot_key").isNotNull() & F.col("latest_step").isNotNull())
 
 
 def history_since_stored(store: HistoryStore, tables: SchedulerTables, active: DataFrame,
