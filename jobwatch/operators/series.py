@@ -97,24 +97,25 @@ class SeriesHistory:
     to the series' jobs first and only that subset is deduplicated. If part of it was counted before,
     ``counted`` has those totals (``job_id, job_step_id, execution_count,
     total_duration``), ``history`` only the rows since, and ``run_steps`` the
-    steps of the series' runs.
+    steps of the series' runs, both without copies.
     """
 
     def __init__(self, history: DataFrame, active: DataFrame, ticks: list[tuple[int, object]],
                  materialize: bool = False, counted: DataFrame | None = None, run_steps: DataFrame | None = None):
         self.active = active
         self.ticks = ticks
-        self.rows = self._stamped(history)
+        self.rows = self._stamped(history if counted is not None else distinct_instances(self._narrowed(history)))
         if materialize:
             self.rows = checkpointed(self.rows)
         self.steps = self.rows if run_steps is None else self._stamped(run_steps)
         self.counted = counted
 
-    def _stamped(self, history: DataFrame) -> DataFrame:
-        jobs = self.active.select("job_id").distinct()
+    def _narrowed(self, history: DataFrame) -> DataFrame:
         history = history.select("job_id", "instance_id", "step_id", "run_status", "start_date", "end_date", "run_duration")
-        return (distinct_instances(history.join(jobs, "job_id", "left_semi"))
-                .withColumn("_k", first_visible_key(F.col("end_date"), self.ticks))
+        return history.join(self.active.select("job_id").distinct(), "job_id", "left_semi")
+
+    def _stamped(self, history: DataFrame) -> DataFrame:
+        return (self._narrowed(history).withColumn("_k", first_visible_key(F.col("end_date"), self.ticks))
                 .filter(F.col("_k").isNotNull()))
 
     def _baseline(self, of_steps: bool) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.functions import ts_lit
 from jobwatch.session import checkpointed, exists
-from jobwatch.sources.tables import distinct_instances, valid_history
+from jobwatch.sources.tables import instances_once, valid_history
 
 TABLES = {
     "loads": "until timestamp_ntz, next_id bigint",
@@ -72,8 +72,9 @@ class HistoryStore:
         rows = raw.where("run_status = 1")
         if load is not None:
             rows = rows.where(F.col("instance_id") >= load.next_id)
+        ids = rows.select("instance_id")
         rows = valid_history(rows).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
-        rows = distinct_instances(rows if until is None else rows.where(F.col("end_date") <= ts_lit(until)))
+        rows = instances_once(rows if until is None else rows.where(F.col("end_date") <= ts_lit(until)), ids)
         if load is None:
             return rows
         counted = self.read("counted", load[KEY]).where(F.col("instance_id") >= load.next_id)
