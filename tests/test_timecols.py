@@ -1,10 +1,15 @@
 """Packed history values and zone-less second arithmetic, including corrupt values."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import functions as F
 
-from jobwatch.functions import add_seconds, packed_seconds, packed_seconds_minute, packed_start, seconds_between
+from jobwatch import schemas
+from jobwatch.functions import add_seconds, packed_seconds, packed_seconds_minute, packed_start, seconds_between, ts_lit
+from jobwatch.sources.tables import valid_history
 
 
 def test_packed_start_accepts_real_instants_and_rejects_corrupt_ones(spark):
@@ -36,3 +41,13 @@ def test_add_seconds_stays_zone_less_in_a_daylight_saving_gap(spark):
         assert got == dt.datetime(2021, 3, 14, 2, 30, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_filter_on_a_history_row_s_end_compiles_to_short_methods(spark):
+    raw = spark.range(10).selectExpr(*[f"cast(id as {f.dataType.simpleString()}) {f.name}" for f in schemas.JOB_HISTORY.fields])
+    ended = valid_history(raw).filter(F.col("end_date") <= ts_lit("2026-11-30 02:40:00")).select("instance_id", "start_date", "end_date")
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        ended.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())]
+    assert sizes and max(sizes) < 8000  # longer ones are never compiled by the Java virtual machine
