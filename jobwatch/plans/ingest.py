@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.operators import activity
 from jobwatch.operators.reliability import step_definitions
-from jobwatch.sources.tables import SchedulerTables, instances_once, quarantined_history, valid_history
+from jobwatch.sources.tables import SchedulerTables, instances_once, quarantined_history
 
 CLEAN_HISTORY_COLUMNS = ["instance_id", "job_id", "step_id", "step_name", "run_status", "start_date",
                          "run_duration", "end_date", "message"]
@@ -26,7 +26,7 @@ def history_ingest(spark: SparkSession, source_dir: str, target: str) -> DataFra
     """
     tables = SchedulerTables(spark, source_dir)
     raw = tables.raw_history
-    clean = instances_once(valid_history(raw), raw).select(*CLEAN_HISTORY_COLUMNS)
+    clean = instances_once(raw).select(*CLEAN_HISTORY_COLUMNS)
     clean.write.mode("overwrite").parquet(f"{target}/history")
     quarantined_history(raw).write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/history")

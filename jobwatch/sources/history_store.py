@@ -72,9 +72,12 @@ class HistoryStore:
         rows = raw.where("run_status = 1")
         if load is not None:
             rows = rows.where(F.col("instance_id") >= load.next_id)
-        ids = rows.select("instance_id")
-        rows = valid_history(rows).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
-        rows = instances_once(rows if until is None else rows.where(F.col("end_date") <= ts_lit(until)), ids)
+
+        def ended(raw_rows: DataFrame) -> DataFrame:
+            typed = valid_history(raw_rows).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
+            return typed if until is None else typed.where(F.col("end_date") <= ts_lit(until))
+
+        rows = instances_once(rows, ended)
         if load is None:
             return rows
         counted = self.read("counted", load[KEY]).where(F.col("instance_id") >= load.next_id)
