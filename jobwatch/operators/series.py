@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from jobwatch.functions import add_seconds, seconds_between, ts_lit, whole_seconds
 from jobwatch.operators import history as hist_ops
 from jobwatch.session import checkpointed
-from jobwatch.sources.history_store import HistoryStore
+from jobwatch.sources.history_store import HistoryStore, duration_totals
 from jobwatch.sources.tables import SchedulerTables, distinct_instances
 
 
@@ -57,21 +57,17 @@ def first_visible_key(end: Column, ticks: list[tuple[int, object]]) -> Column:
     return F.when(end <= instants[0], first_key).when(before < len(ticks), first_key + before)
 
 
-def _running_totals(rows: DataFrame, keys: list[str], value: str, asked: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per row of ``asked`` (``keys`` and ``snapshot_key``): count and total of ``value`` over rows visible by then.
+def _running_totals(partial: DataFrame, keys: list[str], asked: DataFrame) -> DataFrame:
+    """Per row of ``asked`` (``keys`` and ``snapshot_key``): count and total duration of the history visible by then.
 
-    ``earlier`` adds counts and totals (``_k``, ``_n``, ``_s``) taken over rows that are not in ``rows``.
-
-    ``rows`` carries ``_k``, the first snapshot that sees each row. Only the
-    snapshots asked for get a row, and those that see none of ``rows`` are left out.
+    ``partial`` has the counts and totals of rows by ``_k``, the first snapshot
+    that sees them. Only the snapshots asked for get a row, and those that see
+    nothing are left out.
     """
-    partial = rows.groupBy(*keys, "_k").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    if earlier is not None:
-        partial = partial.unionByName(earlier)
     upto = _upto_snapshot(keys)
     totals = _with_asked(partial, asked, keys).select(
-        *keys, "snapshot_key", F.sum("_n").over(upto).cast("long").alias("job_execution_count"),
-        F.sum("_s").over(upto).cast("long").alias("total_duration"))
+        *keys, "snapshot_key", F.sum("execution_count").over(upto).cast("long").alias("job_execution_count"),
+        F.sum("total_duration").over(upto).cast("long").alias("total_duration"))
     return (totals.filter(F.col("snapshot_key").isNotNull() & F.col("job_execution_count").isNotNull())
             .withColumn("average_duration", F.call_function("div", F.col("total_duration"), F.col("job_execution_count"))))
 
@@ -86,6 +82,11 @@ def _upto_snapshot(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def succeeded_totals(rows: DataFrame) -> DataFrame:
+    """Count and total duration of the succeeded rows per job, step and first snapshot that sees them."""
+    return duration_totals(rows.filter("run_status = 1"), "_k")
+
+
 # Width of the time buckets in which steps meet the runs they may belong to, in seconds.
 STEP_BUCKET_SECONDS = 900
 
@@ -94,21 +95,19 @@ class SeriesHistory:
     """The history of the jobs active anywhere in a series, stamped with first visibility.
 
     ``history`` may still hold repeated copies of an instance: it is narrowed
-    to the series' jobs first and only that subset is deduplicated. If part of it was counted before,
-    ``counted`` has those totals (``job_id, job_step_id, execution_count,
-    total_duration``), ``history`` only the rows since, and ``run_steps`` the
-    steps of the series' runs, both without copies.
+    to the series' jobs first and only that subset is deduplicated. If the history was counted
+    before, ``totals`` has its ``succeeded_totals``, and ``history`` need only
+    hold the steps of the series' runs, without copies.
     """
 
     def __init__(self, history: DataFrame, active: DataFrame, ticks: list[tuple[int, object]],
-                 materialize: bool = False, counted: DataFrame | None = None, run_steps: DataFrame | None = None):
+                 materialize: bool = False, totals: DataFrame | None = None):
         self.active = active
         self.ticks = ticks
-        self.rows = self._stamped(history if counted is not None else distinct_instances(self._narrowed(history)))
+        self.rows = self._stamped(history if totals is not None else distinct_instances(self._narrowed(history)))
         if materialize:
             self.rows = checkpointed(self.rows)
-        self.steps = self.rows if run_steps is None else self._stamped(run_steps)
-        self.counted = counted
+        self.totals = succeeded_totals(self.rows) if totals is None else totals
 
     def _narrowed(self, history: DataFrame) -> DataFrame:
         history = history.select("job_id", "instance_id", "step_id", "run_status", "start_date", "end_date", "run_duration")
@@ -120,17 +119,12 @@ class SeriesHistory:
 
     def _baseline(self, of_steps: bool) -> DataFrame:
         keys = ["job_id", "job_step_id"] if of_steps else ["job_id"]
-        rows = self.rows.withColumnRenamed("step_id", "job_step_id").filter("run_status = 1")
-        chosen = F.col("job_step_id") > 0 if of_steps else F.col("job_step_id") == 0
-        earlier = self.counted and self.counted.filter(chosen).select(
-            *keys, F.lit(int(self.ticks[0][0])).cast("long").alias("_k"), F.col("execution_count").alias("_n"),
-            F.col("total_duration").alias("_s")).join(self.active.select("job_id").distinct(), "job_id", "left_semi")
+        totals = self.totals.filter(F.col("job_step_id") > 0 if of_steps else F.col("job_step_id") == 0)
+        totals = totals.join(self.active.select("job_id").distinct(), "job_id", "left_semi").select(*keys, "_k", "execution_count", "total_duration")
         asked = self.active.select("snapshot_key", "job_id").distinct()
-        rows = rows.filter(chosen).select(*keys, "run_duration", "_k")
         if of_steps:
-            known = rows.select(*keys) if earlier is None else rows.select(*keys).unionByName(earlier.select(*keys))
-            asked = asked.join(known.distinct(), "job_id")
-        return _running_totals(rows, keys, "run_duration", asked, earlier)
+            asked = asked.join(totals.select(*keys).distinct(), "job_id")
+        return _running_totals(totals, keys, asked)
 
     def step_baseline(self) -> DataFrame:
         return self._baseline(True)
@@ -153,7 +147,7 @@ class SeriesHistory:
 
         runs = self.active.groupBy(*run).agg(F.max("as_of").alias("_last"))
         runs = runs.withColumn("_b", F.explode(F.sequence(bucket(F.col("start_execution_date")), bucket(F.col("_last")))))
-        steps = self.steps.filter("step_id > 0").withColumn("_b", bucket(F.col("start_date")))
+        steps = self.rows.filter("step_id > 0").withColumn("_b", bucket(F.col("start_date")))
         inside = (F.col("start_date") >= F.col("start_execution_date")) & (F.col("start_date") <= F.col("_last"))
         done = F.col("run_status") == 1
         partial = (steps.join(runs, ["job_id", "_b"]).filter(inside).groupBy(*run, "_k").agg(
@@ -172,15 +166,22 @@ def history_since_stored(store: HistoryStore, tables: SchedulerTables, active: D
 
     Snapshots made anew, after others, start from the load that their first
     instant can see. The second result adds the history up to an instant to the
-    store; its arguments are those of ``HistoryStore.load``.
+    store; its arguments are those of ``HistoryStore.load``. The new rows are
+    counted once, for the snapshots and for the store.
     """
+    raw = tables.raw_history
     known, latest = store.latest(by=ticks[0][1]), store.latest()
-    fresh = checkpointed(store.fresh(tables.raw_history, known, ticks[-1][1]))
-    seen = SeriesHistory(fresh, active, ticks, counted=store.totals(known), run_steps=tables.steps_since(active))
+    fresh = store.fresh(raw, known, ticks[-1][1])
+    # All of it had ended by the last instant, so some snapshot sees each row.
+    added = checkpointed(succeeded_totals(fresh.withColumn("_k", first_visible_key(F.col("end_date"), ticks))))
+    counted = store.totals(known).drop("added_count").withColumn("_k", F.lit(int(ticks[0][0])).cast("long"))
+    seen = SeriesHistory(tables.steps_since(active), active, ticks, totals=counted.unionByName(added))
 
     def keep(until, **options) -> None:
-        up_to_date = known == latest and until == ticks[-1][1]
-        store.load(tables.raw_history, until, fresh if up_to_date else None, **options)
+        if known == latest and until == ticks[-1][1]:
+            per_step = added.groupBy("job_id", "job_step_id").agg(*[F.sum(c).alias(c) for c in ("execution_count", "total_duration")])
+            options |= {"fresh": fresh, "added": per_step}
+        store.load(raw, until, **options)
 
     return seen, keep
 

@@ -32,6 +32,20 @@ TABLES = {
 }
 KEY = "load_key"
 
+# The most followed jobs whose ids are sent to every task, at some 50 bytes each.
+MAX_SENT_JOBS = 500_000
+
+
+def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """``rows`` of the distinct ``jobs``. They stay where they are, as one job can own much of the history."""
+    return rows.join(F.broadcast(jobs) if jobs.count() <= MAX_SENT_JOBS else jobs, "job_id", "left_semi")
+
+
+def duration_totals(rows: DataFrame, *more: str) -> DataFrame:
+    """Count and total duration of typed history rows per job and step, and per further columns."""
+    return rows.groupBy("job_id", F.col("step_id").alias("job_step_id"), *more).agg(
+        F.count(F.lit(1)).alias("execution_count"), F.sum("run_duration").alias("total_duration"))
+
 
 @dataclass
 class HistoryStore:
@@ -91,21 +105,21 @@ class HistoryStore:
         lowest, highest = rows.agg(F.min(left), F.max("instance_id")).first()
         return lowest if lowest is not None else first if highest is None else highest + 1
 
-    def load(self, raw: DataFrame, until=None, fresh: DataFrame | None = None, followed: DataFrame | None = None,
-             visible_key=None) -> Row:
+    def load(self, raw: DataFrame, until=None, fresh: DataFrame | None = None, added: DataFrame | None = None,
+             followed: DataFrame | None = None, visible_key=None) -> Row:
         """Add what is new in the raw history and return the finished load.
 
         ``until`` leaves rows that ended later to the next load. ``fresh`` may give the rows of
-        ``fresh()`` if they are at hand. The rows of the jobs in ``followed``, and of
+        ``fresh()`` and ``added`` their ``duration_totals``, if they are at hand. The rows of the jobs in ``followed``, and of
         all jobs followed by earlier loads, are kept as well, each once;
         ``visible_key`` makes the first snapshot that sees a row from its end.
         """
         last = self.latest()
         number = last[KEY] + 1 if last else 1
-        fresh = checkpointed(self.fresh(raw, last, until)) if fresh is None else fresh
-        added = fresh.groupBy("job_id", F.col("step_id").alias("job_step_id")).agg(
-            F.count(F.lit(1)).alias("execution_count"), F.sum("run_duration").alias("total_duration"), F.count(F.lit(1)).alias("added_count"))
-        totals = (self.totals(last).withColumn("added_count", F.lit(0).cast("long")).unionByName(added)
+        fresh = self.fresh(raw, last, until) if fresh is None else fresh
+        added = duration_totals(fresh) if added is None else added
+        totals = (self.totals(last).withColumn("added_count", F.lit(0).cast("long"))
+                  .unionByName(added.withColumn("added_count", F.col("execution_count")))
                   .groupBy("job_id", "job_step_id").agg(*[F.sum(c).alias(c) for c in ("execution_count", "total_duration", "added_count")]))
         self._write("totals", number, totals)
         next_id = self._next_id(raw, last, until)
@@ -113,10 +127,9 @@ class HistoryStore:
         if followed is not None:
             before = self.read("followed", number - 1).select("job_id").distinct()
             new = checkpointed(followed.select("job_id").distinct().join(before, "job_id", "left_anti"))
-            kept = fresh.join(before, "job_id", "left_semi")
-            if not new.isEmpty():  # only jobs not followed yet need their old history
-                all_rows = self.fresh(raw, None, until) if last else fresh
-                kept = kept.unionByName(all_rows.join(new, "job_id", "left_semi"))
+            kept = rows_of_jobs(fresh, before if last else new)
+            if last and not new.isEmpty():  # only jobs not followed yet need their old history
+                kept = kept.unionByName(rows_of_jobs(self.fresh(raw, None, until), new))
             self._write("followed", number, new)
             self._write("rows", number, kept.select(
                 F.col("instance_id").alias("job_instance_id"), "job_id", F.col("step_id").alias("job_step_id"),

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
+from jobwatch.operators import series
 from jobwatch.plans import mart_jobs
 from jobwatch.plans.series import capture_poll_batch
+from jobwatch.session import checkpointed
+from jobwatch.sources import history_store
 from jobwatch.sources.history_store import HistoryStore
 from jobwatch.sources.mart import Mart
 from jobwatch.sources.tables import SchedulerTables
@@ -101,6 +104,26 @@ def test_snapshots_read_back_their_history(spark, extract, tmp_path):
     assert results[0] == results[1]
 
 
+def test_a_capture_stores_no_history_of_other_jobs(spark, extract, tmp_path, monkeypatch):
+    """The history of jobs that no snapshot shows is counted, but its rows are not copied."""
+    others = [row(i, "CC", 1, 1, 10000, 10) for i in range(100, 400)]
+    spark.createDataFrame(others, schemas.JOB_HISTORY).write.mode("append").parquet(f"{extract}/job_history.parquet")
+    copied = []
+
+    def counted(df):
+        copied.append((kept := checkpointed(df)).count())
+        return kept
+
+    for module in (series, history_store):
+        monkeypatch.setattr(module, "checkpointed", counted)
+    mart = Mart(spark, str(tmp_path / "mart"))
+    capture_poll_batch(SchedulerTables(spark, extract), mart, spark.createDataFrame(poll(1, "aa"), schemas.ACTIVITY_POLLS))
+    store = mart.history_store()
+    assert totals(store, store.latest())[("cc", 1)] == (300, 3000, 300)
+    assert {r.job_id for r in store.finished("rows").collect()} == {"aa"}
+    assert copied and max(copied) < 20
+
+
 def test_alert_memory_holds_running_jobs_only(spark, extract, tmp_path):
     """Across restarts a run is alerted once, and forgotten when it stops."""
     feed, sink = tmp_path / "feed", str(tmp_path / "sink")
