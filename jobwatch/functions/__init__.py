@@ -4,6 +4,7 @@ from jobwatch.functions.ids import norm_id
 from jobwatch.functions.ranking import number_rows
 from jobwatch.functions.timecols import (
     add_seconds,
+    packed_ended,
     packed_seconds,
     packed_seconds_minute,
     packed_start,
@@ -14,6 +15,6 @@ from jobwatch.functions.timecols import (
 )
 
 __all__ = [
-    "add_seconds", "norm_id", "number_rows", "packed_seconds", "packed_seconds_minute",
-    "packed_start", "packed_valid", "seconds_between", "ts_lit", "whole_seconds",
+    "add_seconds", "norm_id", "number_rows", "packed_ended", "packed_seconds",
+    "packed_seconds_minute", "packed_start", "packed_valid", "seconds_between", "ts_lit", "whole_seconds",
 ]

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.functions import ts_lit
+from jobwatch.functions import packed_ended, packed_valid, ts_lit
 from jobwatch.session import checkpointed, exists
 from jobwatch.sources.tables import instances_once, valid_history
 
@@ -47,6 +47,11 @@ def duration_totals(rows: DataFrame, *more: str) -> DataFrame:
         F.count(F.lit(1)).alias("execution_count"), F.sum("run_duration").alias("total_duration"))
 
 
+def _ended(until) -> Column:
+    """Whether a raw history row had ended by an instant."""
+    return packed_ended(until, "run_date", "run_time", "run_duration")
+
+
 @dataclass
 class HistoryStore:
     """The loads stored in one folder that this class alone writes."""
@@ -88,8 +93,8 @@ class HistoryStore:
             rows = rows.where(F.col("instance_id") >= load.next_id)
 
         def ended(raw_rows: DataFrame) -> DataFrame:
-            typed = valid_history(raw_rows).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
-            return typed if until is None else typed.where(F.col("end_date") <= ts_lit(until))
+            raw_rows = raw_rows if until is None else raw_rows.where(_ended(until))
+            return valid_history(raw_rows).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
 
         rows = instances_once(rows, ended)
         if load is None:
@@ -100,8 +105,8 @@ class HistoryStore:
     def _next_id(self, raw: DataFrame, load: Row | None, until) -> int:
         """The lowest id that a later load has to look at."""
         first = load.next_id if load else 0
-        rows = valid_history(raw.where((F.col("run_status") == 1) & (F.col("instance_id") >= first)))
-        left = F.when(F.col("end_date") > ts_lit(until), F.col("instance_id")) if until is not None else F.lit(None).cast("long")
+        rows = raw.where((F.col("run_status") == 1) & (F.col("instance_id") >= first) & packed_valid("run_date", "run_time"))
+        left = F.when(~_ended(until), F.col("instance_id")) if until is not None else F.lit(None).cast("long")
         lowest, highest = rows.agg(F.min(left), F.max("instance_id")).first()
         return lowest if lowest is not None else first if highest is None else highest + 1
 

@@ -8,7 +8,8 @@ import re
 from pyspark.sql import functions as F
 
 from jobwatch import schemas
-from jobwatch.functions import add_seconds, packed_seconds, packed_seconds_minute, packed_start, seconds_between, ts_lit
+from jobwatch.functions import (
+    add_seconds, packed_ended, packed_seconds, packed_seconds_minute, packed_start, packed_valid, seconds_between, ts_lit)
 from jobwatch.sources.tables import valid_history
 
 
@@ -21,6 +22,17 @@ def test_packed_start_accepts_real_instants_and_rejects_corrupt_ones(spark):
                    dt.datetime(2024, 2, 29, 23, 59, 59), None, None, None, None]
 
 
+def test_packed_values_tell_validity_and_end_as_their_instants_do(spark):
+    until = dt.datetime(2024, 3, 1, 0, 0, 30)
+    days = [20240228, 20240229, 20240230, 20240301, 20240302, 20240200, 20241301, 20240001, 10101, 0, -20240228, None]
+    rows = [(d, t, r) for d in days for t in (0, 29, 31, 235959, 240000, 6000, None)
+            for r in (0, 1, 235959, 240000, 480031, 10000000, -10000000, None)]
+    df = spark.createDataFrame(rows, "d int, t int, r int").withColumn("start", packed_start("d", "t"))
+    end = add_seconds("start", packed_seconds("r"))
+    assert df.filter(packed_valid("d", "t") != F.col("start").isNotNull()).count() == 0
+    assert df.filter(F.col("start").isNotNull() & ~packed_ended(until, "d", "t", "r").eqNullSafe(end <= ts_lit(until))).count() == 0
+
+
 def test_packed_duration_keeps_uncapped_hours_and_both_precisions(spark):
     df = spark.createDataFrame([(130,), (0,), (1000000,), (1234559,)], "d int")
     got = df.select(packed_seconds("d"), packed_seconds_minute("d")).collect()
