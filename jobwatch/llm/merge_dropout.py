@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 from math import inf
 from operator import add
 
@@ -31,7 +31,7 @@ DROPOUT = 0.1
 
 _SPACE = "▁"
 _UNITS = re.compile(" +[^ ]*")
-_CACHED_UNITS = 400_000  # about 300 bytes each
+_CACHED_UNITS = 1_000_000  # about 300 bytes each
 _SHORT_UNIT = 40
 _NEVER = 1 << 62
 _workers: dict[tuple, DropoutEncoder] = {}
@@ -95,7 +95,7 @@ class DropoutEncoder:
     def _merge_short(self, symbols: list[str], drop: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
         """The merges of ``segment``, looking through all neighbours for the best: quicker than an agenda for a few."""
         score, candidates = self.scores.get, 0
-        scores = [score(pair, inf) for pair in map(add, symbols, symbols[1:])]
+        scores = list(map(score, map(add, symbols, symbols[1:]), repeat(inf)))
         while scores and (best := min(scores)) < inf:
             left = scores.index(best)
             candidates += 1
@@ -173,6 +173,12 @@ class DropoutEncoder:
         """The text that any segmentation came from."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode()[1:]
 
+    def decode_all(self, ids: pa.Array, ends: array) -> Iterator[bytes]:
+        """The texts, in UTF-8, of many documents, whose piece ids lie between neighbours of ``ends``."""
+        _, starts, text = pa.array(self.pieces, pa.large_binary()).take(ids).buffers()
+        bounds = np.frombuffer(starts, np.int64)[np.asarray(ends)].tolist() if len(ids) else [0] * len(ends)
+        return (bytes(text[start + 1:end]) if end > start else b"" for start, end in pairwise(bounds))
+
 
 def dropout_encoder(path: str, dropout: float) -> DropoutEncoder:
     """The encoder of this Python worker."""
@@ -207,7 +213,7 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = DROPOUT, s
                 flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(i.tobytes() for i in ids))])
                 columns = [*part.columns[:-1], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)]
                 if verify:
-                    columns.append(pa.array([None if t is None else encoder.decode(i) == t for t, i in zip(texts, ids, strict=True)], pa.bool_()))
+                    columns.append(pa.array([None if t is None else t.encode() == d for t, d in zip(texts, encoder.decode_all(flat, ends), strict=True)], pa.bool_()))
                 yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], *added])
 
     return rows.mapInArrow(encode, extended(docs.schema, "ids array<int>" + ", lossless boolean" * verify))

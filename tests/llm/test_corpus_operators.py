@@ -6,6 +6,7 @@ from array import array
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,15 @@ def test_pieces_decode_in_tables(spark):
     assert {r.doc_id: r.lossless for r in rows} == {0: True, 1: True, 2: None, 3: True}
 
 
+def test_many_documents_decode_at_once():
+    encoder = merge_dropout.DropoutEncoder(os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE), 0.3)
+    for texts in (["", " two  words", "", "é漢字🙂 ▁b\0", ""], ["", ""], []):
+        ids = [encoder.encode(text, key) for key, text in enumerate(texts)]
+        ends = array("i", np.cumsum([0, *map(len, ids)]).tolist())
+        flat = pa.array([i for own in ids for i in own], pa.int32())
+        assert [text.decode() for text in encoder.decode_all(flat, ends)] == texts
+
+
 def test_merge_dropout_splits_each_occurrence_anew(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE)
     docs = spark.createDataFrame([(k, "extraordinarily " * 400 + "na" * 300) for k in range(4)], "doc_id long, text string")
