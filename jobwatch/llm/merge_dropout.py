@@ -59,7 +59,9 @@ class DropoutEncoder:
         for value, piece in enumerate(self.bytes):
             self.pieces[piece] = bytes([value])
         self.dropout = dropout
-        self.known: dict[str | tuple, tuple[bytes, int]] = {}
+        self.known: dict[str, tuple[bytes, int]] = {}
+        self.splits: dict[str, dict[int, tuple[bytes, int]]] = {}
+        self.remembered = 0
 
     def gaps(self, key: int) -> Iterator[int]:
         """How many candidates of a text are kept before each dropped one, drawn by a hash of ``key`` and a counter."""
@@ -95,17 +97,18 @@ class DropoutEncoder:
     def _merge_short(self, symbols: list[str], drop: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
         """The merges of ``segment``, looking through all neighbours for the best: quicker than an agenda for a few."""
         score, candidates = self.scores.get, 0
-        scores = list(map(score, map(add, symbols, symbols[1:]), repeat(inf)))
-        while scores and (best := min(scores)) < inf:
+        scores = [*map(score, map(add, symbols, symbols[1:]), repeat(inf)), inf]
+        while (best := min(scores)) < inf:
             left = scores.index(best)
-            candidates += 1
-            if candidates > drop:
+            if candidates == drop:
+                candidates += 1
                 drop += 1 + next(gaps)
                 scores[left] = inf
                 continue
+            candidates += 1
             piece = symbols[left] = symbols[left] + symbols.pop(left + 1)
             del scores[left]
-            if left < len(scores):
+            if left < len(symbols) - 1:
                 scores[left] = score(piece + symbols[left + 1], inf)
             if left:
                 scores[left - 1] = score(symbols[left - 1] + piece, inf)
@@ -137,21 +140,39 @@ class DropoutEncoder:
         return [s for s in symbols if s is not None], candidates, drop
 
     def _split(self, unit: str, drop: int, gaps: Iterator[int]) -> tuple[bytes, int, int]:
-        """Like ``segment``, remembering what the unit becomes by the drops that it had."""
-        found, had, gap, following = self.known.get(unit), (unit,), drop, drop
-        while found and following < found[1]:
-            had += (gap,)
-            found, gap = self.known.get(had), next(gaps)
+        """Like ``segment``, remembering what a short unit becomes by the drops that it had.
+
+        The splits of a unit lie in a table of its own, under the gaps before its drops, a byte each.
+        """
+        if unit not in self.known:
+            ids, candidates, end = self.segment(unit, drop, gaps)
+            if end == drop and len(unit) <= _SHORT_UNIT:
+                self._remember(self.known, unit, (ids, candidates))
+            return ids, candidates, end
+        splits = self.splits.get(unit)
+        if splits is None:
+            splits = self.splits[unit] = {}
+        had, gap = drop + 1, next(gaps)
+        following = drop + 1 + gap
+        while found := splits.get(had):
+            if following >= found[1]:
+                return *found, following
+            had, gap = had << 8 | gap + 1, next(gaps)
             following += 1 + gap
-        if found:
-            return *found, following
-        ids, candidates, end = self.segment(unit, drop, chain((*had[2:], gap) if len(had) > 1 else (), gaps))
-        if end == following and len(unit) <= _SHORT_UNIT:
-            if len(self.known) >= _CACHED_UNITS:
-                self.known.clear()
-            self.known[had if len(had) > 1 else unit] = ids, candidates
+        first, *others = had.to_bytes((had.bit_length() + 7) // 8)
+        ids, candidates, end = self.segment(unit, first - 1, chain([byte - 1 for byte in others], (gap,), gaps))
+        if end == following:
+            self._remember(splits, had, (ids, candidates))
         return ids, candidates, end
 
+    def _remember(self, table: dict, key: str | int, found: tuple[bytes, int]) -> None:
+        if self.remembered >= _CACHED_UNITS:
+            self.known.clear()
+            self.splits.clear()
+            self.remembered = 0
+        table[key] = found
+        self.remembered += 1
+
     def encode(self, text: str | None, key: int = 0) -> array:
         """Piece ids of a whole text, which starts with an added space; a null or empty text has none.
 

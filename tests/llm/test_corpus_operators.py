@@ -189,6 +189,23 @@ def test_merge_dropout_splits_each_occurrence_anew(spark):
     assert abs(kept - (1 - merge_dropout.DROPOUT)) < 0.01
 
 
+def test_remembered_splits_are_those_of_a_new_encoder(monkeypatch):
+    monkeypatch.setattr(merge_dropout, "_CACHED_UNITS", 150)  # forgets now and then
+    path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.MODEL_FILE)
+    text = "several extraordinarily lazy dogs, naïve  foxes\n " * 4 + "banana" * 9
+    for dropout in (0.1, 0.6):
+        used = merge_dropout.DropoutEncoder(path, dropout)
+        drawn = [used.encode(text, key) for key in range(60)]
+        assert used.splits and used.remembered <= 150
+        for key in range(0, 60, 7):
+            gaps = used.gaps(key)
+            drop, parts = next(gaps), b""
+            for unit in merge_dropout._UNITS.findall(" " + text):
+                ids, candidates, drop = used.segment(unit, drop, gaps)
+                drop, parts = drop - candidates, parts + ids
+            assert drawn[key].tobytes() == parts
+
+
 def test_packing_wastes_little_and_fits():
     sizes = [int(s) for s in rng.integers(1, 1500, 800)] + [8192, 1]
     bins, offsets, lengths = packing.pack(sizes)
