@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.functions import packed_ended, packed_valid, ts_lit
+from jobwatch.functions import norm_id, packed_ended, packed_valid, ts_lit
 from jobwatch.session import checkpointed, exists
 from jobwatch.sources.tables import instances_once, valid_history
 
@@ -37,14 +37,20 @@ MAX_SENT_JOBS = 500_000
 
 
 def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    """``rows`` of the distinct ``jobs``. They stay where they are, as one job can own much of the history."""
+    """``rows``, whose job ids may be in any case, of the distinct ``jobs``. They stay where they are, as one job can own much of the history."""
+    rows = rows.withColumn("job_id", norm_id("job_id"))
     return rows.join(F.broadcast(jobs) if jobs.count() <= MAX_SENT_JOBS else jobs, "job_id", "left_semi")
 
 
 def duration_totals(rows: DataFrame, *more: str) -> DataFrame:
-    """Count and total duration of typed history rows per job and step, and per further columns."""
-    return rows.groupBy("job_id", F.col("step_id").alias("job_step_id"), *more).agg(
+    """Count and total duration of typed history rows per job and step, and per further columns.
+
+    Job ids may be in any case. They are conformed after the rows are summed up, as doing so row by row costs more than the sums.
+    """
+    logged = rows.groupBy("job_id", F.col("step_id").alias("job_step_id"), *more).agg(
         F.count(F.lit(1)).alias("execution_count"), F.sum("run_duration").alias("total_duration"))
+    return logged.groupBy(norm_id("job_id").alias("job_id"), "job_step_id", *more).agg(
+        *[F.sum(c).alias(c) for c in ("execution_count", "total_duration")])
 
 
 def _ended(until) -> Column:
@@ -87,14 +93,17 @@ class HistoryStore:
         return self.spark.read.schema(TABLES["totals"]).parquet(self._path("totals", load[KEY]))
 
     def fresh(self, raw: DataFrame, load: Row | None, until=None) -> DataFrame:
-        """Succeeded rows of the raw history that ended by ``until`` and that ``load`` and those before it did not count."""
+        """Succeeded rows of the raw history that ended by ``until`` and that ``load`` and those before it did not count.
+
+        Their job ids are as logged, in any case.
+        """
         rows = raw.where("run_status = 1")
         if load is not None:
             rows = rows.where(F.col("instance_id") >= load.next_id)
 
         def ended(raw_rows: DataFrame) -> DataFrame:
             raw_rows = raw_rows if until is None else raw_rows.where(_ended(until))
-            return valid_history(raw_rows).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
+            return valid_history(raw_rows, ids_as_logged=True).select("instance_id", "job_id", "step_id", "step_name", "run_status", "start_date", "run_duration", "end_date")
 
         rows = instances_once(rows, ended)
         if load is None:

@@ -49,6 +49,16 @@ def test_loads_add_each_row_once(spark, raw, tmp_path):
     assert totals(store, later)[("bb", 1)] == (2, 100, 1)
 
 
+def test_job_ids_logged_in_several_cases_are_one_job(spark, tmp_path):
+    rows = [row(1, "AA", 0, 1, 10000, 30), row(2, "aa", 0, 1, 10100, 40), row(2, "aa", 0, 1, 10100, 40), row(3, "Aa", 0, 1, 10200, 50)]
+    store = HistoryStore(spark, str(tmp_path / "store"))
+    raw = spark.createDataFrame(rows, schemas.JOB_HISTORY)
+    load = store.load(raw, followed=spark.createDataFrame([("aa",)], "job_id string"), visible_key=lambda end: F.lit(1).cast("long"))
+    assert totals(store, load) == {("aa", 0): (3, 120, 3)}
+    assert sorted((r.job_id, r.job_instance_id) for r in store.finished("rows").collect()) == [("aa", 1), ("aa", 2), ("aa", 3)]
+    assert {r.job_id for r in store.fresh(raw, None).collect()} == {"AA", "aa", "Aa"}  # conformed once summed up or chosen
+
+
 def test_a_load_reads_no_row_below_the_first_it_left(spark, raw, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "store"))
     store.load(raw, until="2026-11-30 02:00:00")
